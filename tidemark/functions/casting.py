@@ -1,9 +1,10 @@
-"""Safe typing of landed text: a value that does not parse becomes NULL.
+r"""Safe typing of landed text: a value that does not parse becomes NULL.
 
 Every function is a plain Spark expression (no Python UDF), so it stays inside
 whole-stage code generation.  A pattern guard runs before ``try_cast`` so the
 accepted text is stated here rather than left to cast leniency (for instance
-``'1.5'`` is not an integer and ``'2024'`` is not a timestamp).
+``'1.5'`` is not an integer and ``'2024'`` is not a timestamp).  Patterns end
+in ``\z`` because ``$`` would also match before a trailing line break.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign and decimal digits.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Plain or scientific decimal notation; '1.234,07' and 'N/A' do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # ISO-8601 or space-separated date-time, optional fraction and zone.
 TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
 # Broker envelope time, e.g. '3/1/2024 12:03:31 AM'.
 ENQUEUED_TIME_FORMAT = "M/d/yyyy h:mm:ss a"

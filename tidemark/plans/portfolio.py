@@ -128,7 +128,7 @@ def orphan_positions(positions: DataFrame, clients: DataFrame) -> DataFrame:
     return positions.join(ids, "clientId", "left_anti").select("clientId", "symbol", "quantity")
 
 
-POSTAL_CODE_PATTERN = r"^[0-9]{5}-[0-9]{3}$"
+POSTAL_CODE_PATTERN = r"^[0-9]{5}-[0-9]{3}\z"
 
 
 def postal_enrichment_coverage(clients: DataFrame, postal: DataFrame) -> DataFrame:
