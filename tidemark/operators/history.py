@@ -46,11 +46,15 @@ def running_best(
     """
     by_load = Window.partitionBy(*keys).orderBy(load_col)
     running = by_load.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in value_cols])).over(running)
+    fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
+    fields += [F.col(c).alias(f"_v{i}") for i, c in enumerate(value_cols)]
+    best = F.max(F.struct(*fields)).over(running)
     out = versions.select(
         *keys, load_col, best.alias("_best"), F.lead(load_col).over(by_load).alias("valid_until")
     )
-    return out.select(*keys, load_col, "valid_until", *[F.col(f"_best.{c}").alias(c) for c in value_cols])
+    return out.select(
+        *keys, load_col, "valid_until", *[F.col(f"_best._v{i}").alias(c) for i, c in enumerate(value_cols)]
+    )
 
 
 def expand_to_loads(states: DataFrame, load_col: str, loads: DataFrame, last_load: Column) -> DataFrame:
@@ -60,8 +64,10 @@ def expand_to_loads(states: DataFrame, load_col: str, loads: DataFrame, last_loa
     ``loads`` lists the commit dates (one column ``load_col``).  Dates in each
     range are generated and kept when they are commit dates (equi-join).
     """
-    stop = F.coalesce(F.date_sub("valid_until", 1), last_load)
-    dated = states.withColumn("_day", F.explode(F.sequence(F.col(load_col), stop))).drop(load_col, "valid_until")
+    start = F.col(load_col)
+    stop = F.least(F.coalesce(F.date_sub("valid_until", 1), last_load), last_load)
+    days = F.when(start <= stop, F.sequence(start, stop))
+    dated = states.withColumn("_day", F.explode(days)).drop(load_col, "valid_until")
     return dated.join(loads.withColumnRenamed(load_col, "_day"), "_day").withColumnRenamed("_day", load_col)
 
 

@@ -104,7 +104,7 @@ QUOTES = SilverSpec(
     types=QUOTE_NUMBERS
     + (("regularMarketTime", "timestamp"), ("requestedAt", "timestamp"), ("ingestion_time", "timestamp")),
     keys=("symbol",),
-    newest_by=("requestedAt", "page_id"),
+    newest_by=("requestedAt", "page_id", "result_index"),
     columns=(
         "symbol", "currency", "shortName", "longName", "regularMarketChange",
         "regularMarketChangePercent", "regularMarketTime", "regularMarketPrice",

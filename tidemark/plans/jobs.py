@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import monitoring
+from tidemark.functions.masking import mask_column
+from tidemark.operators import history, monitoring, privacy, progress
 from tidemark.operators.quality import PASSED, failed_rules, quarantine_records
-from tidemark.plans import portfolio
+from tidemark.plans import layers, portfolio, refresh, reports, snapshots
 from tidemark.plans.broker import BrokerData
 from tidemark.plans.feeds import INVESTORS, POSITIONS, POSTAL_CODES, QUOTES, SILVER_SPECS, SilverSpec
 from tidemark.session import prepare, run_folder
@@ -29,6 +30,12 @@ LOOKBACK_SECONDS = 30
 QUOTE_MAX_AGE_MINUTES = 15
 # Messages enqueued later than this after their event time are late.
 LATE_LIMIT_SECONDS = 30
+# Spacing of portfolio snapshots.
+SNAPSHOT_MINUTES = 2
+# Past instant for reads of the portfolio history.
+AS_OF = "2024-03-15 12:00:00"
+# Split between the first gold build and its incremental refresh.
+REFRESH_CUT = "2024-03-20 00:00:00"
 
 GOLD_KEYS = ("client_id", "stock_symbol")
 
@@ -179,15 +186,14 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         if rule_set is None:
             continue
         bronze = data.bronze_for(spec)
-        from tidemark.plans import layers
-
         rejected = layers.refine(bronze, spec, rule_set, {}).rejected
-        failed = failed_rules(rejected.withColumn("_row", F.monotonically_increasing_id()), rule_set)
-        counts = failed.groupBy("id_stmt", "nm_stmt").agg(F.count("*").alias("rejected_rows"))
-        total = rejected.agg(F.count("*").alias("total_rejected"))
+        failed = failed_rules(rejected, rule_set)
+        origin = F.lit(spec.source_table).alias("origin_table")
+        counts = failed.groupBy(origin, "id_stmt", "nm_stmt").agg(F.count("*").alias("rejected_rows"))
+        total = rejected.groupBy(origin).agg(F.count("*").alias("total_rejected"))
         parts.append(
-            counts.join(total.hint("broadcast"), how="inner").select(
-                F.lit(spec.source_table).alias("origin_table"), "id_stmt", "nm_stmt", "rejected_rows", "total_rejected"
+            counts.join(total, "origin_table").select(
+                "origin_table", "id_stmt", "nm_stmt", "rejected_rows", "total_rejected"
             )
         )
     out = parts[0]
@@ -274,3 +280,226 @@ def freshness_alerts(spark: SparkSession, data_dir: str, now: str = RUN_TIME) ->
     lake = Lake(spark, run_folder(spark, "freshness-alerts"))
     lake.append(alerts.select(*monitoring.ALERT_COLUMNS), "mngt.monitor_alerts", ["origin"])
     return alerts
+
+
+# --------------------------------------------------------------- reports
+
+
+def decode_position_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's body fields as text and typed, with a readability flag."""
+    decoded = reports.decoded_messages(_data(spark, data_dir).table("position_messages"))
+    return decoded.drop("enqueued")
+
+
+def late_position_messages(spark: SparkSession, data_dir: str, limit_seconds: int = LATE_LIMIT_SECONDS) -> DataFrame:
+    decoded = reports.decoded_messages(_data(spark, data_dir).table("position_messages"))
+    return reports.late_position_messages(decoded, limit_seconds)
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.duplicate_deliveries(_data(spark, data_dir).table("position_messages"))
+
+
+def position_change_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    decoded = reports.decoded_messages(_data(spark, data_dir).table("position_messages"))
+    return reports.position_change_activity(decoded)
+
+
+def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and typed column: present texts and those that fail to parse."""
+    data = _data(spark, data_dir)
+    parts = [reports.cast_failures(data.bronze_for(spec), spec, spec.entity) for spec in SILVER_SPECS]
+    return _union(parts)
+
+
+def daily_last_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = _data(spark, data_dir)
+    return reports.daily_last_quote(layers.type_columns(data.landed_quotes(), QUOTES))
+
+
+def quote_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.quote_fetch_errors(_data(spark, data_dir).table("quote_pages"))
+
+
+def bronze_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bronze client / postal-code table and source file: rows and ingestion span."""
+    data = _data(spark, data_dir)
+    return reports.file_lineage(data.bronze_investors(), INVESTORS.source_table).unionByName(
+        reports.file_lineage(data.bronze_postal_codes(), POSTAL_CODES.source_table)
+    )
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ------------------------------------------------------------ governance
+
+
+def resolve_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _data(spark, data_dir).resolved_rules.select("id_tbl_qlty", "target_name", "id_stmt", "stmt")
+
+
+def compile_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _data(spark, data_dir).compiled_rules
+
+
+def _silver_schemas(data: BrokerData) -> dict:
+    return {
+        spec.target_table: layers.type_columns(data.bronze_for(spec), spec).select(*spec.columns).schema
+        for spec in (INVESTORS, POSTAL_CODES)
+    }
+
+
+def validate_masking_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active masking policies that cannot be applied, one row per problem."""
+    data = _data(spark, data_dir)
+    columns = privacy.schema_columns(spark, _silver_schemas(data))
+    return privacy.policy_problems(data.policies, columns)
+
+
+def load_governance_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rule catalog and the valid masking policies; list every policy with ``stored``."""
+    data = _data(spark, data_dir)
+    lake = Lake(spark, run_folder(spark, "governance"))
+    rules = data.table("quality_rules").select(
+        F.col("id_stmt").cast("int"), "nm_stmt", "stmt", F.col("active").cast("boolean")
+    )
+    targets = data.table("quality_targets").select(
+        F.col("id_tbl_qlty").cast("int"), "target_tbl_schm", "target_tbl_nm", F.col("active").cast("boolean")
+    )
+    links = data.table("quality_links").select(F.col("id_tbl_qlty").cast("int"), F.col("id_stmt").cast("int"))
+    lake.overwrite(rules, "mngt.dq_rule_stmt")
+    lake.overwrite(targets, "mngt.dq_table_qlty")
+    lake.overwrite(links, "mngt.dq_table_rule_stmts")
+    status = privacy.policy_status(data.policies)
+    lake.overwrite(status.where(F.col("stored")).drop("stored"), "mngt.pii_table_config")
+    return status
+
+
+def mask_investor_pii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client rows kept per id, with the active masking policies applied."""
+    gated = _data(spark, data_dir).refined(INVESTORS).gated
+    return gated.select("id", "email", "phone", "doc_number", "account_number", "account_type", "name")
+
+
+def masking_leak_check(spark: SparkSession, data_dir: str, now: str = RUN_TIME) -> DataFrame:
+    """Per protected column: stored client values (silver and quarantine) equal to a clear
+    value the mask would change.  Stored rows are read back from the written tables and
+    matched to their clear bronze rows by id and lineage."""
+    data = _data(spark, data_dir, now)
+    lake = Lake(spark, run_folder(spark, "leak-check"))
+    spec = INVESTORS
+    bronze = data.bronze_for(spec)
+    masks = layers.silver_masks(data.policies, spec, bronze)
+    clear = layers.refine(bronze, spec, data.rule_set(spec), {}).gated.drop(PASSED)
+    refined = layers.refine(bronze, spec, data.rule_set(spec), masks)
+    lake.write_changes(refined.passed, spec.target_table, 0, now)
+    rule_set = data.rule_set(spec)
+    if rule_set is not None:
+        lake.append(quarantine_records(refined.rejected, spec.source_table, rule_set, spec.columns, data.now), "mngt.dq_rejected_rows")
+    schema = layers.type_columns(bronze, spec).select(*spec.columns).schema
+    stored = lake.read(spec.target_table).select(*spec.columns)
+    if rule_set is not None:
+        quarantined = lake.read("mngt.dq_rejected_rows").select(
+            F.from_json("json_rejected_row", schema, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("r")
+        ).select("r.*")
+        stored = stored.unionByName(quarantined)
+    # Kept rows are one per typed id (NULL ids form one group), so the id
+    # alone matches a stored row to its clear row.
+    cols = sorted(masks)
+    c = clear.select(F.col("id").alias("_clear_id"), *[F.col(x).alias(f"_clear_{x}") for x in cols])
+    s = stored.select("id", *cols)
+    joined = s.join(c, s["id"].eqNullSafe(c["_clear_id"]), "inner")
+    checks = [
+        F.struct(
+            F.lit(x).alias("protect_column"),
+            (
+                F.col(x).eqNullSafe(F.col(f"_clear_{x}"))
+                & ~mask_column(F.col(f"_clear_{x}"), masks[x]).eqNullSafe(F.col(f"_clear_{x}"))
+            ).alias("_leak"),
+        )
+        for x in cols
+    ]
+    return (
+        joined.select(F.explode(F.array(*checks)).alias("_c"))
+        .groupBy(F.col("_c.protect_column").alias("protect_column"))
+        .agg(F.count("*").alias("checked_rows"), F.count(F.when(F.col("_c._leak"), True)).alias("leaks"))
+    )
+
+
+# ---------------------------------------------------- progress and history
+
+
+def progress_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One progress value per (group, name), the last update applied in commit order.
+
+    Updates come from the load audit; each group is written to its own
+    partition so a job only ever replaces its own progress.
+    """
+    data = _data(spark, data_dir)
+    lake = Lake(spark, run_folder(spark, "progress"))
+    updates = progress.audit_updates(data.table("load_audit"))
+    current = progress.apply_updates(updates)
+    lake.replace_partitions(current, "mngt.control_proc_params", ["param_group"])
+    return lake.read("mngt.control_proc_params").select("param_group", "param_name", "param_value", "update_ts")
+
+
+def advance_client_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client extract's stored high-water mark after each landed load."""
+    return progress.watermark_replay(_data(spark, data_dir).table("investor_rows"))
+
+
+def snapshot_grid(spark: SparkSession, data_dir: str, minutes: int = SNAPSHOT_MINUTES) -> DataFrame:
+    return history.snapshot_grid(_data(spark, data_dir).table("load_audit"), minutes)
+
+
+def silver_positions_batched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current positions when each capture date is one micro-batch merged by event time."""
+    return snapshots.silver_positions_batched(_data(spark, data_dir))
+
+
+def portfolio_snapshots(spark: SparkSession, data_dir: str, minutes: int = SNAPSHOT_MINUTES) -> DataFrame:
+    """Full portfolio at every grid instant, stored partitioned by snapshot date.
+
+    Only instants not yet stored are inserted, so a rerun adds nothing; the
+    last instant done is kept as progress.
+    """
+    data = _data(spark, data_dir)
+    lake = Lake(spark, run_folder(spark, "portfolio-history"))
+    snapshots.store_snapshots(lake, snapshots.portfolio_snapshots(data, minutes), data.now)
+    stored = lake.read("gold.client_portfolio_hist")
+    last_done = stored.agg(F.max("snapshot_timestamp").cast("string").alias("param_value"))
+    lake.replace_partitions(
+        last_done.select(
+            F.lit("gold").alias("param_group"),
+            F.lit("last_snapshot_processed").alias("param_name"),
+            "param_value",
+            data.now.alias("update_ts"),
+        ),
+        "mngt.control_proc_params",
+        ["param_group"],
+    )
+    return stored.select(
+        "snapshot_timestamp",
+        F.col("snapshot_date").cast("date").alias("snapshot_date"),
+        *portfolio.GOLD_COLUMNS,
+    )
+
+
+def client_value_history(spark: SparkSession, data_dir: str, minutes: int = SNAPSHOT_MINUTES) -> DataFrame:
+    return snapshots.client_value_history(_data(spark, data_dir), minutes)
+
+
+def portfolio_as_of(spark: SparkSession, data_dir: str, at: str = AS_OF) -> DataFrame:
+    return snapshots.portfolio_as_of(_data(spark, data_dir), at)
+
+
+def portfolio_refresh(spark: SparkSession, data_dir: str, cut: str = REFRESH_CUT, now: str = RUN_TIME) -> DataFrame:
+    """Build gold from the loads before ``cut``, load the rest, then refresh only changed rows."""
+    data = _data(spark, data_dir, now)
+    lake = Lake(spark, run_folder(spark, "portfolio-refresh"))
+    return refresh.run_refresh(data, lake, cut, now)

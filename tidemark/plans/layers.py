@@ -80,12 +80,23 @@ def bronze_investors(rows: DataFrame, now: Column) -> DataFrame:
 
 
 def land_quote_pages(pages: DataFrame, now: Column, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One text row per quoted symbol of each successful page; ``page_id`` kept for lineage."""
+    """One text row per quoted symbol of each successful page.
+
+    ``page_id`` and ``result_index`` (position in the page's results) are
+    kept for lineage and as the last tie-break between quotes of one fetch.
+    """
     ok = pages.where(F.col("http_status") == 200)
     keep = ["page_id", *carry]
-    rows = flatten_collection(ok, "body", "results", QUOTE_RESULT_FIELDS, QUOTE_ROOT_FIELDS, keep=keep)
+    rows = flatten_collection(
+        ok, "body", "results", QUOTE_RESULT_FIELDS, QUOTE_ROOT_FIELDS, keep=keep, position_col="result_index"
+    )
     return rows.select(
-        "page_id", *QUOTE_RESULT_FIELDS, *QUOTE_ROOT_FIELDS, now.cast("timestamp").alias("ingestion_time"), *carry
+        "page_id",
+        "result_index",
+        *QUOTE_RESULT_FIELDS,
+        *QUOTE_ROOT_FIELDS,
+        now.cast("timestamp").alias("ingestion_time"),
+        *carry,
     )
 
 

@@ -124,13 +124,16 @@ kept_orders AS (
 LANDED_QUOTES = f"""
 qp AS (
   SELECT page_id, fetched_at, {json_object('body')} AS _j FROM quote_pages WHERE http_status = 200
+), qidx AS (
+  SELECT page_id, fetched_at, _j, unnest(range(CAST(json_array_length(_j, '$.results') AS BIGINT))) AS result_index
+  FROM qp WHERE _j IS NOT NULL AND json_type(_j, '$.results') = 'ARRAY'
 ), qitems AS (
-  SELECT page_id, fetched_at, json_extract_string(_j, '$.requestedAt') AS requestedAt,
+  SELECT page_id, fetched_at, result_index, json_extract_string(_j, '$.requestedAt') AS requestedAt,
          json_extract_string(_j, '$.took') AS took,
-         unnest(json_extract(_j, '$.results[*]')) AS _it
-  FROM qp WHERE _j IS NOT NULL
+         json_extract(_j, '$.results[' || result_index || ']') AS _it
+  FROM qidx
 ), landed_quotes AS (
-  SELECT page_id, {", ".join(f"json_extract_string(_it, '$.{f}') AS {f}" for f in QUOTE_FIELDS)},
+  SELECT page_id, result_index, {", ".join(f"json_extract_string(_it, '$.{f}') AS {f}" for f in QUOTE_FIELDS)},
          requestedAt, took, fetched_at
   FROM qitems
 )"""
@@ -138,14 +141,14 @@ qp AS (
 QUOTES_RULES = "coalesce((requestedAt IS NOT NULL) AND (symbol IS NOT NULL AND trim(symbol) <> ''), false)"
 SILVER_QUOTES = f"""{LANDED_QUOTES},
 typed_quotes AS (
-  SELECT page_id, symbol, currency, shortName, longName,
+  SELECT page_id, result_index, symbol, currency, shortName, longName,
          {", ".join(f"{as_decimal(c, p, s)} AS {c}" for c, (p, s) in QUOTE_DECIMALS.items())},
          {as_timestamp('regularMarketTime')} AS regularMarketTime,
          {as_timestamp('requestedAt')} AS requestedAt, fetched_at
   FROM landed_quotes
 ), kept_quotes AS (
   SELECT * FROM typed_quotes
-  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY requestedAt DESC NULLS LAST, page_id DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY requestedAt DESC NULLS LAST, page_id DESC, result_index DESC) = 1
 ), silver_quotes AS (
   SELECT {", ".join(SILVER_QUOTE_COLUMNS)} FROM kept_quotes WHERE {QUOTES_RULES}
 )"""
@@ -301,3 +304,358 @@ ORACLES: dict[str, str] = {
     "quote_staleness": QUOTE_STALENESS,
     "quality_gate_counts": QUALITY_GATE_COUNTS,
 }
+
+PORTFOLIO_REFRESH = CLIENT_PORTFOLIO
+
+AUDIT = """
+audit AS (
+  SELECT table_name, version, committed_at AT TIME ZONE 'UTC' AS committed_at, operation, num_output_rows
+  FROM load_audit
+)"""
+
+RECENT = f"""{AUDIT},
+recent AS (
+  SELECT * FROM audit QUALIFY row_number() OVER (PARTITION BY table_name ORDER BY version DESC) <= 500
+), writes AS (
+  SELECT table_name, max(committed_at) AS last_write FROM recent
+  WHERE operation IN ('WRITE', 'MERGE', 'UPDATE', 'INSERT', 'STREAMING UPDATE') AND num_output_rows > 0
+  GROUP BY table_name
+)"""
+
+RECENT_LOADS = f"WITH {RECENT} SELECT table_name, version, committed_at, operation, num_output_rows FROM recent"
+LAST_DATA_WRITE = f"WITH {RECENT} SELECT * FROM writes"
+FIRST_LOAD = f"""WITH {AUDIT}
+SELECT table_name, min(version) AS first_version, arg_min(committed_at, version) AS first_committed_at
+FROM audit GROUP BY table_name"""
+LOAD_AUDIT_SUMMARY = f"""WITH {AUDIT}
+SELECT table_name, CAST(committed_at AS DATE) AS day, count(*) AS commits,
+       count(*) FILTER (WHERE num_output_rows = 0) AS empty_commits,
+       CAST(coalesce(sum(num_output_rows), 0) AS BIGINT) AS rows_written, max(committed_at) AS last_commit
+FROM audit GROUP BY ALL"""
+
+STEPS = f"""{RECENT},
+step_tables AS (
+  SELECT flow_name, sequence, step_name, max_delay_seconds, unnest(CASE WHEN len(tables) = 0 THEN [NULL] ELSE tables END) AS table_name
+  FROM flow_steps
+), steps AS (
+  SELECT s.flow_name, s.sequence, s.step_name, s.max_delay_seconds, max(w.last_write) AS step_time
+  FROM step_tables s LEFT JOIN writes w ON s.table_name = w.table_name
+  GROUP BY ALL
+)"""
+STEP_LAST_WRITE = f"WITH {STEPS} SELECT flow_name, sequence, step_name, step_time FROM steps"
+
+
+def _seconds(later: str, earlier: str) -> str:
+    return f"CAST(trunc((epoch_us({later}) - epoch_us({earlier})) / 1000000) AS BIGINT)"
+
+
+FLOW_LAG_CTE = f"""{STEPS},
+lagged AS (
+  SELECT *, lag(step_time) OVER (PARTITION BY flow_name ORDER BY sequence) AS prev,
+         row_number() OVER (PARTITION BY flow_name ORDER BY sequence) = 1 AS is_first
+  FROM steps
+), lags AS (
+  SELECT flow_name, sequence, step_name, step_time,
+         CASE WHEN NOT is_first THEN {_seconds('step_time', 'prev')} END AS lag_seconds,
+         coalesce(NOT is_first AND {_seconds('step_time', 'prev')} > max_delay_seconds, false) AS late,
+         coalesce(NOT is_first AND prev IS NOT NULL AND (step_time IS NULL OR prev > step_time)
+                  AND {_seconds(RUN_TIME, 'prev')} > max_delay_seconds, false) AS stalled
+  FROM lagged
+)"""
+FLOW_LAG = f"WITH {FLOW_LAG_CTE} SELECT * FROM lags"
+FLOW_ALERTS = f"""WITH {FLOW_LAG_CTE}
+SELECT flow_name, string_agg(step_name, ' | ' ORDER BY sequence) AS late_steps,
+       upper('monitor_data_flow_' || flow_name) || '_' || CAST(epoch({RUN_TIME})::BIGINT AS VARCHAR) AS id_message,
+       'monitor_data_flow_' || flow_name AS origin,
+       'Flow ''' || flow_name || ''' has late steps: ' ||
+         string_agg(step_name || ' (' || CAST(lag_seconds AS VARCHAR) || ' s behind)', ' | ' ORDER BY sequence) AS message,
+       {RUN_TIME} AS "timestamp"
+FROM lags WHERE late GROUP BY flow_name"""
+
+FRESHNESS_CTE = f"""{AUDIT},
+last_mod AS (SELECT table_name, max(committed_at) AS last_modified FROM audit GROUP BY table_name),
+fresh AS (
+  SELECT l.table_name, m.last_modified,
+         {RUN_TIME} - CASE lower(trim(l.unit))
+            WHEN 'seconds' THEN to_seconds(l.amount) WHEN 'minutes' THEN to_minutes(l.amount)
+            WHEN 'hours' THEN to_hours(l.amount) WHEN 'days' THEN to_days(l.amount)
+            WHEN 'months' THEN to_months(l.amount) END AS cutoff,
+         CAST(l.amount AS VARCHAR) || ' ' || l.unit AS limit_label
+  FROM freshness_limits l LEFT JOIN last_mod m ON l.table_name = m.table_name
+)"""
+TABLE_FRESHNESS = f"""WITH {FRESHNESS_CTE}
+SELECT table_name, last_modified, cutoff, last_modified < cutoff AS delayed, limit_label FROM fresh"""
+FRESHNESS_ALERTS = f"""WITH {FRESHNESS_CTE}
+SELECT 'MONITOR_LAST_REFRESH_' || CAST(epoch({RUN_TIME})::BIGINT AS VARCHAR) AS id_message,
+       'monitor_last_refresh' AS origin, table_name,
+       'Table ''' || table_name || ''' was last modified at ' || strftime(last_modified, '%Y-%m-%d %H:%M:%S')
+         || ', older than its limit of ' || limit_label AS message,
+       {RUN_TIME} AS "timestamp"
+FROM fresh WHERE last_modified < cutoff"""
+
+
+def _align(ts: str, m: int) -> str:
+    shifted = f"date_trunc('minute', {ts} + INTERVAL {m} MINUTE)"
+    return f"({shifted} + to_minutes(CAST(({m} - minute({shifted}) % {m}) % {m} AS INTEGER)))"
+
+
+SNAPSHOT_GRID = f"""WITH {AUDIT},
+bounds AS (
+  SELECT table_name, arg_min(committed_at, version) AS first_at, max(committed_at) AS last_at FROM audit GROUP BY table_name
+), aligned AS (SELECT table_name, {_align('first_at', 2)} AS start_at, last_at FROM bounds)
+SELECT table_name, unnest(generate_series(start_at, last_at, INTERVAL 2 MINUTE)) AS snapshot_timestamp
+FROM aligned WHERE start_at <= last_at"""
+
+PROGRESS_UPSERT = f"""WITH {AUDIT}
+SELECT split_part(table_name, '.', 1) AS param_group, table_name AS param_name,
+       CAST(version AS VARCHAR) AS param_value, committed_at AS update_ts
+FROM audit
+QUALIFY row_number() OVER (PARTITION BY split_part(table_name, '.', 1), table_name
+                           ORDER BY committed_at DESC, version DESC) = 1"""
+
+ADVANCE_CLIENT_WATERMARK = f"""WITH loads AS (
+  SELECT ingestion_time AS _text, count(*) AS rows_in_load, max({as_timestamp('updatetime')}) AS load_mark
+  FROM investor_rows GROUP BY ingestion_time
+), parsed AS (
+  SELECT {as_timestamp('_text')} AS ingestion_time, rows_in_load, load_mark FROM loads
+)
+SELECT ingestion_time, rows_in_load, load_mark,
+       greatest(TIMESTAMP '1970-01-01 00:00:00',
+                coalesce(max(load_mark) OVER (ORDER BY ingestion_time RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                         TIMESTAMP '1970-01-01 00:00:00')) AS watermark
+FROM parsed WHERE ingestion_time IS NOT NULL"""
+
+RESOLVED = """
+resolved AS (
+  SELECT DISTINCT t.id_tbl_qlty, upper(t.target_tbl_schm || '.' || t.target_tbl_nm) AS target_name, r.id_stmt, r.stmt
+  FROM quality_links l
+  JOIN quality_targets t ON l.id_tbl_qlty = t.id_tbl_qlty AND t.active
+  JOIN quality_rules r ON l.id_stmt = r.id_stmt AND r.active
+)"""
+RESOLVE_QUALITY_RULES = f"WITH {RESOLVED} SELECT * FROM resolved"
+COMPILE_RULE_SETS = f"""WITH {RESOLVED}
+SELECT id_tbl_qlty, target_name, string_agg('(' || stmt || ')', ' and ' ORDER BY id_stmt) AS filter_stmt,
+       CAST(count(*) AS INTEGER) AS rule_count
+FROM resolved GROUP BY id_tbl_qlty, target_name"""
+
+LOAD_GOVERNANCE_CATALOG = """SELECT table_name, protect_column, protect_operation, active,
+       protect_operation IN ('MASK_EMAIL', 'MASK_PHONE', 'HASH', 'MASK_GENERIC', 'REDACTED') AS stored
+FROM masking_policies"""
+
+MASK_INVESTOR_PII = f"""WITH {SILVER_CLIENTS}
+SELECT id, email, phone, doc_number, account_number, account_type, name FROM masked_clients"""
+
+DECODED = f"""{BRONZE_ORDERS},
+decoded AS (
+  SELECT SequenceNumber, symbol, clientId AS clientId_text, quantity AS quantity_text, "timestamp" AS timestamp_text,
+         {as_int('clientId')} AS clientId, {as_int('quantity')} AS quantity, {as_timestamp('"timestamp"')} AS ts,
+         coalesce(body_ok, false) AS body_ok,
+         try_strptime(EnqueuedTimeUtc, '%-m/%-d/%Y %-I:%M:%S %p') AS enqueued
+  FROM bronze_orders
+)"""
+DECODE_POSITION_BODIES = f"WITH {DECODED} SELECT * EXCLUDE (enqueued) FROM decoded"
+LATE_POSITION_MESSAGES = f"""WITH {DECODED},
+once AS (SELECT * FROM decoded WHERE ts IS NOT NULL QUALIFY row_number() OVER (PARTITION BY SequenceNumber) = 1)
+SELECT SequenceNumber, clientId, symbol, ts, enqueued, {_seconds('enqueued', 'ts')} AS delay_seconds
+FROM once WHERE {_seconds('enqueued', 'ts')} > 30"""
+DUPLICATE_DELIVERIES = """SELECT SequenceNumber, count(*) AS copies FROM position_messages
+GROUP BY SequenceNumber HAVING count(*) > 1"""
+POSITION_CHANGE_ACTIVITY = f"""WITH {DECODED},
+once AS (SELECT * FROM decoded WHERE clientId IS NOT NULL AND ts IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY SequenceNumber) = 1)
+SELECT clientId, CAST(ts AS DATE) AS day, count(*) AS messages, count(DISTINCT symbol) AS symbols
+FROM once GROUP BY ALL"""
+
+
+def _failures(feed: str, source: str, cols: dict[str, str]) -> str:
+    parts = []
+    for c, typed_sql in cols.items():
+        parts.append(
+            f"SELECT '{feed}' AS feed, '{c.strip(chr(34))}' AS column_name, count({c}) AS present, "
+            f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({typed_sql}) IS NULL) AS failed FROM {source}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+CAST_FAILURE_REPORT = f"""WITH {BRONZE_ORDERS},{LANDED_QUOTES},
+ceps_text AS (SELECT * FROM postal_rows), clients_text AS (SELECT * FROM investor_rows)
+{_failures('ceps', 'ceps_text', {c: as_int(c) for c in ('ibge', 'gia', 'ddd', 'siafi')} | {'requestedAt': as_timestamp('requestedAt'), 'ingestion_time': as_timestamp('ingestion_time')})}
+UNION ALL
+{_failures('clients', 'clients_text', {'id': as_int('id'), 'inv_prof_monthly_income': as_decimal('inv_prof_monthly_income', 23, 3), 'inv_prof_patrimony': as_decimal('inv_prof_patrimony', 23, 3), 'updatetime': as_timestamp('updatetime'), 'ingestion_time': as_timestamp('ingestion_time')})}
+UNION ALL
+{_failures('orders', 'bronze_orders', {'clientId': as_int('clientId'), 'quantity': as_int('quantity'), '"timestamp"': as_timestamp('"timestamp"')})}
+UNION ALL
+{_failures('stockquotes', 'landed_quotes', {c: as_decimal(c, p, s) for c, (p, s) in QUOTE_DECIMALS.items()} | {'regularMarketTime': as_timestamp('regularMarketTime'), 'requestedAt': as_timestamp('requestedAt')})}
+UNION ALL
+SELECT 'stockquotes', 'ingestion_time', count(*), 0 FROM landed_quotes"""
+
+DAILY_LAST_QUOTE = f"""WITH {SILVER_QUOTES},
+rows AS (SELECT *, CAST(requestedAt AS DATE) AS day FROM typed_quotes
+         WHERE requestedAt IS NOT NULL AND symbol IS NOT NULL AND trim(symbol) <> '')
+SELECT symbol, day, requestedAt, regularMarketPrice, count(*) OVER (PARTITION BY symbol, day) AS quotes
+FROM rows QUALIFY row_number() OVER (PARTITION BY symbol, day ORDER BY requestedAt DESC, page_id DESC, result_index DESC) = 1"""
+
+QUOTE_FETCH_ERRORS = f"""WITH pages AS (
+  SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, http_status, {json_object('body')} AS _j FROM quote_pages
+), classified AS (
+  SELECT day,
+         CASE WHEN http_status <> 200 THEN 'http_error'
+              WHEN _j IS NULL OR json_type(_j, '$.results') IS DISTINCT FROM 'ARRAY' THEN 'bad_body'
+              ELSE 'ok' END AS outcome, _j
+  FROM pages
+)
+SELECT day, outcome, count(*) AS pages,
+       CAST(sum(CASE WHEN outcome = 'ok' THEN json_array_length(_j, '$.results') ELSE 0 END) AS BIGINT) AS results
+FROM classified GROUP BY day, outcome"""
+
+BRONZE_FILE_LINEAGE = f"""SELECT 'bronze.clients' AS table_name, source_file AS raw_input_file_name, count(*) AS rows,
+       min({as_timestamp('ingestion_time')}) AS first_ingestion, max({as_timestamp('ingestion_time')}) AS last_ingestion
+FROM investor_rows GROUP BY source_file
+UNION ALL
+SELECT 'bronze.ceps', source_file, count(*), min({as_timestamp('ingestion_time')}), max({as_timestamp('ingestion_time')})
+FROM postal_rows GROUP BY source_file"""
+
+# Daily micro-batches: newest per (capture date, key), gated, then the greatest (event time, date) per key.
+BATCHED_ORDERS = f"""{BRONZE_ORDERS},
+day_kept AS (
+  SELECT * FROM typed_orders
+  QUALIFY row_number() OVER (PARTITION BY dat_ref_carga, clientId, symbol
+                             ORDER BY "timestamp" DESC NULLS LAST, SequenceNumber DESC) = 1
+), day_passed AS (SELECT * FROM day_kept WHERE {ORDERS_RULES})"""
+
+SILVER_POSITIONS_BATCHED = f"""WITH {BATCHED_ORDERS}
+SELECT SequenceNumber, symbol, clientId, quantity, "timestamp", dat_ref_carga FROM day_passed
+QUALIFY row_number() OVER (PARTITION BY clientId, symbol ORDER BY "timestamp" DESC, dat_ref_carga DESC) = 1"""
+
+AS_OF = "TIMESTAMP '2024-03-15 12:00:00'"
+BATCHED_QUOTES = f"""{LANDED_QUOTES},
+typed_quotes AS (
+  SELECT page_id, result_index, symbol, longName, {as_decimal('regularMarketPrice', 23, 3)} AS regularMarketPrice,
+         {as_timestamp('requestedAt')} AS requestedAt, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS quote_day
+  FROM landed_quotes
+), qday_passed AS (
+  SELECT * FROM typed_quotes
+  QUALIFY row_number() OVER (PARTITION BY quote_day, symbol
+                             ORDER BY requestedAt DESC NULLS LAST, page_id DESC, result_index DESC) = 1
+)"""
+PORTFOLIO_AS_OF = f"""WITH {BATCHED_ORDERS},{BATCHED_QUOTES},
+commit_day AS (
+  SELECT max(dat_ref_carga) AS d FROM (SELECT DISTINCT dat_ref_carga FROM position_messages)
+  WHERE CAST(dat_ref_carga + INTERVAL 1 DAY AS TIMESTAMP) <= {AS_OF}
+), pos AS (
+  SELECT * FROM day_passed WHERE dat_ref_carga <= (SELECT d FROM commit_day)
+  QUALIFY row_number() OVER (PARTITION BY clientId, symbol ORDER BY "timestamp" DESC, dat_ref_carga DESC) = 1
+), q AS (
+  SELECT * FROM qday_passed WHERE {QUOTES_RULES} AND quote_day <= (SELECT d FROM commit_day)
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY requestedAt DESC, quote_day DESC) = 1
+)
+SELECT p.clientId AS client_id, p.symbol AS stock_symbol, q.longName AS stock_name, p.quantity,
+       q.regularMarketPrice AS market_price,
+       TRY_CAST(CAST(p.quantity AS DECIMAL(10,0)) * q.regularMarketPrice AS DECIMAL(23,3)) AS total_value
+FROM pos p LEFT JOIN q ON p.symbol = q.symbol"""
+
+# Gold after each daily commit, then spread over the grid instants that commit covers.
+GOLD_STATES = f"""{BATCHED_ORDERS},{BATCHED_QUOTES},
+days AS (SELECT DISTINCT dat_ref_carga AS day FROM position_messages),
+pos_states AS (
+  SELECT d.day, p.clientId, p.symbol, arg_max(p.quantity, (p."timestamp", p.dat_ref_carga)) AS quantity
+  FROM days d JOIN day_passed p ON p.dat_ref_carga <= d.day GROUP BY ALL
+), quote_states AS (
+  SELECT d.day, q.symbol, arg_max(q.longName, (q.requestedAt, q.quote_day)) AS longName,
+         arg_max(q.regularMarketPrice, (q.requestedAt, q.quote_day)) AS regularMarketPrice
+  FROM days d JOIN (SELECT * FROM qday_passed WHERE {QUOTES_RULES}) q ON q.quote_day <= d.day GROUP BY ALL
+), gold_states AS (
+  SELECT p.day, p.clientId AS client_id, p.symbol AS stock_symbol, q.longName AS stock_name, p.quantity,
+         q.regularMarketPrice AS market_price,
+         TRY_CAST(CAST(p.quantity AS DECIMAL(10,0)) * q.regularMarketPrice AS DECIMAL(23,3)) AS total_value
+  FROM pos_states p LEFT JOIN quote_states q ON p.day = q.day AND p.symbol = q.symbol
+), commits AS (
+  SELECT day, CAST(day + INTERVAL 1 DAY AS TIMESTAMP) AS committed_at FROM days
+), grid AS (
+  SELECT unnest(generate_series({_align('(SELECT min(committed_at) FROM commits)', 2)},
+                                (SELECT max(committed_at) FROM commits), INTERVAL 2 MINUTE)) AS snapshot_timestamp
+), instants AS (
+  SELECT g.snapshot_timestamp, (SELECT max(day) FROM commits c WHERE c.committed_at <= g.snapshot_timestamp) AS day
+  FROM grid g
+)"""
+PORTFOLIO_SNAPSHOTS = f"""WITH {GOLD_STATES}
+SELECT i.snapshot_timestamp, CAST(i.snapshot_timestamp AS DATE) AS snapshot_date, g.client_id, g.stock_symbol,
+       g.stock_name, g.quantity, g.market_price, g.total_value
+FROM instants i JOIN gold_states g ON g.day = i.day"""
+CLIENT_VALUE_HISTORY = f"""WITH {GOLD_STATES},
+per_day AS (
+  SELECT day, client_id, CAST(sum(total_value) AS DECIMAL(33,3)) AS total_value, count(*) AS positions,
+         count(*) FILTER (WHERE total_value IS NULL) AS unpriced
+  FROM gold_states GROUP BY ALL
+)
+SELECT i.snapshot_timestamp, p.client_id, p.total_value, p.positions, p.unpriced
+FROM instants i JOIN per_day p ON p.day = i.day"""
+
+QUARANTINE_SUMMARY = f"""WITH {SILVER_ORDERS},{SILVER_QUOTES},{SILVER_CLIENTS},{SILVER_CEPS},
+failures AS (
+  SELECT 'bronze.ceps' AS origin_table, unnest([
+      CASE WHEN NOT coalesce(cep IS NOT NULL, false) THEN {{'id': 1, 'nm': 'cep_present'}} END,
+      CASE WHEN NOT coalesce(len(cep) = 9, false) THEN {{'id': 2, 'nm': 'cep_nine_chars'}} END,
+      CASE WHEN NOT coalesce(requestedAt IS NOT NULL, false) THEN {{'id': 5, 'nm': 'requested_at_parsed'}} END]) AS f
+  FROM kept_ceps WHERE NOT {CEPS_RULES}
+  UNION ALL
+  SELECT 'bronze.clients', unnest([
+      CASE WHEN NOT coalesce(id IS NOT NULL, false) THEN {{'id': 6, 'nm': 'id_present'}} END,
+      CASE WHEN NOT coalesce(name IS NOT NULL AND trim(name) <> '', false) THEN {{'id': 7, 'nm': 'name_not_blank'}} END,
+      CASE WHEN NOT coalesce(updatetime IS NOT NULL, false) THEN {{'id': 8, 'nm': 'updatetime_parsed'}} END,
+      CASE WHEN NOT coalesce(inv_prof_monthly_income >= 0, false) THEN {{'id': 13, 'nm': 'income_not_negative'}} END])
+  FROM kept_clients WHERE NOT {CLIENTS_RULES}
+  UNION ALL
+  SELECT 'bronze.orders', unnest([
+      CASE WHEN NOT coalesce(clientId IS NOT NULL, false) THEN {{'id': 9, 'nm': 'client_present'}} END,
+      CASE WHEN NOT coalesce(symbol IS NOT NULL AND trim(symbol) <> '', false) THEN {{'id': 10, 'nm': 'symbol_not_blank'}} END,
+      CASE WHEN NOT coalesce("timestamp" IS NOT NULL, false) THEN {{'id': 11, 'nm': 'timestamp_parsed'}} END,
+      CASE WHEN NOT coalesce(quantity IS NULL OR quantity >= 0, false) THEN {{'id': 12, 'nm': 'quantity_not_negative'}} END])
+  FROM kept_orders WHERE NOT {ORDERS_RULES}
+  UNION ALL
+  SELECT 'bronze.stockquotes', unnest([
+      CASE WHEN NOT coalesce(requestedAt IS NOT NULL, false) THEN {{'id': 5, 'nm': 'requested_at_parsed'}} END,
+      CASE WHEN NOT coalesce(symbol IS NOT NULL AND trim(symbol) <> '', false) THEN {{'id': 10, 'nm': 'symbol_not_blank'}} END])
+  FROM kept_quotes WHERE NOT {QUOTES_RULES}
+), totals AS (
+  SELECT 'bronze.ceps' AS origin_table, count(*) AS total_rejected FROM kept_ceps WHERE NOT {CEPS_RULES}
+  UNION ALL SELECT 'bronze.clients', count(*) FROM kept_clients WHERE NOT {CLIENTS_RULES}
+  UNION ALL SELECT 'bronze.orders', count(*) FROM kept_orders WHERE NOT {ORDERS_RULES}
+  UNION ALL SELECT 'bronze.stockquotes', count(*) FROM kept_quotes WHERE NOT {QUOTES_RULES}
+)
+SELECT f.origin_table, CAST(f.f.id AS INTEGER) AS id_stmt, f.f.nm AS nm_stmt, count(*) AS rejected_rows, t.total_rejected
+FROM failures f JOIN totals t ON f.origin_table = t.origin_table
+WHERE f.f IS NOT NULL GROUP BY ALL"""
+
+ORACLES.update(
+    {
+        "portfolio_refresh": PORTFOLIO_REFRESH,
+        "recent_loads": RECENT_LOADS,
+        "last_data_write": LAST_DATA_WRITE,
+        "first_load": FIRST_LOAD,
+        "load_audit_summary": LOAD_AUDIT_SUMMARY,
+        "step_last_write": STEP_LAST_WRITE,
+        "flow_lag": FLOW_LAG,
+        "flow_alerts": FLOW_ALERTS,
+        "table_freshness": TABLE_FRESHNESS,
+        "freshness_alerts": FRESHNESS_ALERTS,
+        "snapshot_grid": SNAPSHOT_GRID,
+        "progress_upsert": PROGRESS_UPSERT,
+        "advance_client_watermark": ADVANCE_CLIENT_WATERMARK,
+        "resolve_quality_rules": RESOLVE_QUALITY_RULES,
+        "compile_rule_sets": COMPILE_RULE_SETS,
+        "load_governance_catalog": LOAD_GOVERNANCE_CATALOG,
+        "mask_investor_pii": MASK_INVESTOR_PII,
+        "decode_position_bodies": DECODE_POSITION_BODIES,
+        "late_position_messages": LATE_POSITION_MESSAGES,
+        "duplicate_deliveries": DUPLICATE_DELIVERIES,
+        "position_change_activity": POSITION_CHANGE_ACTIVITY,
+        "cast_failure_report": CAST_FAILURE_REPORT,
+        "daily_last_quote": DAILY_LAST_QUOTE,
+        "quote_fetch_errors": QUOTE_FETCH_ERRORS,
+        "bronze_file_lineage": BRONZE_FILE_LINEAGE,
+        "silver_positions_batched": SILVER_POSITIONS_BATCHED,
+        "portfolio_as_of": PORTFOLIO_AS_OF,
+        "quarantine_summary": QUARANTINE_SUMMARY,
+    }
+)
