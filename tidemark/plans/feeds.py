@@ -69,6 +69,7 @@ class SilverSpec:
     keys: tuple[str, ...]
     newest_by: tuple[str, ...]
     columns: tuple[str, ...]
+    event_time: str
     masked: bool = False
 
 
@@ -80,6 +81,7 @@ POSITIONS = SilverSpec(
     keys=("clientId", "symbol"),
     newest_by=("timestamp", "SequenceNumber"),
     columns=("SequenceNumber", "symbol", "clientId", "quantity", "timestamp"),
+    event_time="timestamp",
 )
 
 QUOTE_NUMBERS = (
@@ -112,6 +114,7 @@ QUOTES = SilverSpec(
         "regularMarketPreviousClose", "regularMarketOpen", "fiftyTwoWeekLow",
         "fiftyTwoWeekHigh", "priceEarnings", "earningsPerShare", "requestedAt",
     ),
+    event_time="requestedAt",
 )
 
 INVESTORS = SilverSpec(
@@ -128,6 +131,7 @@ INVESTORS = SilverSpec(
     keys=("id",),
     newest_by=("updatetime", "ingestion_time", "raw_input_file_name"),
     columns=INVESTOR_COLUMNS + ("ingestion_time", "raw_input_file_name"),
+    event_time="updatetime",
     masked=True,
 )
 
@@ -146,6 +150,7 @@ POSTAL_CODES = SilverSpec(
     keys=("cep",),
     newest_by=("requestedAt", "ingestion_time", "raw_input_file_name"),
     columns=POSTAL_COLUMNS + ("ingestion_time", "raw_input_file_name"),
+    event_time="requestedAt",
 )
 
 SILVER_SPECS = (POSTAL_CODES, INVESTORS, POSITIONS, QUOTES)

@@ -659,3 +659,36 @@ ORACLES.update(
         "quarantine_summary": QUARANTINE_SUMMARY,
     }
 )
+
+CAPTURE_POSITION_MESSAGES = """SELECT SequenceNumber, "Offset", EnqueuedTimeUtc, SystemProperties, Properties, Body,
+       event_hub, topic, dat_ref_carga FROM position_messages"""
+
+BRONZE_INVESTORS = f"""SELECT {", ".join(INVESTOR_TEXT)}, ingestion_time, source_file AS raw_input_file_name,
+       {RUN_TIME} AS process_timestamp FROM investor_rows"""
+
+BRONZE_POSTAL_CODES = f"""SELECT {", ".join(POSTAL_TEXT)}, ingestion_time, source_file AS raw_input_file_name,
+       {RUN_TIME} AS process_timestamp FROM postal_rows"""
+
+# Numbers in landed text are read back as a JSON reader renders them; engines
+# differ there (22.00 may read 22 or 22.0), so this query is not compared.
+LAND_QUOTE_PAGES = f"""WITH {LANDED_QUOTES}
+SELECT page_id, {", ".join(QUOTE_FIELDS)}, requestedAt, took, {RUN_TIME} AS ingestion_time FROM landed_quotes"""
+
+BRONZE_RESTART_AFTER_STOP = "SELECT SequenceNumber, count(*) AS rows FROM position_messages GROUP BY SequenceNumber"
+
+EXTRACT_CLIENT_CHANGES = f"""WITH typed AS (
+  SELECT *, {as_timestamp('updatetime')} AS _ut FROM investor_rows
+), high AS (SELECT max(_ut) AS h FROM typed)
+SELECT {", ".join(c for c in INVESTOR_TEXT if c != 'updatetime')},
+       strftime(_ut, '%Y-%m-%d %H:%M:%S.%f') AS updatetime, {RUN_TIME} AS ingestion_time
+FROM typed WHERE _ut > TIMESTAMP '1970-01-01 00:00:00' AND _ut <= (SELECT h FROM high)"""
+
+ORACLES.update(
+    {
+        "capture_position_messages": CAPTURE_POSITION_MESSAGES,
+        "bronze_investors": BRONZE_INVESTORS,
+        "bronze_postal_codes": BRONZE_POSTAL_CODES,
+        "bronze_restart_after_stop": BRONZE_RESTART_AFTER_STOP,
+        "extract_client_changes": EXTRACT_CLIENT_CHANGES,
+    }
+)

@@ -21,22 +21,26 @@ def flatten_collection(
 ) -> DataFrame:
     """One text row per element of ``collection`` in each page's JSON body.
 
-    Item fields and the repeated root fields are read as text: strings as
-    they are, numbers as the JSON reader renders them, null or missing as
-    NULL.  A body that is not a JSON object, or has no array, yields nothing.
-    ``position_col`` names an optional column holding the element's 0-based
-    position in its array (the same item can be listed twice in one page).
+    The body is read as a VARIANT, which keeps numbers as decimals: a field
+    reads back as its JSON text (``0.0009`` stays ``0.0009``; ``12.30`` reads
+    ``12.3``), strings as they are, null or missing as NULL.  A body that is
+    not a JSON object, or has no array, yields nothing.  ``position_col``
+    names an optional column holding the element's 0-based position in its
+    array (the same item can be listed twice in one page).
     """
-    item = ", ".join(f"`{f}` string" for f in item_fields)
-    roots = ", ".join(f"`{f}` string" for f in root_fields)
-    schema = f"`{collection}` array<struct<{item}>>" + (f", {roots}" if roots else "")
     body = F.col(body_col)
-    doc = pages.where(is_json_object(body)).select(*keep, F.from_json(body, schema).alias("_doc"))
-    rows = doc.select(*keep, F.posexplode(f"_doc.{collection}").alias("_pos", "_item"), "_doc")
+    doc = pages.where(is_json_object(body)).select(*keep, F.try_parse_json(body).alias("_doc"))
+    items = F.try_variant_get("_doc", f"$.{collection}", "array<variant>")
+    rows = doc.select(*keep, F.posexplode(items).alias("_pos", "_item"), "_doc")
     position = [F.col("_pos").alias(position_col)] if position_col else []
     return rows.select(
         *keep,
         *position,
-        *[F.col("_item").getField(f).alias(f) for f in item_fields],
-        *[F.col("_doc").getField(f).alias(f) for f in root_fields],
+        *[F.try_variant_get("_item", f"$.{_path(f)}", "string").alias(f) for f in item_fields],
+        *[F.try_variant_get("_doc", f"$.{_path(f)}", "string").alias(f) for f in root_fields],
     )
+
+
+def _path(field: str) -> str:
+    """A JSON path step for a field name (bracketed when it is not a plain identifier)."""
+    return field if field.replace("_", "a").isalnum() else f"['{field}']"
