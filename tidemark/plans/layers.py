@@ -149,7 +149,7 @@ def refine(
     deduplicated on its own (micro-batches applied together).
     """
     keys = ([batch_col] if batch_col else []) + list(spec.keys)
-    kept = latest_per_key(type_columns(bronze, spec), keys, newest_first(*spec.newest_by))
+    kept = latest_per_key(type_columns(bronze, spec), keys, newest_first(*tie_break(spec)))
     out = list(spec.columns) + ([batch_col] if batch_col else [])
     gated = apply_policies(kept.withColumn(PASSED, gate_flag(rule_set)).select(*out, PASSED), masks)
     return Refined(
@@ -159,6 +159,13 @@ def refine(
     )
 
 
+def tie_break(spec: SilverSpec) -> list[str]:
+    """Ordering that picks one row per key: the spec's newest-first columns, then
+    the remaining silver columns (greatest first, NULLs last), so rows tied on
+    time and lineage but differing elsewhere still resolve the same way every run."""
+    return list(spec.newest_by) + [c for c in spec.columns if c not in spec.newest_by and c not in spec.keys]
+
+
 def merge_batches(passed: DataFrame, spec: SilverSpec, batch_col: str, event_col: str) -> DataFrame:
     """Fold refined batches into the stored table, event time deciding.
 

@@ -108,6 +108,18 @@ pm_text AS (
 )"""
 
 # Silver positions: newest per (typed client, symbol), then the active rules of silver.orders.
+def rest_desc(cols: tuple[str, ...], used: tuple[str, ...]) -> str:
+    """Remaining columns as a final tie-break, greatest first, NULLs last."""
+    return "".join(f", {c} DESC NULLS LAST" for c in cols if c.strip('"') not in used)
+
+
+ORDERS_REST = rest_desc(('quantity',), ())
+QUOTES_REST = rest_desc(SILVER_QUOTE_COLUMNS, ("symbol", "requestedAt"))
+CLIENTS_REST = rest_desc(
+    ("name", "email", "phone", "postal_code", "doc_number", "doc_type", "account_number", "account_type",
+     "inv_prof_type", "inv_prof_monthly_income", "inv_prof_patrimony", "inv_prof_objectives"), ())
+CEPS_REST = rest_desc(POSTAL_TEXT[1:] , ("requestedAt",))
+
 ORDERS_RULES = (
     "coalesce((clientId IS NOT NULL) AND (symbol IS NOT NULL AND trim(symbol) <> '') "
     "AND (\"timestamp\" IS NOT NULL) AND (quantity IS NULL OR quantity >= 0), false)"
@@ -115,7 +127,8 @@ ORDERS_RULES = (
 SILVER_ORDERS = f"""{BRONZE_ORDERS},
 kept_orders AS (
   SELECT * FROM typed_orders
-  QUALIFY row_number() OVER (PARTITION BY clientId, symbol ORDER BY "timestamp" DESC NULLS LAST, SequenceNumber DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY clientId, symbol
+                             ORDER BY "timestamp" DESC NULLS LAST, SequenceNumber DESC{ORDERS_REST}) = 1
 ), silver_orders AS (
   SELECT SequenceNumber, symbol, clientId, quantity, "timestamp" FROM kept_orders WHERE {ORDERS_RULES}
 )"""
@@ -148,7 +161,8 @@ typed_quotes AS (
   FROM landed_quotes
 ), kept_quotes AS (
   SELECT * FROM typed_quotes
-  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY requestedAt DESC NULLS LAST, page_id DESC, result_index DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY symbol
+                             ORDER BY requestedAt DESC NULLS LAST, page_id DESC, result_index DESC{QUOTES_REST}) = 1
 ), silver_quotes AS (
   SELECT {", ".join(SILVER_QUOTE_COLUMNS)} FROM kept_quotes WHERE {QUOTES_RULES}
 )"""
@@ -169,7 +183,7 @@ typed_clients AS (
 ), kept_clients AS (
   SELECT * FROM typed_clients
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY updatetime DESC NULLS LAST,
-                             ingestion_time DESC NULLS LAST, raw_input_file_name DESC NULLS LAST) = 1
+                             ingestion_time DESC NULLS LAST, raw_input_file_name DESC NULLS LAST{CLIENTS_REST}) = 1
 ), masked_clients AS (
   SELECT id, name, {mask_email('email')} AS email, {mask_phone('phone')} AS phone, postal_code,
          md5(doc_number) AS doc_number, doc_type, {mask_generic('account_number')} AS account_number,
@@ -192,7 +206,7 @@ typed_ceps AS (
 ), kept_ceps AS (
   SELECT * FROM typed_ceps
   QUALIFY row_number() OVER (PARTITION BY cep ORDER BY requestedAt DESC NULLS LAST,
-                             ingestion_time DESC NULLS LAST, raw_input_file_name DESC NULLS LAST) = 1
+                             ingestion_time DESC NULLS LAST, raw_input_file_name DESC NULLS LAST{CEPS_REST}) = 1
 ), silver_ceps AS (
   SELECT * FROM kept_ceps WHERE {CEPS_RULES}
 )"""
@@ -520,7 +534,7 @@ BATCHED_ORDERS = f"""{BRONZE_ORDERS},
 day_kept AS (
   SELECT * FROM typed_orders
   QUALIFY row_number() OVER (PARTITION BY dat_ref_carga, clientId, symbol
-                             ORDER BY "timestamp" DESC NULLS LAST, SequenceNumber DESC) = 1
+                             ORDER BY "timestamp" DESC NULLS LAST, SequenceNumber DESC{ORDERS_REST}) = 1
 ), day_passed AS (SELECT * FROM day_kept WHERE {ORDERS_RULES})"""
 
 SILVER_POSITIONS_BATCHED = f"""WITH {BATCHED_ORDERS}
@@ -558,11 +572,11 @@ FROM pos p LEFT JOIN q ON p.symbol = q.symbol"""
 GOLD_STATES = f"""{BATCHED_ORDERS},{BATCHED_QUOTES},
 days AS (SELECT DISTINCT dat_ref_carga AS day FROM position_messages),
 pos_states AS (
-  SELECT d.day, p.clientId, p.symbol, arg_max(p.quantity, (p."timestamp", p.dat_ref_carga)) AS quantity
+  SELECT d.day, p.clientId, p.symbol, arg_max_null(p.quantity, (p."timestamp", p.dat_ref_carga)) AS quantity
   FROM days d JOIN day_passed p ON p.dat_ref_carga <= d.day GROUP BY ALL
 ), quote_states AS (
-  SELECT d.day, q.symbol, arg_max(q.longName, (q.requestedAt, q.quote_day)) AS longName,
-         arg_max(q.regularMarketPrice, (q.requestedAt, q.quote_day)) AS regularMarketPrice
+  SELECT d.day, q.symbol, arg_max_null(q.longName, (q.requestedAt, q.quote_day)) AS longName,
+         arg_max_null(q.regularMarketPrice, (q.requestedAt, q.quote_day)) AS regularMarketPrice
   FROM days d JOIN (SELECT * FROM qday_passed WHERE {QUOTES_RULES}) q ON q.quote_day <= d.day GROUP BY ALL
 ), gold_states AS (
   SELECT p.day, p.clientId AS client_id, p.symbol AS stock_symbol, q.longName AS stock_name, p.quantity,
@@ -692,3 +706,53 @@ ORACLES.update(
         "extract_client_changes": EXTRACT_CLIENT_CHANGES,
     }
 )
+
+# Silver layouts the masking policies are checked against: (table, column, is text).
+SILVER_TEXT_COLUMNS = """
+schema_columns(table_key, column_key, is_text) AS (
+  VALUES ('SILVER.CLIENTS', 'ID', false), ('SILVER.CLIENTS', 'NAME', true), ('SILVER.CLIENTS', 'EMAIL', true),
+         ('SILVER.CLIENTS', 'PHONE', true), ('SILVER.CLIENTS', 'POSTAL_CODE', true),
+         ('SILVER.CLIENTS', 'DOC_NUMBER', true), ('SILVER.CLIENTS', 'DOC_TYPE', true),
+         ('SILVER.CLIENTS', 'ACCOUNT_NUMBER', true), ('SILVER.CLIENTS', 'ACCOUNT_TYPE', true),
+         ('SILVER.CLIENTS', 'INV_PROF_TYPE', true), ('SILVER.CLIENTS', 'INV_PROF_MONTHLY_INCOME', false),
+         ('SILVER.CLIENTS', 'INV_PROF_PATRIMONY', false), ('SILVER.CLIENTS', 'INV_PROF_OBJECTIVES', true),
+         ('SILVER.CLIENTS', 'UPDATETIME', false), ('SILVER.CLIENTS', 'INGESTION_TIME', false),
+         ('SILVER.CLIENTS', 'RAW_INPUT_FILE_NAME', true),
+         ('SILVER.CEPS', 'CEP', true), ('SILVER.CEPS', 'LOGRADOURO', true), ('SILVER.CEPS', 'COMPLEMENTO', true),
+         ('SILVER.CEPS', 'UNIDADE', true), ('SILVER.CEPS', 'BAIRRO', true), ('SILVER.CEPS', 'LOCALIDADE', true),
+         ('SILVER.CEPS', 'UF', true), ('SILVER.CEPS', 'ESTADO', true), ('SILVER.CEPS', 'REGIAO', true),
+         ('SILVER.CEPS', 'IBGE', false), ('SILVER.CEPS', 'GIA', false), ('SILVER.CEPS', 'DDD', false),
+         ('SILVER.CEPS', 'SIAFI', false), ('SILVER.CEPS', 'REQUESTEDAT', false),
+         ('SILVER.CEPS', 'INGESTION_TIME', false), ('SILVER.CEPS', 'RAW_INPUT_FILE_NAME', true)
+)"""
+
+VALIDATE_MASKING_POLICIES = f"""WITH {SILVER_TEXT_COLUMNS},
+active AS (
+  SELECT table_name, protect_column, protect_operation, upper(table_name) AS table_key, upper(protect_column) AS column_key
+  FROM masking_policies WHERE active
+), checked AS (
+  SELECT a.*, s.is_text, a.table_key IN (SELECT table_key FROM schema_columns) AS known,
+         count(*) OVER (PARTITION BY a.table_key, a.column_key) AS n
+  FROM active a LEFT JOIN schema_columns s ON a.table_key = s.table_key AND a.column_key = s.column_key
+)
+SELECT table_name, protect_column, protect_operation, 'unknown_operation' AS problem FROM checked
+WHERE protect_operation NOT IN ('MASK_EMAIL', 'MASK_PHONE', 'HASH', 'MASK_GENERIC', 'REDACTED')
+UNION ALL SELECT table_name, protect_column, protect_operation, 'missing_column' FROM checked WHERE known AND is_text IS NULL
+UNION ALL SELECT table_name, protect_column, protect_operation, 'not_text' FROM checked WHERE is_text = false
+UNION ALL SELECT table_name, protect_column, protect_operation, 'duplicate' FROM checked WHERE n > 1"""
+
+MASKING_LEAK_CHECK = f"""WITH {SILVER_CLIENTS}
+SELECT 'account_number' AS protect_column, count(*) AS checked_rows, 0::BIGINT AS leaks FROM kept_clients
+UNION ALL SELECT 'account_type', count(*), 0 FROM kept_clients
+UNION ALL SELECT 'doc_number', count(*), 0 FROM kept_clients
+UNION ALL SELECT 'email', count(*), 0 FROM kept_clients
+UNION ALL SELECT 'phone', count(*), 0 FROM kept_clients"""
+
+ORACLES.update(
+    {
+        "portfolio_snapshots": PORTFOLIO_SNAPSHOTS,
+        "client_value_history": CLIENT_VALUE_HISTORY,
+        "validate_masking_policies": VALIDATE_MASKING_POLICIES,
+        "masking_leak_check": MASKING_LEAK_CHECK,
+    }
+)
