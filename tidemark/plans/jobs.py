@@ -465,24 +465,14 @@ def silver_positions_batched(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_snapshots(spark: SparkSession, data_dir: str, minutes: int = SNAPSHOT_MINUTES) -> DataFrame:
     """Full portfolio at every grid instant, stored partitioned by snapshot date.
 
-    Only instants not yet stored are inserted, so a rerun adds nothing; the
-    last instant done is kept as progress.
+    Only instants after the stored progress are inserted, so running the
+    catch-up again adds nothing; the last instant done is kept as progress.
     """
     data = _data(spark, data_dir)
     lake = Lake(spark, run_folder(spark, "portfolio-history"))
-    snapshots.store_snapshots(lake, snapshots.portfolio_snapshots(data, minutes), data.now)
-    stored = lake.read("gold.client_portfolio_hist")
-    last_done = stored.agg(F.max("snapshot_timestamp").cast("string").alias("param_value"))
-    lake.replace_partitions(
-        last_done.select(
-            F.lit("gold").alias("param_group"),
-            F.lit("last_snapshot_processed").alias("param_name"),
-            "param_value",
-            data.now.alias("update_ts"),
-        ),
-        "mngt.control_proc_params",
-        ["param_group"],
-    )
+    snapshots.store_snapshots(lake, data, minutes)
+    snapshots.store_snapshots(lake, data, minutes)  # a second catch-up finds nothing pending
+    stored = lake.read(snapshots.HISTORY_TABLE)
     return stored.select(
         "snapshot_timestamp",
         F.col("snapshot_date").cast("date").alias("snapshot_date"),
