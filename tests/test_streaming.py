@@ -92,3 +92,28 @@ def test_later_batch_with_older_event_does_not_overwrite(spark):
     got = current_silver(lake, POSITIONS).collect()
     assert [(r.clientId, r.quantity, r.timestamp) for r in got] == [(1, 5, dt.datetime(2024, 3, 1, 10, 5))]
     assert lake.read(POSITIONS.target_table).select("batch_id").distinct().count() == 2
+
+
+def test_configured_bronze_stream_with_stages_and_lineage(spark):
+    import tempfile
+
+    from tidemark.streaming.bronze import BronzeSpec, start_bronze_stream
+
+    raw = tempfile.mkdtemp(prefix="tidemark-raw-")
+    # Made-up postal-code rows for the test.
+    spark.createDataFrame([("01001-000", "Praça", "x"), ("", None, "y")], "cep string, street string, junk string").write.mode(
+        "append"
+    ).options(header="true").csv(raw + "/dat_ref_carga=2024-03-01")
+    lake = Lake(spark, run_folder(spark, "test-config"))
+    spec = BronzeSpec(
+        table="bronze.ceps",
+        raw_path=raw,
+        input_format="csv",
+        schema="cep string, street string, junk string, dat_ref_carga date",
+        read_options={"header": "true"},
+        stages=(("* except(junk)",), ("* except(dat_ref_carga)",)),
+    )
+    start_bronze_stream(lake, spec, "2024-04-01 00:00:00", Trigger())
+    got = read_bronze(lake, "bronze.ceps")
+    assert got.columns == ["cep", "street", "raw_input_file_name", "process_timestamp"]
+    assert got.count() == 2 and got.where("raw_input_file_name like '%dat_ref_carga=2024-03-01%'").count() == 2

@@ -71,6 +71,7 @@ class SilverSpec:
     columns: tuple[str, ...]
     event_time: str
     masked: bool = False
+    transforms: tuple[tuple[str, str], ...] = ()
 
 
 POSITIONS = SilverSpec(

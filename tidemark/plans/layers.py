@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.casting import safe_decimal, safe_int, safe_timestamp
 from tidemark.operators.dedup import latest_per_key, newest_first
 from tidemark.operators.privacy import apply_policies, applicable_policies
+from tidemark.operators.projection import transform_columns
 from tidemark.operators.quality import PASSED, RuleSet, gate_flag
 from tidemark.plans.feeds import (
     ENVELOPE_COLUMNS,
@@ -122,8 +123,8 @@ def typed(column: str, kind: str) -> Column:
 
 
 def type_columns(df: DataFrame, spec: SilverSpec) -> DataFrame:
-    """Apply the spec's typing in one projection."""
-    return df.withColumns({c: typed(c, kind) for c, kind in spec.types})
+    """Apply the spec's typing in one projection, then its SQL transforms in order."""
+    return transform_columns(df.withColumns({c: typed(c, kind) for c, kind in spec.types}), spec.transforms)
 
 
 @dataclass(frozen=True)

@@ -756,3 +756,5 @@ ORACLES.update(
         "masking_leak_check": MASKING_LEAK_CHECK,
     }
 )
+
+ORACLES["silver_positions_stream"] = SILVER_POSITIONS

@@ -26,3 +26,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
     if os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("basePath", base).parquet(path + "*")
+
+
+def file_stream(
+    spark: SparkSession, path: str, input_format: str, schema: str, options: dict[str, str] | None = None
+) -> DataFrame:
+    """Incremental read of new files under ``path`` in any file format, with a fixed schema."""
+    return spark.readStream.format(input_format).schema(schema).options(**(options or {})).load(path)

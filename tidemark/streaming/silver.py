@@ -128,6 +128,27 @@ def silver_refine_stream(
     return run_to_end(query) if trigger.available_now else query
 
 
+def start_silver_stream(
+    lake: Lake,
+    spec: SilverSpec,
+    catalog: Catalog,
+    committed_at: str,
+    max_bytes_per_trigger: int | None = None,
+    trigger: Trigger = Trigger(available_now=False, seconds=60),
+):
+    """Stream the bronze table of ``spec`` into silver.
+
+    ``max_bytes_per_trigger`` caps how much each micro-batch reads; it is a
+    reader option, so it bounds the batch rather than the write.
+    """
+    path = lake.path(spec.source_table)
+    reader = lake.spark.readStream.schema(lake.read(spec.source_table).schema)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
+    stream = with_file_sizes(reader.parquet(path)).drop(BATCH_ID)
+    return silver_refine_stream(lake, stream, spec, catalog, committed_at, trigger)
+
+
 def current_silver(lake: Lake, spec: SilverSpec) -> DataFrame:
     """Silver now: per key the stored row with the newest event time, later batch on ties."""
     return lake.current(spec.target_table, spec.keys, newest_first(spec.event_time)).select(*spec.columns)
