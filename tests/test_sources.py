@@ -85,3 +85,32 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, small_data):
     changed = portfolio.changed_since(data.table("load_audit"), "committed_at", 1710000000, 30)
     scan = changed._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(committed_at), GreaterThanOrEqual(committed_at" in scan
+
+
+def test_next_links_are_followed_until_none():
+    from tidemark.sources.rest_pages import follow_pages, next_link
+
+    assert next_link('<https://q.test/a?page=2>; rel="next"') == "https://q.test/a?page=2"
+    assert next_link('<https://q.test/a?page=1>; rel="prev"') is None
+    pages = {
+        "u1": (200, '<u2>; rel="next"', '{"results": [1]}'),
+        "u2": (429, '<u3>; rel="next"', '{"error": "slow down"}'),
+        "u3": (200, None, '{"results": []}'),
+    }
+    got = list(follow_pages("u1", lambda u: pages[u], pause_seconds=0))
+    assert [(r[0], r[1], r[4]) for r in got] == [("u1", 1, 200), ("u2", 2, 429), ("u3", 3, 200)]
+    assert got[-1][2] is None
+
+
+def test_rest_pages_source_reads_each_start_url_in_its_own_task(spark, tmp_path):
+    from tidemark.sources.rest_pages import read_pages
+
+    urls = []
+    for i in range(2):
+        f = tmp_path / f"page{i}.json"
+        f.write_text('{"results": [{"symbol": "AAA"}], "requestedAt": "2024-03-04T10:11:12.345Z"}')
+        urls.append(f.as_uri())
+    pages = read_pages(spark, urls)
+    assert pages.rdd.getNumPartitions() == 2
+    got = sorted((r.url, r.page, r.http_status) for r in pages.collect())
+    assert got == [(urls[0], 1, 200), (urls[1], 1, 200)]
