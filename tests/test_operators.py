@@ -258,3 +258,32 @@ def test_progress_updates_apply_in_time_order(spark):
     assert rows(once) == [("gold", "gold.b", "5", T(2024, 1, 1)), ("silver", "silver.a", "2", T(2024, 1, 1, 1))]
     twice = progress.apply_updates(progress.audit_updates(audit.unionByName(audit)))
     assert rows(twice) == rows(once)
+
+
+def test_read_progress_defaults_when_never_stored(spark):
+    params = spark.createDataFrame(
+        [("gold", "last", "2024-03-01 00:00:00", T(2024, 3, 1))],
+        "param_group string, param_name string, param_value string, update_ts timestamp",
+    )
+    assert progress.read_progress(params, "gold", "last").first()[0] == "2024-03-01 00:00:00"
+    assert progress.read_progress(params, "gold", "other", "1970-01-01 00:00:00").first()[0] == "1970-01-01 00:00:00"
+
+
+def test_conform_and_map_columns(spark):
+    from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+
+    from tidemark.operators.projection import conform, map_columns
+
+    df = spark.createDataFrame([("1", "true", "x")], "a string, b string, c string")
+    target = StructType([StructField("b", BooleanType()), StructField("a", IntegerType())])
+    assert tuple(conform(df, target).first()) == (True, 1)
+    mapped = map_columns(df, [("c", "name"), ("a", "id")], F.lit("2024-04-01 00:00:00"))
+    assert mapped.columns == ["name", "id", "ingestion_time"]
+
+
+def test_alert_jobs_hand_rows_to_any_sender(spark, small_data):
+    from tidemark.plans import jobs
+
+    sent = []
+    alerts = jobs.freshness_alerts(spark, small_data, send=lambda df: sent.append(df.count()))
+    assert sent == [alerts.count()]

@@ -32,3 +32,8 @@ def interval_cutoff(now: Column, amount: Column, unit: Column) -> Column:
         .when(u == "months", F.make_interval(months=amount))
     )
     return now - interval
+
+
+def date_keys(ts: Column) -> tuple[Column, Column]:
+    """Folder labels of an instant: ``yyyy-MM-dd`` and ``HHmmss`` (UTC session)."""
+    return F.date_format(ts, "yyyy-MM-dd"), F.date_format(ts, "HHmmss")

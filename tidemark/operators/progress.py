@@ -27,6 +27,14 @@ def advance(old, mark):
     return F.greatest(old, F.coalesce(mark, old))
 
 
+def read_progress(params: DataFrame, group: str, name: str, default: str | None = None) -> DataFrame:
+    """A job's stored value as one row, ``default`` when it has never stored one."""
+    wanted = params.sparkSession.createDataFrame([(group, name)], "param_group string, param_name string")
+    return wanted.join(params, ["param_group", "param_name"], "left").select(
+        F.coalesce(F.col("param_value"), F.lit(default)).alias("param_value")
+    )
+
+
 def audit_updates(audit: DataFrame) -> DataFrame:
     """Progress updates derived from commits: group = layer, name = table, value = version."""
     return audit.select(

@@ -9,6 +9,8 @@ last refresh, the snapshot spacing) have documented defaults.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,9 @@ REFRESH_CUT = "2024-03-20 00:00:00"
 
 GOLD_KEYS = ("client_id", "stock_symbol")
 
+# Anything that takes the alert rows: a table append, a chat or e-mail sender.
+AlertSink = Callable[[DataFrame], None]
+
 
 def _data(spark: SparkSession, data_dir: str, now: str = RUN_TIME) -> BrokerData:
     return BrokerData(prepare(spark), data_dir, now)
@@ -171,7 +176,8 @@ def silver_quarantine(spark: SparkSession, data_dir: str, now: str = RUN_TIME) -
     for p in parts[1:]:
         out = out.unionByName(p)
     lake = Lake(spark, run_folder(spark, "quarantine"))
-    lake.append(out, "mngt.dq_rejected_rows", ["id_tbl_qlty"])
+    # Each load replaces its own rule-set partition, so a retried run repeats no row.
+    lake.replace_partitions(out, "mngt.dq_rejected_rows", ["id_tbl_qlty"])
     return lake.read("mngt.dq_rejected_rows").select(
         "origin_table", F.col("id_tbl_qlty").cast("int").alias("id_tbl_qlty"), "filter_stmt", "json_rejected_row", "process_timestamp"
     )
@@ -260,11 +266,17 @@ def flow_lag(spark: SparkSession, data_dir: str, now: str = RUN_TIME) -> DataFra
     return monitoring.flow_lag(steps, data.now)
 
 
-def flow_alerts(spark: SparkSession, data_dir: str, now: str = RUN_TIME) -> DataFrame:
+def _alert_log(spark: SparkSession, label: str) -> AlertSink:
+    """The default alert sender: append to the partitioned alert table of a fresh lake folder."""
+    lake = Lake(spark, run_folder(spark, label))
+    return lambda alerts: lake.append(alerts.select(*monitoring.ALERT_COLUMNS), "mngt.monitor_alerts", ["origin"])
+
+
+def flow_alerts(spark: SparkSession, data_dir: str, now: str = RUN_TIME, send: AlertSink | None = None) -> DataFrame:
+    """One alert per flow with late steps, handed to ``send`` (default: the alert table)."""
     data = _data(spark, data_dir, now)
     alerts = monitoring.flow_alerts(flow_lag(spark, data_dir, now), data.now)
-    lake = Lake(spark, run_folder(spark, "flow-alerts"))
-    lake.append(alerts.select(*monitoring.ALERT_COLUMNS), "mngt.monitor_alerts", ["origin"])
+    (send or _alert_log(spark, "flow-alerts"))(alerts)
     return alerts
 
 
@@ -273,12 +285,14 @@ def table_freshness(spark: SparkSession, data_dir: str, now: str = RUN_TIME) ->
     return monitoring.table_freshness(data.table("load_audit"), data.table("freshness_limits"), data.now)
 
 
-def freshness_alerts(spark: SparkSession, data_dir: str, now: str = RUN_TIME) -> DataFrame:
+def freshness_alerts(
+    spark: SparkSession, data_dir: str, now: str = RUN_TIME, send: AlertSink | None = None
+) -> DataFrame:
+    """One alert per delayed table, handed to ``send`` (default: the alert table)."""
     data = _data(spark, data_dir, now)
     freshness = monitoring.table_freshness(data.table("load_audit"), data.table("freshness_limits"), data.now)
     alerts = monitoring.freshness_alerts(freshness, data.now)
-    lake = Lake(spark, run_folder(spark, "freshness-alerts"))
-    lake.append(alerts.select(*monitoring.ALERT_COLUMNS), "mngt.monitor_alerts", ["origin"])
+    (send or _alert_log(spark, "freshness-alerts"))(alerts)
     return alerts
 
 

@@ -683,11 +683,6 @@ BRONZE_INVESTORS = f"""SELECT {", ".join(INVESTOR_TEXT)}, ingestion_time, source
 BRONZE_POSTAL_CODES = f"""SELECT {", ".join(POSTAL_TEXT)}, ingestion_time, source_file AS raw_input_file_name,
        {RUN_TIME} AS process_timestamp FROM postal_rows"""
 
-# Numbers in landed text are read back as a JSON reader renders them; engines
-# differ there (22.00 may read 22 or 22.0), so this query is not compared.
-LAND_QUOTE_PAGES = f"""WITH {LANDED_QUOTES}
-SELECT page_id, {", ".join(QUOTE_FIELDS)}, requestedAt, took, {RUN_TIME} AS ingestion_time FROM landed_quotes"""
-
 BRONZE_RESTART_AFTER_STOP = "SELECT SequenceNumber, count(*) AS rows FROM position_messages GROUP BY SequenceNumber"
 
 EXTRACT_CLIENT_CHANGES = f"""WITH typed AS (
