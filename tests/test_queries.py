@@ -16,7 +16,7 @@ from tidemark.plans.broker import BrokerData
 from tidemark.plans import snapshots
 
 LARGE = {"portfolio_snapshots", "client_value_history"}
-COMPARED = sorted(set(reference_sql.ORACLES) - LARGE)
+COMPARED = sorted(set(reference_sql.REFERENCE_QUERIES) - LARGE)
 
 
 def job(name):
@@ -54,7 +54,7 @@ def norm(v):
 def test_job_matches_reference_sql(spark, small_data, duck, name):
     os.environ.setdefault("TZ", "UTC")
     got = collections.Counter(tuple(norm(x) for x in r) for r in job(name)(spark, small_data).collect())
-    want = collections.Counter(tuple(norm(x) for x in r) for r in duck.execute(reference_sql.ORACLES[name]).fetchall())
+    want = collections.Counter(tuple(norm(x) for x in r) for r in duck.execute(reference_sql.REFERENCE_QUERIES[name]).fetchall())
     assert got == want, f"{name}: {len(got)} vs {len(want)} distinct rows"
 
 

@@ -299,7 +299,7 @@ UNION ALL
 SELECT 'silver.stockquotes', count(*), count(*) FILTER (WHERE {QUOTES_RULES}), count(*) FILTER (WHERE NOT {QUOTES_RULES})
 FROM kept_quotes"""
 
-ORACLES: dict[str, str] = {
+REFERENCE_QUERIES: dict[str, str] = {
     "client_portfolio": CLIENT_PORTFOLIO,
     "silver_positions": SILVER_POSITIONS,
     "silver_quotes": SILVER_QUOTES_RESULT,
@@ -641,7 +641,7 @@ SELECT f.origin_table, CAST(f.f.id AS INTEGER) AS id_stmt, f.f.nm AS nm_stmt, co
 FROM failures f JOIN totals t ON f.origin_table = t.origin_table
 WHERE f.f IS NOT NULL GROUP BY ALL"""
 
-ORACLES.update(
+REFERENCE_QUERIES.update(
     {
         "portfolio_refresh": PORTFOLIO_REFRESH,
         "recent_loads": RECENT_LOADS,
@@ -692,7 +692,7 @@ SELECT {", ".join(c for c in INVESTOR_TEXT if c != 'updatetime')},
        strftime(_ut, '%Y-%m-%d %H:%M:%S.%f') AS updatetime, {RUN_TIME} AS ingestion_time
 FROM typed WHERE _ut > TIMESTAMP '1970-01-01 00:00:00' AND _ut <= (SELECT h FROM high)"""
 
-ORACLES.update(
+REFERENCE_QUERIES.update(
     {
         "capture_position_messages": CAPTURE_POSITION_MESSAGES,
         "bronze_investors": BRONZE_INVESTORS,
@@ -743,7 +743,7 @@ UNION ALL SELECT 'doc_number', count(*), 0 FROM kept_clients
 UNION ALL SELECT 'email', count(*), 0 FROM kept_clients
 UNION ALL SELECT 'phone', count(*), 0 FROM kept_clients"""
 
-ORACLES.update(
+REFERENCE_QUERIES.update(
     {
         "portfolio_snapshots": PORTFOLIO_SNAPSHOTS,
         "client_value_history": CLIENT_VALUE_HISTORY,
@@ -752,4 +752,4 @@ ORACLES.update(
     }
 )
 
-ORACLES["silver_positions_stream"] = SILVER_POSITIONS
+REFERENCE_QUERIES["silver_positions_stream"] = SILVER_POSITIONS
