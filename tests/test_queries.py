@@ -93,3 +93,32 @@ def test_gate_keeps_every_row(spark, small_data):
 
 def test_masking_leaves_no_clear_value(spark, small_data):
     assert all(r.leaks == 0 and r.checked_rows > 0 for r in job("masking_leak_check")(spark, small_data).collect())
+
+
+DIRTY = [
+    "silver_positions", "silver_quotes", "silver_investors", "silver_postal_codes", "client_portfolio",
+    "decode_position_bodies", "cast_failure_report", "quarantine_summary", "mask_investor_pii",
+    "advance_client_watermark", "silver_positions_batched", "portfolio_as_of",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_data(data_root):
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path
+
+
+@pytest.mark.parametrize("name", DIRTY)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_data, name):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in os.listdir(odd_data):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(odd_data, f)}')")
+    got = collections.Counter(tuple(norm(x) for x in r) for r in job(name)(spark, odd_data).collect())
+    want = collections.Counter(
+        tuple(norm(x) for x in r) for r in con.execute(reference_sql.REFERENCE_QUERIES[name]).fetchall()
+    )
+    assert got == want

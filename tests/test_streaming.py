@@ -117,3 +117,20 @@ def test_configured_bronze_stream_with_stages_and_lineage(spark):
     got = read_bronze(lake, "bronze.ceps")
     assert got.columns == ["cep", "street", "raw_input_file_name", "process_timestamp"]
     assert got.count() == 2 and got.where("raw_input_file_name like '%dat_ref_carga=2024-03-01%'").count() == 2
+
+
+def test_a_retried_batch_replaces_its_own_output(spark):
+    from tidemark.streaming.silver import QUARANTINE_TABLE, refine_batches
+
+    lake = Lake(spark, run_folder(spark, "test-retry"))
+    catalog = store_catalog(spark, lake)
+    batch = bronze_rows(
+        spark,
+        [(1, "AAA", "1", "5", "2024-03-01 10:00:00", "f"), (2, " ", "2", "5", "2024-03-01 10:00:00", "f")],
+    )
+    write = refine_batches(lake, POSITIONS, catalog, "2024-04-01 00:00:00")
+    write(batch, 7)
+    write(batch, 7)  # the same batch again, as after a failure before the checkpoint commit
+    assert lake.read(POSITIONS.target_table).count() == 1
+    assert lake.read(QUARANTINE_TABLE).count() == 1
+    assert lake.audit().where("table_name = 'silver.orders'").count() == 1
