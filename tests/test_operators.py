@@ -287,3 +287,21 @@ def test_alert_jobs_hand_rows_to_any_sender(spark, small_data):
     sent = []
     alerts = jobs.freshness_alerts(spark, small_data, send=lambda df: sent.append(df.count()))
     assert sent == [alerts.count()]
+
+
+def test_compaction_keeps_current_and_past_states(spark):
+    from tidemark.session import run_folder
+    from tidemark.sources.lake import Lake, state_as_of
+
+    lake = Lake(spark, run_folder(spark, "test-compact"))
+    schema = "k string, v int, ts timestamp"
+    lake.write_changes(spark.createDataFrame([("a", 1, T(2024, 1, 1)), ("b", 1, T(2024, 1, 1))], schema), "silver.t", 0, "2024-01-01")
+    lake.write_changes(spark.createDataFrame([("a", 2, T(2024, 1, 2))], schema), "silver.t", 1, "2024-01-02")
+    before = rows(lake.current("silver.t", ["k"], newest_first("ts")))
+    lake.compact("silver.t", ["k"], newest_first("ts"), 2, "2024-01-03")
+    lake.write_changes(spark.createDataFrame([("b", 3, T(2024, 1, 4))], schema), "silver.t", 3, "2024-01-04")
+    after = rows(lake.current("silver.t", ["k"], newest_first("ts")))
+    assert before == [("a", 2, T(2024, 1, 2)), ("b", 1, T(2024, 1, 1))]
+    assert after == [("a", 2, T(2024, 1, 2)), ("b", 3, T(2024, 1, 4))]
+    past = state_as_of(lake.read("silver.t"), ["k"], F.lit("2024-01-01 12:00:00").cast("timestamp"), newest_first("ts"))
+    assert rows(past) == [("a", 1, T(2024, 1, 1)), ("b", 1, T(2024, 1, 1))]

@@ -22,6 +22,7 @@ BATCH_ID = "batch_id"
 COMMITTED_AT = "committed_at"
 
 AUDIT_TABLE = "mngt.load_audit"
+COMPACTIONS_TABLE = "mngt.compactions"
 AUDIT_SCHEMA = "table_name string, version bigint, committed_at timestamp, operation string, num_output_rows bigint"
 
 
@@ -79,8 +80,36 @@ class Lake:
         self.replace_partitions(stamped, table, [BATCH_ID])
 
     def current(self, table: str, keys: Sequence[str], order: Sequence[Column] = ()) -> DataFrame:
-        """Current rows of a keyed table: per key the newest change under ``order``, then batch."""
-        return state_of(self.read(table), keys, order)
+        """Current rows of a keyed table: per key the newest change under ``order``, then batch.
+
+        Only batches from the last compaction on are read (a partition filter),
+        so the cost follows the live rows, not the whole history.
+        """
+        changes = self.read(table)
+        base = self.compaction_base(table)
+        if base is not None:
+            changes = changes.where(F.col(BATCH_ID) >= F.lit(base))
+        return state_of(changes, keys, order)
+
+    def compaction_base(self, table: str) -> int | None:
+        """The batch holding the table's last compacted state, if any (one small read)."""
+        if not self.exists(COMPACTIONS_TABLE):
+            return None
+        row = self.read(COMPACTIONS_TABLE).where(F.col("table_name") == table).agg(F.max(BATCH_ID)).first()
+        return row[0] if row else None
+
+    def compact(
+        self, table: str, keys: Sequence[str], order: Sequence[Column], batch_id: int, committed_at: datetime | str
+    ) -> None:
+        """Write the current state as one new batch and make it the base of later reads.
+
+        Earlier batches stay in place, so reads as of a past instant still see
+        them; the compacted batch is committed now and is invisible to those reads.
+        """
+        live = self.current(table, keys, order)
+        self.write_changes(live, table, batch_id, committed_at)
+        marker = self.spark.createDataFrame([(table, batch_id)], "table_name string, batch_id bigint")
+        self.replace_partitions(marker.withColumn("_table", F.col("table_name")), COMPACTIONS_TABLE, ["_table"])
 
     def record_load(
         self, table: str, version: int, committed_at: datetime | str, operation: str, rows: int | None
