@@ -51,8 +51,10 @@ class Lake:
 
     # ------------------------------------------------------------ writes
 
-    def append(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-        writer = df.write.mode("append")
+    def append(
+        self, df: DataFrame, table: str, partition_by: Sequence[str] = (), options: dict[str, str] | None = None
+    ) -> None:
+        writer = df.write.mode("append").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
