@@ -60,7 +60,7 @@ def test_job_matches_reference_sql(spark, small_data, duck, name):
 
 def test_history_jobs_match_on_fingerprints(spark, small_data, duck):
     data = BrokerData(spark, small_data, jobs.RUN_TIME)
-    snaps = snapshots.portfolio_snapshots(data, 2)
+    snaps = job("portfolio_snapshots")(spark, small_data)  # stored, then read back
     snaps.createOrReplaceTempView("snaps")
     aggs = "count(*), count(DISTINCT snapshot_timestamp), sum(quantity), sum(total_value), count(stock_name), min(snapshot_timestamp), max(snapshot_timestamp)"
     got = tuple(spark.sql(f"SELECT {aggs} FROM snaps").first())
