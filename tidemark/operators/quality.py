@@ -107,10 +107,19 @@ def row_to_json(columns: Sequence[str]) -> Column:
 
 
 def quarantine_records(
-    rejected: DataFrame, origin_table: str, rule_set: RuleSet, columns: Sequence[str], now: Column
+    rejected: DataFrame,
+    origin_table: str,
+    rule_set: RuleSet,
+    columns: Sequence[str],
+    now: Column,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Rejected rows with their source table, rule-set id and whole predicate."""
+    """Rejected rows with their source table, rule-set id and whole predicate.
+
+    ``carry`` names bookkeeping columns (such as a batch id) to keep beside them.
+    """
     return rejected.select(
+        *carry,
         F.lit(origin_table).alias("origin_table"),
         F.lit(rule_set.id_tbl_qlty).cast("int").alias("id_tbl_qlty"),
         F.lit(rule_set.filter_stmt).alias("filter_stmt"),

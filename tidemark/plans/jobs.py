@@ -21,7 +21,8 @@ from tidemark.plans import layers, portfolio, refresh, reports, snapshots
 from tidemark.plans.broker import BrokerData
 from tidemark.plans.feeds import INVESTORS, POSITIONS, POSTAL_CODES, QUOTES, SILVER_SPECS, SilverSpec
 from tidemark.session import prepare, run_folder
-from tidemark.sources.lake import Lake
+from tidemark.operators.dedup import newest_first
+from tidemark.sources.lake import AUDIT_TABLE, BATCH_ID, COMMITTED_AT, Lake
 
 # Clock of a run: after the last late arrival of the March 2024 data window.
 RUN_TIME = "2024-04-04 00:00:00"
@@ -472,8 +473,44 @@ def snapshot_grid(spark: SparkSession, data_dir: str, minutes: int = SNAPSHOT_MI
 
 
 def silver_positions_batched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current positions when each capture date is one micro-batch merged by event time."""
-    return snapshots.silver_positions_batched(_data(spark, data_dir))
+    """Current positions when each capture date is one load, merged by event time.
+
+    Every capture date is refined on its own (newest row per key within the
+    date, then the gate) and stored as its own batch of the silver change
+    table, with its quarantine rows and audit entry; all dates are written by
+    one distributed job.  The current state is the stored row with the newest
+    event time per key (equal times go to the later date), so storing a date
+    again changes nothing.
+    """
+    data = _data(spark, data_dir)
+    lake = Lake(spark, run_folder(spark, "silver-orders-daily"))
+    spec = POSITIONS
+    rule_set = data.rule_set(spec)
+    refined = layers.refine(data.bronze_positions_by_day(), spec, rule_set, {}, batch_col="dat_ref_carga")
+    batch = F.date_format("dat_ref_carga", "yyyyMMdd").cast("bigint")
+    gated = refined.gated.withColumn(BATCH_ID, batch).persist()
+    try:
+        passed = gated.where(F.col(PASSED)).drop(PASSED)
+        stored = passed.withColumn("process_timestamp", data.now).withColumn(
+            COMMITTED_AT, F.to_timestamp(F.date_add("dat_ref_carga", 1))
+        )
+        lake.replace_partitions(stored, spec.target_table, [BATCH_ID])
+        if rule_set is not None:
+            rejected = gated.where(~F.col(PASSED)).drop(PASSED)
+            records = quarantine_records(rejected, spec.source_table, rule_set, spec.columns, data.now, [BATCH_ID])
+            lake.replace_partitions(records, "mngt.dq_rejected_rows", ["id_tbl_qlty", BATCH_ID])
+        audit = passed.groupBy(BATCH_ID, "dat_ref_carga").agg(F.count("*").alias("num_output_rows")).select(
+            F.lit(spec.target_table).alias("table_name"),
+            F.col(BATCH_ID).alias("version"),
+            F.to_timestamp(F.date_add("dat_ref_carga", 1)).alias(COMMITTED_AT),
+            F.lit("MERGE").alias("operation"),
+            "num_output_rows",
+            F.lit(spec.target_table).alias("_table"),
+        )
+        lake.replace_partitions(audit, AUDIT_TABLE, ["_table", "version"])
+    finally:
+        gated.unpersist()
+    return lake.current(spec.target_table, spec.keys, newest_first("timestamp")).select(*spec.columns, "dat_ref_carga")
 
 
 def portfolio_snapshots(spark: SparkSession, data_dir: str, minutes: int = SNAPSHOT_MINUTES) -> DataFrame:
