@@ -62,8 +62,9 @@ def watermark_replay(rows: DataFrame, ts_text: str = "ingestion_time", change_te
     parsable ``change_text``.  The stored mark starts at 1970-01-01 and after
     each load becomes the greater of itself and the load's mark, so it is a
     running maximum in load order.  The running maximum is computed in two
-    levels so no single task holds every load: a per-hour maximum, a prefix
-    over the (few) hours, then a running maximum inside each hour.
+    levels so no single task holds every load: a per-minute maximum, a
+    prefix over the minutes (one row each, about 44,000 a month), then a
+    running maximum inside each minute.
     """
     loads = (
         rows.select(F.col(ts_text).alias("_text"), safe_timestamp(change_text).alias("_mark"))
@@ -71,20 +72,20 @@ def watermark_replay(rows: DataFrame, ts_text: str = "ingestion_time", change_te
         .agg(F.count("*").alias("rows_in_load"), F.max("_mark").alias("load_mark"))
         .withColumn("ingestion_time", safe_timestamp("_text"))
         .where(F.col("ingestion_time").isNotNull())
-        .withColumn("_hour", F.date_trunc("hour", "ingestion_time"))
+        .withColumn("_bucket", F.date_trunc("minute", "ingestion_time"))
     )
-    hours = loads.groupBy("_hour").agg(F.max("load_mark").alias("_hour_mark"))
-    before = hours.select(
-        "_hour",
-        F.max("_hour_mark")
-        .over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1))
+    buckets = loads.groupBy("_bucket").agg(F.max("load_mark").alias("_bucket_mark"))
+    before = buckets.select(
+        "_bucket",
+        F.max("_bucket_mark")
+        .over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_before"),
     )
-    in_hour = Window.partitionBy("_hour").orderBy("ingestion_time").rangeBetween(Window.unboundedPreceding, 0)
+    in_bucket = Window.partitionBy("_bucket").orderBy("ingestion_time").rangeBetween(Window.unboundedPreceding, 0)
     start = F.lit(EPOCH_START).cast("timestamp")
-    return loads.join(before, "_hour").select(
+    return loads.join(before, "_bucket").select(
         "ingestion_time",
         "rows_in_load",
         "load_mark",
-        F.greatest(start, F.col("_before"), F.max("load_mark").over(in_hour)).alias("watermark"),
+        F.greatest(start, F.col("_before"), F.max("load_mark").over(in_bucket)).alias("watermark"),
     )
