@@ -14,6 +14,7 @@ from tidemark.functions.casting import safe_timestamp
 from tidemark.operators.progress import advance, high_watermark, watermark_range
 from tidemark.plans import ddl, layers
 from tidemark.plans.broker import BrokerData
+from tidemark.plans.jobs import RUN_TIME
 from tidemark.plans.feeds import (
     CAPTURE_PARTITIONS,
     ENVELOPE_COLUMNS,
@@ -31,7 +32,6 @@ from tidemark.streaming.bronze import bronze_ingest, file_lineage, read_bronze
 from tidemark.streaming.runner import Trigger, run_to_end
 from tidemark.streaming.silver import Catalog, batch_log, current_silver, silver_refine_stream, with_file_sizes
 
-RUN_TIME = "2024-04-04 00:00:00"
 # The first arrival of a two-part delivery: capture dates up to this one.
 FIRST_ARRIVAL_END = "2024-03-15"
 # Text rendering of change times written by the client extract.
