@@ -114,3 +114,27 @@ def test_rest_pages_source_reads_each_start_url_in_its_own_task(spark, tmp_path)
     assert pages.rdd.getNumPartitions() == 2
     got = sorted((r.url, r.page, r.http_status) for r in pages.collect())
     assert got == [(urls[0], 1, 200), (urls[1], 1, 200)]
+
+
+def test_jdbc_range_read_runs_the_filter_in_the_database(spark):
+    import datetime as dt
+
+    from tidemark.sources.jdbc import changed_rows
+
+    # An in-process embedded database: no server, nothing outside this JVM.
+    url = "jdbc:derby:memory:tidemark_clients;create=true"
+    rows = [(i, f"client {i}", dt.datetime(2024, 3, 1, 0, 0, i)) for i in range(6)]
+    spark.createDataFrame(rows, "id int, name string, updatetime timestamp").write.mode("overwrite").option(
+        "driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    ).jdbc(url, "CLIENTS")
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    got = changed_rows(
+        spark, url, "CLIENTS", ["id", "name", "updatetime"], "updatetime",
+        "2024-03-01 00:00:01", "2024-03-01 00:00:04", props, partitions=2, bounds=(0, 6), partition_col="id",
+    )
+    assert sorted(r.id for r in got.collect()) == [2, 3, 4]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "*GreaterThan(updatetime" in plan and "*LessThanOrEqual(updatetime" in plan
+    assert got.rdd.getNumPartitions() == 2
