@@ -134,7 +134,9 @@ def test_jdbc_range_read_runs_the_filter_in_the_database(spark):
     )
     assert sorted(r.id for r in got.collect()) == [2, 3, 4]
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    try:
+        plan = got.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "*GreaterThan(updatetime" in plan and "*LessThanOrEqual(updatetime" in plan
     assert got.rdd.getNumPartitions() == 2
