@@ -305,3 +305,28 @@ def test_compaction_keeps_current_and_past_states(spark):
     assert after == [("a", 2, T(2024, 1, 2)), ("b", 3, T(2024, 1, 4))]
     past = state_as_of(lake.read("silver.t"), ["k"], F.lit("2024-01-01 12:00:00").cast("timestamp"), newest_first("ts"))
     assert rows(past) == [("a", 1, T(2024, 1, 1)), ("b", 1, T(2024, 1, 1))]
+
+
+def test_snapshot_history_equals_reads_as_of_each_instant(spark):
+    from tidemark.sources.lake import state_as_of
+
+    changes = spark.createDataFrame(
+        [
+            ("k", 1, T(2024, 1, 1, 10, 0, 30), 1),
+            ("j", 7, T(2024, 1, 1, 10, 0, 30), 1),
+            ("k", 2, T(2024, 1, 1, 10, 4, 0), 2),
+            ("k", 3, T(2024, 1, 1, 10, 7, 0), 3),
+        ],
+        "key string, v int, committed_at timestamp, batch_id int",
+    )
+    snaps = history.snapshot_history(changes, ["key"], 2)
+    got = rows(snaps.select("snapshot_timestamp", "key", "v"))
+    assert [(t, v) for t, k, v in got if k == "k"] == [
+        (T(2024, 1, 1, 10, 2), 1), (T(2024, 1, 1, 10, 4), 2), (T(2024, 1, 1, 10, 6), 2),
+    ]
+    # Brute force: read the table as of every grid instant.
+    expected = []
+    for instant in (T(2024, 1, 1, 10, 2), T(2024, 1, 1, 10, 4), T(2024, 1, 1, 10, 6)):
+        state = state_as_of(changes, ["key"], F.lit(instant))
+        expected += [(instant, r.key, r.v) for r in state.collect()]
+    assert got == sorted(expected, key=repr)

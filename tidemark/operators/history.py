@@ -103,3 +103,46 @@ def instants_per_load(commits: DataFrame, load_col: str, minutes: int) -> DataFr
     return with_next.select(load_col, F.explode(seconds).alias("_s")).select(
         load_col, F.timestamp_seconds("_s").alias("snapshot_timestamp")
     )
+
+
+def _epoch_seconds(c: Column) -> Column:
+    """Fractional epoch seconds of a timestamp."""
+    return F.unix_micros(c) / F.lit(1_000_000)
+
+
+def snapshot_history(
+    changes: DataFrame, keys: Sequence[str], minutes: int, committed_col: str = "committed_at", load_col: str = "batch_id"
+) -> DataFrame:
+    """Every row of a keyed change table at every grid instant, as of that instant.
+
+    The grid runs from the aligned first commit through the last commit (two
+    scalars, read once).  A key's row from one load stays current from its
+    commit until the key's next load, so each row version is repeated only
+    over the grid instants inside its own validity range; versions are never
+    joined with the whole grid.  Later loads win, as in an upsert.  Adds
+    ``snapshot_timestamp`` and ``snapshot_date``; bookkeeping columns are dropped.
+    """
+    first, last = changes.agg(F.min(committed_col), F.max(committed_col)).first()
+    if first is None:
+        return changes.drop(committed_col, load_col).withColumns(
+            {"snapshot_timestamp": F.lit(None).cast("timestamp"), "snapshot_date": F.lit(None).cast("date")}
+        ).limit(0)
+    step = 60 * minutes
+    start = F.unix_timestamp(align_to_grid(F.lit(first).cast("timestamp"), minutes))
+    end_k = F.floor((_epoch_seconds(F.lit(last).cast("timestamp")) - start) / step)
+    until = F.lead(committed_col).over(Window.partitionBy(*keys).orderBy(load_col))
+    versions = changes.withColumn("_until", until)
+    first_k = F.greatest(F.ceil((_epoch_seconds(F.col(committed_col)) - start) / step), F.lit(0))
+    last_k = F.when(
+        F.col("_until").isNotNull(), F.least(F.ceil((_epoch_seconds(F.col("_until")) - start) / step) - 1, end_k)
+    ).otherwise(end_k)
+    first_s, last_s = start + first_k * step, start + last_k * step
+    instants = F.when(
+        last_s >= first_s, F.sequence(first_s.cast("bigint"), last_s.cast("bigint"), F.lit(step).cast("bigint"))
+    )
+    exploded = versions.withColumn("_s", F.explode(instants))
+    return (
+        exploded.withColumn("snapshot_timestamp", F.timestamp_seconds("_s"))
+        .withColumn("snapshot_date", F.to_date("snapshot_timestamp"))
+        .drop("_s", "_until", committed_col, load_col)
+    )
