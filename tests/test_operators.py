@@ -330,3 +330,19 @@ def test_snapshot_history_equals_reads_as_of_each_instant(spark):
         state = state_as_of(changes, ["key"], F.lit(instant))
         expected += [(instant, r.key, r.v) for r in state.collect()]
     assert got == sorted(expected, key=repr)
+
+
+def test_history_catch_up_inserts_only_new_instants(spark):
+    from tidemark.session import run_folder
+    from tidemark.sources.lake import Lake
+
+    lake = Lake(spark, run_folder(spark, "test-history"))
+    schema = "key string, v int"
+    lake.write_changes(spark.createDataFrame([("k", 1)], schema), "silver.t", 1, "2024-01-01 10:00:30")
+    lake.write_changes(spark.createDataFrame([("k", 2)], schema), "silver.t", 2, "2024-01-01 10:04:00")
+    assert lake.snapshot("silver.t", "gold.t_hist", ["key"], 2, "2024-01-02") == 2
+    assert lake.snapshot("silver.t", "gold.t_hist", ["key"], 2, "2024-01-02") == 0
+    lake.write_changes(spark.createDataFrame([("k", 3)], schema), "silver.t", 3, "2024-01-01 10:07:00")
+    assert lake.snapshot("silver.t", "gold.t_hist", ["key"], 2, "2024-01-02") == 1
+    got = rows(lake.read("gold.t_hist").select("snapshot_timestamp", "v"), "snapshot_timestamp")
+    assert got == [(T(2024, 1, 1, 10, 2), 1), (T(2024, 1, 1, 10, 4), 2), (T(2024, 1, 1, 10, 6), 2)]

@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_per_key
+from tidemark.operators.history import snapshot_history
 
 BATCH_ID = "batch_id"
 COMMITTED_AT = "committed_at"
 
 AUDIT_TABLE = "mngt.load_audit"
 COMPACTIONS_TABLE = "mngt.compactions"
+PROGRESS_TABLE = "mngt.control_proc_params"
 AUDIT_SCHEMA = "table_name string, version bigint, committed_at timestamp, operation string, num_output_rows bigint"
 
 
@@ -122,6 +124,35 @@ class Lake:
         ).withColumn(COMMITTED_AT, F.lit(committed_at).cast("timestamp"))
         self.replace_partitions(row.withColumn("_table", F.col("table_name")), AUDIT_TABLE, ["_table", "version"])
 
+    def snapshot(self, source: str, target: str, keys: Sequence[str], minutes: int, now: str) -> int:
+        """Catch up the snapshot history of a keyed table; returns the instants inserted.
+
+        Every grid instant after this history's stored progress is written,
+        partitioned by snapshot date; the progress is stored after the data,
+        so a rerun inserts nothing and a later run adds only new instants.
+        """
+        name = f"history:{target}"
+        done = None
+        if self.exists(PROGRESS_TABLE):
+            row = self.read(PROGRESS_TABLE).where(F.col("param_name") == name).select("param_value").first()
+            done = row[0] if row else None
+        snaps = snapshot_history(self.read(source), keys, minutes)
+        if done is not None:
+            snaps = snaps.where(F.col("snapshot_timestamp") > F.lit(done).cast("timestamp"))
+        staged = snaps.withColumn("process_timestamp", F.lit(now).cast("timestamp")).persist()
+        try:
+            stats = staged.agg(F.countDistinct("snapshot_timestamp"), F.max("snapshot_timestamp")).first()
+            if not stats[0]:
+                return 0
+            self.append(staged, target, ["snapshot_date"], {"compression": "zstd"})
+        finally:
+            staged.unpersist()
+        marker = self.spark.createDataFrame(
+            [("history", name, str(stats[1]))], "param_group string, param_name string, param_value string"
+        ).withColumn("update_ts", F.lit(now).cast("timestamp"))
+        self.replace_partitions(marker, PROGRESS_TABLE, ["param_group"])
+        return stats[0]
+
     def audit(self) -> DataFrame:
         return self.read(AUDIT_TABLE).select(
             "table_name", F.col("version").cast("bigint").alias("version"), COMMITTED_AT, "operation", "num_output_rows"
