@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.masking import mask_column
 from tidemark.operators import history, monitoring, privacy, progress
+from tidemark.operators.dedup import newest_first
 from tidemark.operators.quality import PASSED, failed_rules, quarantine_records
 from tidemark.plans import layers, portfolio, refresh, reports, snapshots
 from tidemark.plans.broker import BrokerData
 from tidemark.plans.feeds import INVESTORS, POSITIONS, POSTAL_CODES, QUOTES, SILVER_SPECS, SilverSpec
 from tidemark.session import prepare, run_folder
-from tidemark.operators.dedup import newest_first
 from tidemark.sources.lake import AUDIT_TABLE, BATCH_ID, COMMITTED_AT, Lake
 
 # Clock of a run: after the last late arrival of the March 2024 data window.
@@ -50,6 +50,13 @@ def _data(spark: SparkSession, data_dir: str, now: str = RUN_TIME) -> BrokerData
     return BrokerData(prepare(spark), data_dir, now)
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # ------------------------------------------------------------------ gold
 
 
@@ -173,9 +180,7 @@ def silver_quarantine(spark: SparkSession, data_dir: str, now: str = RUN_TIME) -
             continue
         rejected = data.refined(spec).rejected
         parts.append(quarantine_records(rejected, spec.source_table, rule_set, spec.columns, data.now))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = _union(parts)
     lake = Lake(spark, run_folder(spark, "quarantine"))
     # Each load replaces its own rule-set partition, so a retried run repeats no row.
     lake.replace_partitions(out, "mngt.dq_rejected_rows", ["id_tbl_qlty"])
@@ -203,10 +208,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                 "origin_table", "id_stmt", "nm_stmt", "rejected_rows", "total_rejected"
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union(parts)
 
 
 def quality_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,10 +223,7 @@ def quality_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for spec in SILVER_SPECS
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union(parts)
 
 
 # ------------------------------------------------------------ monitoring
@@ -344,13 +343,6 @@ def bronze_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # ------------------------------------------------------------ governance
 
 
