@@ -98,7 +98,7 @@ def test_masking_leaves_no_clear_value(spark, small_data):
 DIRTY = [
     "silver_positions", "silver_quotes", "silver_investors", "silver_postal_codes", "client_portfolio",
     "decode_position_bodies", "cast_failure_report", "quarantine_summary", "mask_investor_pii",
-    "advance_client_watermark", "silver_positions_batched", "portfolio_as_of",
+    "advance_client_watermark", "silver_positions_batched", "portfolio_as_of", "silver_quarantine",
 ]
 
 

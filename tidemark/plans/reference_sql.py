@@ -753,3 +753,52 @@ REFERENCE_QUERIES.update(
 )
 
 REFERENCE_QUERIES["silver_positions_stream"] = SILVER_POSITIONS
+
+
+def _json_row(fields: list[tuple[str, str]]) -> str:
+    """A JSON object text with every field, nulls written (kinds: text, number, time)."""
+    parts = []
+    for name, kind in fields:
+        col = f'"{name}"'
+        if kind == "text":
+            value = f"to_json({col})::VARCHAR"
+        elif kind == "time":
+            value = f"'\"' || strftime({col}, '%Y-%m-%dT%H:%M:%S.%f') || '\"'"
+        else:
+            value = f"CAST({col} AS VARCHAR)"
+        parts.append(f"'\"{name}\":' || coalesce({value}, 'null')")
+    return "'{' || " + " || ',' || ".join(parts) + " || '}'"
+
+
+CEPS_JSON = _json_row(
+    [(c, "text") for c in POSTAL_TEXT[:9]] + [(c, "number") for c in ("ibge", "gia", "ddd", "siafi")]
+    + [("requestedAt", "time"), ("ingestion_time", "time"), ("raw_input_file_name", "text")]
+)
+CLIENTS_JSON = _json_row(
+    [("id", "number")] + [(c, "text") for c in INVESTOR_TEXT[1:10]]
+    + [("inv_prof_monthly_income", "number"), ("inv_prof_patrimony", "number"), ("inv_prof_objectives", "text"),
+       ("updatetime", "time"), ("ingestion_time", "time"), ("raw_input_file_name", "text")]
+)
+ORDERS_JSON = _json_row(
+    [("SequenceNumber", "number"), ("symbol", "text"), ("clientId", "number"), ("quantity", "number"), ("timestamp", "time")]
+)
+QUOTES_JSON = _json_row(
+    [(c, "time" if c in ("regularMarketTime", "requestedAt") else "number" if c in QUOTE_DECIMALS else "text")
+     for c in SILVER_QUOTE_COLUMNS]
+)
+
+SILVER_QUARANTINE = f"""WITH {SILVER_ORDERS},{SILVER_QUOTES},{SILVER_CLIENTS},{SILVER_CEPS},{RESOLVED},
+rule_sets AS (
+  SELECT id_tbl_qlty, target_name, string_agg('(' || stmt || ')', ' and ' ORDER BY id_stmt) AS filter_stmt
+  FROM resolved GROUP BY id_tbl_qlty, target_name
+), rejected AS (
+  SELECT 'bronze.ceps' AS origin_table, 'SILVER.CEPS' AS target_name, {CEPS_JSON} AS json_rejected_row
+  FROM kept_ceps WHERE NOT {CEPS_RULES}
+  UNION ALL SELECT 'bronze.clients', 'SILVER.CLIENTS', {CLIENTS_JSON} FROM masked_clients WHERE NOT _passed
+  UNION ALL SELECT 'bronze.orders', 'SILVER.ORDERS', {ORDERS_JSON} FROM kept_orders WHERE NOT {ORDERS_RULES}
+  UNION ALL SELECT 'bronze.stockquotes', 'SILVER.STOCKQUOTES', {QUOTES_JSON} FROM kept_quotes WHERE NOT {QUOTES_RULES}
+)
+SELECT r.origin_table, s.id_tbl_qlty, s.filter_stmt, r.json_rejected_row, {RUN_TIME} AS process_timestamp
+FROM rejected r JOIN rule_sets s ON r.target_name = s.target_name"""
+
+REFERENCE_QUERIES["silver_quarantine"] = SILVER_QUARANTINE
