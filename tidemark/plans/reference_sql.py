@@ -802,3 +802,25 @@ SELECT r.origin_table, s.id_tbl_qlty, s.filter_stmt, r.json_rejected_row, {RUN_T
 FROM rejected r JOIN rule_sets s ON r.target_name = s.target_name"""
 
 REFERENCE_QUERIES["silver_quarantine"] = SILVER_QUARANTINE
+
+
+def json_number_text(item: str, field: str) -> str:
+    """A field as text the way an exact decimal JSON reader renders it: strings as they
+    are, integers unchanged, other numbers as decimals without trailing zeros."""
+    path = f"'$.{field}'"
+    raw = f"json_extract_string({item}, {path})"
+    as_decimal = f"TRY_CAST({raw} AS DECIMAL(38,18))"
+    stripped = f"rtrim(rtrim(CAST({as_decimal} AS VARCHAR), '0'), '.')"
+    return (
+        f"CASE WHEN json_type({item}, {path}) = 'DOUBLE' AND {as_decimal} IS NOT NULL "
+        f"THEN CASE WHEN {as_decimal} = 0 THEN '0' ELSE {stripped} END ELSE {raw} END"
+    )
+
+
+LAND_QUOTE_PAGES = f"""WITH {LANDED_QUOTES.replace(
+    ", ".join(f"json_extract_string(_it, '$.{f}') AS {f}" for f in QUOTE_FIELDS),
+    ", ".join(f"{json_number_text('_it', f)} AS {f}" for f in QUOTE_FIELDS),
+)}
+SELECT page_id, {", ".join(QUOTE_FIELDS)}, requestedAt, took, {RUN_TIME} AS ingestion_time FROM landed_quotes"""
+
+REFERENCE_QUERIES["land_quote_pages"] = LAND_QUOTE_PAGES
