@@ -90,10 +90,11 @@ def _spans(docs: DataFrame) -> DataFrame:
 
 
 def _pairs(values: DataFrame) -> DataFrame:
-    """Counts of neighbouring characters per label."""
+    """In how many different strings of each label two characters are neighbours."""
     return (
-        values.selectExpr("secret", "transform(split(value, ''), c -> ascii(c)) AS codes")
-        .selectExpr("secret", "explode(transform(slice(codes, 2, size(codes)), (c, i) -> codes[i] * 128 + c)) AS pair")
+        values.distinct()
+        .selectExpr("secret", "transform(split(value, ''), c -> ascii(c)) AS codes")
+        .selectExpr("secret", "explode(array_distinct(transform(slice(codes, 2, size(codes)), (c, i) -> codes[i] * 128 + c))) AS pair")
         .groupBy("pair")
         .agg(F.count_if("secret").alias("secret"), F.count_if(~F.col("secret")).alias("ordinary"))
     )
@@ -105,9 +106,10 @@ def _log_ratios(counts: list) -> list[float]:
     def model(label: str) -> list[float]:
         pairs, befores, afters = [0] * 128 * 128, [0] * 128, [1] * 128
         for row in counts:
-            pairs[row.pair] = row[label]
-            befores[row.pair // 128] += row[label]
-            afters[row.pair % 128] += row[label]
+            # One string is taken off, so that no string vouches for itself.
+            pairs[row.pair] = n = max(0, row[label] - 1)
+            befores[row.pair // 128] += n
+            afters[row.pair % 128] += n
         total = sum(afters)
         # Rare pairs lean on how often the second character occurs at all.
         return [
