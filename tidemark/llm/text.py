@@ -42,7 +42,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
-def _spans_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def spans_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A polynomial hash of ``values[start:end]`` for every span, from one running sum."""
     n = len(values)
     total = np.zeros(n + 1, np.uint64)
@@ -83,7 +83,7 @@ class Words:
                 continue
             zero = self.starts[i]
             j = min(stop, max(i + 1, np.searchsorted(self.starts, zero + _CHUNK)))
-            out[i:j] = _spans_hash(
+            out[i:j] = spans_hash(
                 _BYTE_VALUES[self.data[zero : self.ends[j - 1]]], self.starts[i:j] - zero, self.ends[i:j] - zero
             )
             i = j
@@ -96,7 +96,7 @@ def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     if n <= 0:
         return np.empty(0, np.uint64)
     first = np.arange(n)
-    return _spans_hash(hashes, first, first + size)
+    return spans_hash(hashes, first, first + size)
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
