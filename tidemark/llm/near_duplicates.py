@@ -31,8 +31,12 @@ SYMBOLS, CHUNKS, DISTANCE = 64, 12, 23
 SHINGLE = 5
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, SYMBOLS), dtype=np.uint64)
 _EDGES = np.linspace(0, SYMBOLS, CHUNKS + 1).round().astype(int)
-#: In 16 of each signature's bits per symbol, the lowest four, as one long per bit.
-_PLANES = 4
+#: Rows that share a key are compared by a longer signature of one bit per hash, kept in
+#: 16 longs.  Sets of similarity 0.85 differ in 77 of its 1,024 bits on average; beyond 116
+#: lie about two in a million such pairs.
+LONGS, BITS_APART = 16, 116
+_LONG_NAMES = [f"bits{i}" for i in range(LONGS)]
+_BIT_SEEDS = np.random.default_rng(8).integers(1, 2**63, (2, 64 * LONGS), dtype=np.uint64)
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -51,12 +55,13 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.empty(0, np.uint64)
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
-    low = np.full(SYMBOLS, 2**64 - 1, np.uint64)
-    for i in range(0, len(shingles), 4096):
-        part = (shingles[i : i + 4096, None] ^ _SEEDS[0]) * (_SEEDS[1] | np.uint64(1))
+def _lowest_hashes(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The MinHash of a set under each seed."""
+    low = np.full(seeds.shape[1], 2**64 - 1, np.uint64)
+    for i in range(0, len(shingles), 1024):
+        part = (shingles[i : i + 1024, None] ^ seeds[0]) * (seeds[1] | np.uint64(1))
         np.minimum(low, part.min(axis=0), out=low)
-    return mix(low).astype(np.uint16)
+    return mix(low)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +70,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shingles in shingle_sets(batch.column("text")):
             sizes.append(len(shingles))
             keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-            signatures.append(_signature(shingles).tobytes() if len(shingles) else None)
+            signatures.append(_lowest_hashes(shingles, _SEEDS).astype(np.uint16).tobytes() if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
             ["id", "n_shingles", "same", "signature"],
@@ -92,22 +97,18 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _planes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, SYMBOLS)
-        planes = [
-            pa.array(np.packbits(signatures >> b & 1, axis=1, bitorder="little").view(np.int64).ravel())
-            for b in range(_PLANES)
-        ]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("n_shingles"), *planes], ["id", "n", *(f"p{b}" for b in range(_PLANES))]
-        )
-
-
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text"):
-        sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("id"), sets], ["id", "shingles"])
+        sets = list(shingle_sets(batch.column("text")))
+        bits = np.array([_lowest_hashes(s, _BIT_SEEDS) for s in sets]).astype(np.uint8) & 1
+        longs = np.packbits(bits, axis=1).view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(x) for x in longs.T.copy()),
+                pa.array([s.tobytes() for s in sets], pa.binary()),
+            ],
+            ["id", "n", *_LONG_NAMES, "shingles"],
+        )
 
 
 def _confirm(percent: int):
@@ -123,12 +124,14 @@ def _confirm(percent: int):
     return compare
 
 
+def _distance(a: str, b: str) -> str:
+    """SQL: in how many bits two rows' longer signatures differ."""
+    return " + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in _LONG_NAMES)
+
+
 def _close(a: str, b: str, percent: int) -> str:
     """SQL condition: sizes and signatures of two rows allow the wanted similarity."""
-    differ = " | ".join(f"({a}.p{i} ^ {b}.p{i})" for i in range(_PLANES))
-    return (
-        f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) AND bit_count({differ}) <= {DISTANCE}"
-    )
+    return f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) AND {_distance(a, b)} <= {BITS_APART}"
 
 
 def near_duplicates(
@@ -159,39 +162,42 @@ def near_duplicates(
         .groupBy("same")
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     )
-    planes = distinct.select("id", "n_shingles", "signature").mapInArrow(
-        _planes, "id long, n long, " + ", ".join(f"p{i} long" for i in range(_PLANES))
-    )
     keys = distinct.select("id", "signature").mapInArrow(_index, "key long, id long")
     shared = work.store(
         keys.selectExpr(
             "key", "id",
             "lag(id) OVER (PARTITION BY key ORDER BY xxhash64(key, id), id) AS before",
             "lead(id) OVER (PARTITION BY key ORDER BY xxhash64(key, id), id) AS after",
+            "min(id) OVER (PARTITION BY key) AS lowest",
         ).where("before IS NOT NULL OR after IS NOT NULL")
     )
-    near = work.store(planes.join(shared.select("id").distinct(), "id"))
-    sets = work.store(texts.join(near.select("id").distinct(), "id").mapInArrow(_sets, "id long, shingles binary"))
+    sets = work.store(
+        texts.join(shared.select("id").distinct(), "id").mapInArrow(
+            _sets, "id long, n long, " + ", ".join(f"{name} long" for name in _LONG_NAMES) + ", shingles binary"
+        )
+    )
+    near = sets.drop("shingles")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        x, y = (sets.toDF(key, value) for key, value in (("a", "x"), ("b", "y")))
+        x, y = (sets.select("id", "shingles").toDF(key, value) for key, value in (("a", "x"), ("b", "y")))
         return work.store(pairs.join(x, "a").join(y, "b").mapInArrow(_confirm(percent), "a long, b long"))
 
-    # First the two closest neighbours that chance puts next to each row under some key ...
-    beside = shared.where("before IS NOT NULL AND before != id").select("id", "before").distinct()
-    distance = "bit_count(" + " | ".join(f"(x.p{i} ^ y.p{i})" for i in range(_PLANES)) + ")"
-    first = (
-        beside.alias("s")
-        .join(near.alias("x"), F.expr("s.id = x.id"))
-        .join(near.alias("y"), F.expr("s.before = y.id"))
-        .where(_close("x", "y", percent))
-        .selectExpr("s.id AS u", "s.before AS v", f"{distance} AS d")
-        .selectExpr("u", "v", "row_number() OVER (PARTITION BY u ORDER BY d, v) AS rank")
-        .where("rank <= 2")
-        .selectExpr("least(u, v) AS a", "greatest(u, v) AS b")
-        .distinct()
-    )
-    links = confirmed(first)
+    def closest(pairs: DataFrame) -> DataFrame:
+        """For each row ``u`` and ``kind`` of partner, the two partners ``v`` with the nearest signatures."""
+        return (
+            pairs.where("u != v").distinct().alias("s")
+            .join(near.alias("x"), F.expr("s.u = x.id"))
+            .join(near.alias("y"), F.expr("s.v = y.id"))
+            .where(_close("x", "y", percent))
+            .selectExpr("u", "v", f"row_number() OVER (PARTITION BY u, kind ORDER BY {_distance('x', 'y')}, v) AS rank")
+            .where("rank <= 2")
+            .selectExpr("least(u, v) AS a", "greatest(u, v) AS b")
+            .distinct()
+        )
+
+    # Most groups hold together by links to their first row and to chance neighbours ...
+    first = shared.selectExpr("id AS u", "inline(array(struct(before AS v, 0 AS kind), struct(lowest AS v, 1 AS kind)))")
+    links = confirmed(closest(first))
     groups = work.store(components(links, work))
     # ... then every remaining pair under a common key that is not yet in one group.
     members = (
