@@ -110,8 +110,21 @@ def _epoch_seconds(c: Column) -> Column:
     return F.unix_micros(c) / F.lit(1_000_000)
 
 
+def winning_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[Column], load_col: str) -> DataFrame:
+    """Changes that became the current row of their key when they were loaded.
+
+    A late change that ``order`` ranks below an earlier load's never was current.
+    """
+    best_so_far = Window.partitionBy(*keys).orderBy(*order, F.col(load_col).desc())
+    later_better = F.min(load_col).over(best_so_far.rowsBetween(Window.unboundedPreceding, -1))
+    return changes.withColumn("_beaten_by", later_better).where(
+        F.col("_beaten_by").isNull() | (F.col("_beaten_by") > F.col(load_col))
+    ).drop("_beaten_by")
+
+
 def snapshot_history(
-    changes: DataFrame, keys: Sequence[str], minutes: int, committed_col: str = "committed_at", load_col: str = "batch_id"
+    changes: DataFrame, keys: Sequence[str], minutes: int, committed_col: str = "committed_at", load_col: str = "batch_id",
+    order: Sequence[Column] = (),
 ) -> DataFrame:
     """Every row of a keyed change table at every grid instant, as of that instant.
 
@@ -119,7 +132,8 @@ def snapshot_history(
     scalars, read once).  A key's row from one load stays current from its
     commit until the key's next load, so each row version is repeated only
     over the grid instants inside its own validity range; versions are never
-    joined with the whole grid.  Later loads win, as in an upsert.  Adds
+    joined with the whole grid.  ``order`` decides which load of a key wins, then
+    the later one does, as in an upsert.  Adds
     ``snapshot_timestamp`` and ``snapshot_date``; bookkeeping columns are dropped.
     """
     first, last = changes.agg(F.min(committed_col), F.max(committed_col)).first()
@@ -127,6 +141,8 @@ def snapshot_history(
         return changes.drop(committed_col, load_col).withColumns(
             {"snapshot_timestamp": F.lit(None).cast("timestamp"), "snapshot_date": F.lit(None).cast("date")}
         ).limit(0)
+    if order:
+        changes = winning_changes(changes, keys, order, load_col)
     step = 60 * minutes
     start = F.unix_timestamp(align_to_grid(F.lit(first).cast("timestamp"), minutes))
     end_k = F.floor((_epoch_seconds(F.lit(last).cast("timestamp")) - start) / step)

@@ -80,7 +80,7 @@ TABLES: tuple[tuple[str, str, tuple[str, ...]], ...] = (
     (
         "mngt.control_proc_params",
         "param_name STRING, param_value STRING, update_ts TIMESTAMP, param_group STRING",
-        ("param_group",),
+        ("param_group", "param_name"),
     ),
     ("mngt.dq_rule_stmt", "id_stmt INT, nm_stmt STRING, stmt STRING, active BOOLEAN", ()),
     ("mngt.dq_table_qlty", "id_tbl_qlty INT, target_tbl_schm STRING, target_tbl_nm STRING, active BOOLEAN", ()),

@@ -10,6 +10,7 @@ last refresh, the snapshot spacing) have documented defaults.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tidemark.plans import layers, portfolio, refresh, reports, snapshots
 from tidemark.plans.broker import BrokerData
 from tidemark.plans.feeds import INVESTORS, POSITIONS, POSTAL_CODES, QUOTES, SILVER_SPECS, SilverSpec
 from tidemark.session import prepare, run_folder
-from tidemark.sources.lake import AUDIT_TABLE, BATCH_ID, COMMITTED_AT, Lake
+from tidemark.sources.lake import AUDIT_TABLE, BATCH_ID, COMMITTED_AT, PROGRESS_KEYS, PROGRESS_TABLE, Lake
 
 # Clock of a run: after the last late arrival of the March 2024 data window.
 RUN_TIME = "2024-04-04 00:00:00"
@@ -41,6 +42,10 @@ AS_OF = "2024-03-15 12:00:00"
 REFRESH_CUT = "2024-03-20 00:00:00"
 
 GOLD_KEYS = ("client_id", "stock_symbol")
+REJECTS_TABLE = "mngt.dq_rejected_rows"
+REJECTS_SCHEMA = (
+    "origin_table string, id_tbl_qlty int, filter_stmt string, json_rejected_row string, process_timestamp timestamp"
+)
 
 # Anything that takes the alert rows: a table append, a chat or e-mail sender.
 AlertSink = Callable[[DataFrame], None]
@@ -50,11 +55,14 @@ def _data(spark: SparkSession, data_dir: str, now: str = RUN_TIME) -> BrokerData
     return BrokerData(prepare(spark), data_dir, now)
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _union(spark: SparkSession, schema: str, parts: list[DataFrame]) -> DataFrame:
+    """All parts by column name; an empty table of ``schema`` if there are none."""
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
+def store_rejects(lake: Lake, records: DataFrame, load: str) -> None:
+    """Add one load's rejected rows; a retry of the load replaces its own and no others."""
+    lake.replace_partitions(records.withColumn("load", F.lit(load)), REJECTS_TABLE, ["id_tbl_qlty", "load"])
 
 
 # ------------------------------------------------------------------ gold
@@ -144,7 +152,7 @@ def _silver_load(spark: SparkSession, data_dir: str, spec: SilverSpec, now: str)
         if rule_set is not None:
             rejected = gated.where(~F.col(PASSED)).drop(PASSED)
             records = quarantine_records(rejected, spec.source_table, rule_set, spec.columns, data.now)
-            lake.replace_partitions(records.withColumn("_origin", F.lit(spec.entity)), "mngt.dq_rejected_rows", ["id_tbl_qlty", "_origin"])
+            store_rejects(lake, records, now)
         passed = gated.where(F.col(PASSED)).drop(PASSED).withColumn("process_timestamp", data.now)
         lake.write_changes(passed, spec.target_table, batch_id=0, committed_at=now)
     finally:
@@ -180,11 +188,9 @@ def silver_quarantine(spark: SparkSession, data_dir: str, now: str = RUN_TIME) -
             continue
         rejected = data.refined(spec).rejected
         parts.append(quarantine_records(rejected, spec.source_table, rule_set, spec.columns, data.now))
-    out = _union(parts)
     lake = Lake(spark, run_folder(spark, "quarantine"))
-    # Each load replaces its own rule-set partition, so a retried run repeats no row.
-    lake.replace_partitions(out, "mngt.dq_rejected_rows", ["id_tbl_qlty"])
-    return lake.read("mngt.dq_rejected_rows").select(
+    store_rejects(lake, _union(spark, REJECTS_SCHEMA, parts), now)
+    return lake.read(REJECTS_TABLE).select(
         "origin_table", F.col("id_tbl_qlty").cast("int").alias("id_tbl_qlty"), "filter_stmt", "json_rejected_row", "process_timestamp"
     )
 
@@ -208,7 +214,8 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                 "origin_table", "id_stmt", "nm_stmt", "rejected_rows", "total_rejected"
             )
         )
-    return _union(parts)
+    schema = "origin_table string, id_stmt int, nm_stmt string, rejected_rows long, total_rejected long"
+    return _union(spark, schema, parts)
 
 
 def quality_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +230,7 @@ def quality_gate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for spec in SILVER_SPECS
     ]
-    return _union(parts)
+    return _union(spark, "target_table string, gate_input long, passed long, rejected long", parts)
 
 
 # ------------------------------------------------------------ monitoring
@@ -323,7 +330,7 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and typed column: present texts and those that fail to parse."""
     data = _data(spark, data_dir)
     parts = [reports.cast_failures(data.bronze_for(spec), spec, spec.entity) for spec in SILVER_SPECS]
-    return _union(parts)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def daily_last_quote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,7 +458,7 @@ def progress_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, run_folder(spark, "progress"))
     updates = progress.audit_updates(data.table("load_audit"))
     current = progress.apply_updates(updates)
-    lake.replace_partitions(current, "mngt.control_proc_params", ["param_group"])
+    lake.replace_partitions(current, PROGRESS_TABLE, PROGRESS_KEYS)
     return lake.read("mngt.control_proc_params").select("param_group", "param_name", "param_value", "update_ts")
 
 

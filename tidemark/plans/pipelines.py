@@ -26,7 +26,7 @@ from tidemark.plans.feeds import (
 )
 from tidemark.session import prepare, run_folder
 from tidemark.sources import landing
-from tidemark.sources.lake import Lake
+from tidemark.sources.lake import PROGRESS_KEYS, PROGRESS_TABLE, Lake
 from tidemark.sources.tables import stream_table
 from tidemark.streaming.bronze import bronze_ingest, file_lineage, read_bronze
 from tidemark.streaming.runner import Trigger, run_to_end
@@ -320,7 +320,7 @@ def extract_client_changes(spark: SparkSession, data_dir: str, last: str = EPOCH
         advance(low, F.lit(high).cast("timestamp")).cast("string").alias("param_value"),
         data.now.alias("update_ts"),
     )
-    lake.replace_partitions(stored, "mngt.control_proc_params", ["param_group"])
+    lake.replace_partitions(stored, PROGRESS_TABLE, PROGRESS_KEYS)
     if high is None or not lake.exists("raw.clients"):
         return spark.createDataFrame([], schema).drop("dat_ref_carga")
     return landing.read_csv(spark, raw_path, schema).drop("dat_ref_carga")

@@ -109,7 +109,8 @@ def portfolio_with_client_details(gold: DataFrame, clients: DataFrame, postal: D
     """Gold rows with the client's masked profile and postal address (NULL when unmatched)."""
     c = clients.select(F.col("id").alias("client_id"), "name", "inv_prof_type", "postal_code")
     a = postal.select(F.col("cep").alias("postal_code"), "localidade", "uf", "regiao")
-    return gold.join(c, "client_id", "left").join(a, "postal_code", "left").select(
+    # Gold, the largest side, is joined once, on a key that is never null.
+    return gold.join(c.join(a, "postal_code", "left"), "client_id", "left").select(
         "client_id", "stock_symbol", "total_value", "name", "inv_prof_type", "postal_code", "localidade", "uf", "regiao"
     )
 

@@ -15,6 +15,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     from runtime sizes rather than guesses.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Quote pages may repeat a key inside an object; without this the whole page reads as NULL.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

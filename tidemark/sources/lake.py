@@ -15,6 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.history import snapshot_history
@@ -25,6 +26,7 @@ COMMITTED_AT = "committed_at"
 AUDIT_TABLE = "mngt.load_audit"
 COMPACTIONS_TABLE = "mngt.compactions"
 PROGRESS_TABLE = "mngt.control_proc_params"
+PROGRESS_KEYS = ("param_group", "param_name")
 AUDIT_SCHEMA = "table_name string, version bigint, committed_at timestamp, operation string, num_output_rows bigint"
 
 
@@ -34,6 +36,8 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Schemas of the tables written here: a table without rows has no file to infer them from.
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, table: str) -> str:
         layer, name = table.split(".", 1)
@@ -49,28 +53,36 @@ class Lake:
         return fs.exists(path)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        known = self._schemas.get(table)
+        reader = self.spark.read if known is None else self.spark.read.schema(known)
+        return reader.parquet(self.path(table))
 
     # ------------------------------------------------------------ writes
 
     def append(
         self, df: DataFrame, table: str, partition_by: Sequence[str] = (), options: dict[str, str] | None = None
     ) -> None:
+        self._schemas[table] = df.schema
         writer = df.write.mode("append").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
 
     def replace_partitions(self, df: DataFrame, table: str, partition_by: Sequence[str]) -> None:
-        """Overwrite only the partitions present in ``df`` (idempotent retries)."""
+        """Overwrite only the partitions present in ``df`` (idempotent retries).
+
+        Rows are gathered by partition first, so each gets a few files however many tasks wrote.
+        """
+        self._schemas[table] = df.schema
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *partition_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(table))
         )
 
     def overwrite(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+        self._schemas[table] = df.schema
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -124,21 +136,16 @@ class Lake:
         ).withColumn(COMMITTED_AT, F.lit(committed_at).cast("timestamp"))
         self.replace_partitions(row.withColumn("_table", F.col("table_name")), AUDIT_TABLE, ["_table", "version"])
 
-    def snapshot(self, source: str, target: str, keys: Sequence[str], minutes: int, now: str) -> int:
+    def snapshot(
+        self, source: str, target: str, keys: Sequence[str], minutes: int, now: str, order: Sequence[Column] = ()
+    ) -> int:
         """Catch up the snapshot history of a keyed table; returns the instants inserted.
 
-        Every grid instant after this history's stored progress is written,
-        partitioned by snapshot date; the progress is stored after the data,
-        so a rerun inserts nothing and a later run adds only new instants.
+        Every grid instant that the stored history lacks is written, partitioned
+        by snapshot date, so a rerun inserts nothing, also if the progress value
+        was lost.  ``order`` decides between loads of a key as in ``current``.
         """
-        name = f"history:{target}"
-        done = None
-        if self.exists(PROGRESS_TABLE):
-            row = self.read(PROGRESS_TABLE).where(F.col("param_name") == name).select("param_value").first()
-            done = row[0] if row else None
-        snaps = snapshot_history(self.read(source), keys, minutes)
-        if done is not None:
-            snaps = snaps.where(F.col("snapshot_timestamp") > F.lit(done).cast("timestamp"))
+        snaps = self.absent_instants(snapshot_history(self.read(source), keys, minutes, order=order), target)
         staged = snaps.withColumn("process_timestamp", F.lit(now).cast("timestamp")).persist()
         try:
             stats = staged.agg(F.countDistinct("snapshot_timestamp"), F.max("snapshot_timestamp")).first()
@@ -147,12 +154,25 @@ class Lake:
             self.append(staged, target, ["snapshot_date"], {"compression": "zstd"})
         finally:
             staged.unpersist()
-        marker = self.spark.createDataFrame(
-            [("history", name, str(stats[1]))], "param_group string, param_name string, param_value string"
-        ).withColumn("update_ts", F.lit(now).cast("timestamp"))
-        self.replace_partitions(marker, PROGRESS_TABLE, ["param_group"])
+        self.store_progress("history", f"history:{target}", str(stats[1]), now)
         return stats[0]
 
+    def absent_instants(self, rows: DataFrame, history: str) -> DataFrame:
+        """Rows whose ``snapshot_timestamp`` the stored history does not have yet."""
+        if not self.exists(history):
+            return rows
+        return rows.join(self.read(history).select("snapshot_timestamp").distinct(), "snapshot_timestamp", "left_anti")
+
+    def store_progress(self, group: str, name: str, value: str, at: str | Column) -> None:
+        """Store one progress value; other names, of the same group too, keep theirs."""
+        row = self.spark.createDataFrame([(value,)], "param_value string").select(
+            "param_value",
+            (at if isinstance(at, Column) else F.lit(at)).cast("timestamp").alias("update_ts"),
+            F.lit(group).alias("param_group"),
+            F.lit(name).alias("param_name"),
+        )
+        self.replace_partitions(row, PROGRESS_TABLE, PROGRESS_KEYS)
+
     def audit(self) -> DataFrame:
         return self.read(AUDIT_TABLE).select(
             "table_name", F.col("version").cast("bigint").alias("version"), COMMITTED_AT, "operation", "num_output_rows"
