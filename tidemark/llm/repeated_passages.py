@@ -159,7 +159,8 @@ def repeated_passages(rows: DataFrame) -> DataFrame:
     chosen = (
         shared.where("NOT equal").groupBy("row").agg(F.collect_set(F.struct("prefix", "start", "n", "hot")).alias("pieces"))
     )
-    suffixes = rows.where("id IS NOT NULL").join(chosen, "row").mapInArrow(
+    # The same join side as in ``drop_repeated_passages``: Spark shuffles the texts once for both.
+    suffixes = rows.join(chosen, "row").mapInArrow(
         _suffixes, "prefix long, id long, row long, start long, words binary"
     )
     bundles = BUNDLES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
