@@ -23,11 +23,23 @@ _KNOWN, _STEP = 1_000_000, 1 << 20
 _encoders: dict[int, PieceEncoder] = {}
 
 
+class _Pieces(dict):
+    """Piece -> its ids as bytes; a new piece is encoded when it is first looked up."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, np.uint32).tobytes()
+        return found
+
+
 class PieceEncoder:
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.known = _Pieces(self.tokenizer)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     @classmethod
@@ -55,12 +67,6 @@ class PieceEncoder:
             yield self._ids(pieces)
 
     def _ids(self, pieces: list[str]) -> np.ndarray:
-        known = self.known
-        new = [p for p in dict.fromkeys(pieces) if p not in known]
-        if new:
-            if len(known) > _KNOWN:
-                known.clear()
-                new = list(dict.fromkeys(pieces))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[piece] = np.array(found.ids, np.uint32).tobytes()
-        return np.frombuffer(b"".join([known[p] for p in pieces]), np.uint32)
+        if len(self.known) > _KNOWN:
+            self.known.clear()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
