@@ -1,15 +1,16 @@
 """Near-duplicate documents: b-bit MinHash signatures in a multi-index Hamming join.
 
-Every distinct shingle set gets a signature of 64 symbols of 16 bits.  Two
-signatures that differ in at most ``DISTANCE`` symbols, cut into ``CHUNKS``
-chunks, must have a chunk with at most one difference (otherwise they would
-differ in 2 * CHUNKS > DISTANCE symbols).  So each chunk is indexed once per
-symbol it may get wrong, with that symbol left out, and every pair within the
-distance shares at least one key.  Sets of similarity 0.85 differ in 9.6 symbols
-on average; beyond 23 lie about two in a million such pairs.
-
-Copies never meet one another: equal sets are folded into one row first, and
-rows that are linked already are not compared again.
+Every distinct shingle set gets a signature of 60 symbols of 12 bits, in 12
+chunks of 5.  Two signatures that differ in at most 23 symbols must have a chunk
+with at most one difference (otherwise they would differ in 2 * 12 symbols).  So
+each chunk is indexed once per symbol it may get wrong, with that symbol left
+out, and every pair within the distance shares at least one key.  Sets of
+similarity 0.85 differ in 9 symbols on average; beyond 23 lie about two in a
+million such pairs.
+
+Copies never meet one another: equal sets are folded into one row first, rows
+that are linked already are not compared again, and a pair that shares several
+keys is looked at under the first of them only.
 """
 
 from __future__ import annotations
@@ -27,15 +28,14 @@ from tidemark.llm.storage import Workspace
 from tidemark.llm.text import Words, in_slices, mix, runs, text_buffer
 from tidemark.sources.tables import read_table
 
-SYMBOLS, CHUNKS, DISTANCE = 64, 12, 23
+CHUNKS, LANES, LANE_BITS = 12, 5, 12
 SHINGLE = 5
-_SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, SYMBOLS), dtype=np.uint64)
-_EDGES = np.linspace(0, SYMBOLS, CHUNKS + 1).round().astype(int)
+_SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, CHUNKS * LANES), dtype=np.uint64)
 #: Rows that share a key are compared by a longer signature of one bit per hash, kept in
 #: 16 longs.  Sets of similarity 0.85 differ in 77 of its 1,024 bits on average; beyond 116
 #: lie about two in a million such pairs.
 LONGS, BITS_APART = 16, 116
-_LONG_NAMES = [f"bits{i}" for i in range(LONGS)]
+_NEAR_COLUMNS = [f"bits{i}" for i in range(LONGS)] + [f"chunk{i}" for i in range(CHUNKS)]
 _BIT_SEEDS = np.random.default_rng(8).integers(1, 2**63, (2, 64 * LONGS), dtype=np.uint64)
 
 
@@ -64,50 +64,48 @@ def _lowest_hashes(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return mix(low)
 
 
+def _chunks(sets: list[np.ndarray]) -> np.ndarray:
+    """Signatures of several sets: one long per chunk, its symbols side by side."""
+    symbols = np.array([_lowest_hashes(s, _SEEDS) for s in sets]).reshape(-1, CHUNKS, LANES) >> np.uint64(64 - LANE_BITS)
+    return (symbols << np.arange(0, LANES * LANE_BITS, LANE_BITS, dtype=np.uint64)).sum(axis=2, dtype=np.uint64).view(np.int64)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text"):
-        sizes, keys, signatures = [], [], []
-        for shingles in shingle_sets(batch.column("text")):
-            sizes.append(len(shingles))
-            keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-            signatures.append(_lowest_hashes(shingles, _SEEDS).astype(np.uint16).tobytes() if len(shingles) else None)
+        sets = list(shingle_sets(batch.column("text")))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
-            ["id", "n_shingles", "same", "signature"],
+            [
+                batch.column("id"),
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                pa.array(list(_chunks(sets)), pa.list_(pa.int64())),
+            ],
+            ["id", "n_shingles", "same", "chunks"],
         )
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One key per symbol: its chunk without it."""
-    for batch in batches:
-        for k in range(0, len(batch), 2000):
-            part = batch.slice(k, 2000)
-            signatures = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint16)
-            signatures = signatures.reshape(-1, SYMBOLS).astype(np.uint64)
-            ids, keys = part.column("id"), []
-            for low, high in zip(_EDGES[:-1], _EDGES[1:], strict=True):
-                for left_out in range(low, high):
-                    key = np.full(len(signatures), left_out, np.uint64)
-                    for s in range(low, high):
-                        if s != left_out:
-                            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + signatures[:, s])
-                    keys.append(key.view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys)), pa.concat_arrays([ids] * SYMBOLS)], ["key", "id"]
-            )
+def _index(distinct: DataFrame) -> DataFrame:
+    """One ``key`` per symbol: its chunk without it.  The key's low six bits tell which symbol."""
+    return (
+        distinct.selectExpr("id", "posexplode(chunks) AS (i, chunk)")
+        .selectExpr("id", "i", "chunk", f"explode(sequence(0, {LANES - 1})) AS lane")
+        .selectExpr(
+            f"xxhash64(chunk & ~shiftleft({2**LANE_BITS - 1}L, {LANE_BITS} * lane)) & -64L | ({LANES} * i + lane) AS key", "id"
+        )
+    )
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text"):
         sets = list(shingle_sets(batch.column("text")))
         bits = np.array([_lowest_hashes(s, _BIT_SEEDS) for s in sets]).astype(np.uint8) & 1
-        longs = np.packbits(bits, axis=1).view(np.int64)
+        longs = np.hstack([np.packbits(bits, axis=1).view(np.int64), _chunks(sets)])
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(x) for x in longs.T.copy()),
                 pa.array([s.tobytes() for s in sets], pa.binary()),
             ],
-            ["id", "n", *_LONG_NAMES, "shingles"],
+            ["id", "n", *_NEAR_COLUMNS, "shingles"],
         )
 
 
@@ -126,7 +124,7 @@ def _confirm(percent: int):
 
 def _distance(a: str, b: str) -> str:
     """SQL: in how many bits two rows' longer signatures differ."""
-    return " + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in _LONG_NAMES)
+    return " + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in _NEAR_COLUMNS[:LONGS])
 
 
 def _close(a: str, b: str, percent: int) -> str:
@@ -134,6 +132,24 @@ def _close(a: str, b: str, percent: int) -> str:
     return f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) AND {_distance(a, b)} <= {BITS_APART}"
 
 
+def _first_common(a: str, b: str) -> str:
+    """SQL: the place (see ``_PLACE``) of the first key that two rows' signatures share."""
+    tops = sum(1 << (LANE_BITS * (lane + 1) - 1) for lane in range(LANES))
+    rest = sum((2 ** (LANE_BITS - 1) - 1) << (LANE_BITS * lane) for lane in range(LANES))
+    whens = []
+    for i in range(CHUNKS):
+        apart = f"({a}.chunk{i} ^ {b}.chunk{i})"
+        # The top bit of every symbol that differs: adding carries any lower bit into it.
+        marks = f"((({apart} & {rest}L) + {rest}L | {apart}) & {tops}L)"
+        whens.append(f"WHEN bit_count({marks}) <= 1 THEN greatest({marks}, {_TOP}L) + {i}")
+    return f"CASE {' '.join(whens)} END"
+
+
+_TOP = 2 ** (LANE_BITS - 1)
+#: SQL: which symbol a key leaves out, as the top bit of its lane plus the number of its chunk.
+_PLACE = f"shiftleft({_TOP}L, {LANE_BITS} * int((key & 63) % {LANES})) + (key & 63) div {LANES}"
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 85
 ) -> DataFrame:
@@ -154,26 +170,23 @@ def near_duplicates(
     work = Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     rows = work.store(
-        texts.mapInArrow(_signatures, "id long, n_shingles long, same binary, signature binary")
+        texts.mapInArrow(_signatures, "id long, n_shingles long, same binary, chunks array<long>")
     )
     # One row for each distinct set; copies follow it.
     distinct = work.store(
         rows.where("same IS NOT NULL AND id IS NOT NULL")
         .groupBy("same")
-        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("chunks").alias("chunks"))
     )
-    keys = distinct.select("id", "signature").mapInArrow(_index, "key long, id long")
+    # Two chance rows stand for each key: the ids nearest to and farthest from its bits.
+    keys = _index(distinct)
+    chance = keys.groupBy("key").agg(F.expr("min(id ^ key)").alias("one"), F.expr("max(id ^ key)").alias("other"))
     shared = work.store(
-        keys.selectExpr(
-            "key", "id",
-            "lag(id) OVER (PARTITION BY key ORDER BY xxhash64(key, id), id) AS before",
-            "lead(id) OVER (PARTITION BY key ORDER BY xxhash64(key, id), id) AS after",
-            "min(id) OVER (PARTITION BY key) AS lowest",
-        ).where("before IS NOT NULL OR after IS NOT NULL")
+        keys.join(chance.where("one != other"), "key").selectExpr("key", "id", "one ^ key AS one", "other ^ key AS other")
     )
     sets = work.store(
         texts.join(shared.select("id").distinct(), "id").mapInArrow(
-            _sets, "id long, n long, " + ", ".join(f"{name} long" for name in _LONG_NAMES) + ", shingles binary"
+            _sets, "id long, n long, " + ", ".join(f"{name} long" for name in _NEAR_COLUMNS) + ", shingles binary"
         )
     )
     near = sets.drop("shingles")
@@ -182,33 +195,46 @@ def near_duplicates(
         x, y = (sets.select("id", "shingles").toDF(key, value) for key, value in (("a", "x"), ("b", "y")))
         return work.store(pairs.join(x, "a").join(y, "b").mapInArrow(_confirm(percent), "a long, b long"))
 
-    def closest(pairs: DataFrame) -> DataFrame:
-        """For each row ``u`` and ``kind`` of partner, the two partners ``v`` with the nearest signatures."""
-        return (
-            pairs.where("u != v").distinct().alias("s")
-            .join(near.alias("x"), F.expr("s.u = x.id"))
-            .join(near.alias("y"), F.expr("s.v = y.id"))
-            .where(_close("x", "y", percent))
-            .selectExpr("u", "v", f"row_number() OVER (PARTITION BY u, kind ORDER BY {_distance('x', 'y')}, v) AS rank")
-            .where("rank <= 2")
-            .selectExpr("least(u, v) AS a", "greatest(u, v) AS b")
-            .distinct()
+    # Most groups hold together by links to the chance rows of their keys, near ones and those of low id ...
+    first = (
+        shared.selectExpr("id AS u", "explode(array(one, other)) AS v").where("u != v").distinct().alias("s")
+        .join(near.alias("x"), F.expr("s.u = x.id"))
+        .join(near.alias("y"), F.expr("s.v = y.id"))
+        .where(_close("x", "y", percent))
+        .selectExpr(
+            "u", "v", f"row_number() OVER (PARTITION BY u ORDER BY {_distance('x', 'y')}, v) AS nearest",
+            "row_number() OVER (PARTITION BY u ORDER BY v) AS lowest",
         )
-
-    # Most groups hold together by links to their first row and to chance neighbours ...
-    first = shared.selectExpr("id AS u", "inline(array(struct(before AS v, 0 AS kind), struct(lowest AS v, 1 AS kind)))")
-    links = confirmed(closest(first))
+        .where("least(nearest, lowest) <= 2")
+        .selectExpr("least(u, v) AS a", "greatest(u, v) AS b")
+        .distinct()
+    )
+    links = confirmed(first)
     groups = work.store(components(links, work))
-    # ... then every remaining pair under a common key that is not yet in one group.
-    members = (
+    # ... then every remaining pair under a common key that is not yet in one group.  One end of
+    # such a pair is outside the key's largest group, whose rows need not meet one another.
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    members = work.store(
         shared.select("key", "id")
-        .join(near, "id")
-        .join(groups, "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
+        .join(groups.join(sizes, "component"), "id", "left")
+        .selectExpr("key", "id", "coalesce(component, id) AS component", "coalesce(size, 1) AS size")
     )
+    mixed = (
+        members.groupBy("key")
+        .agg(F.expr("max(struct(size, component)).component AS largest"), F.expr("min(component) != max(component) AS mixed"))
+        .where("mixed")
+        .select("key", "largest")
+    )
+    members = members.drop("size").join(mixed, "key").join(near, "id").withColumn("place", F.expr(_PLACE))
     rest = (
-        members.alias("x")
-        .join(members.alias("y"), F.expr(f"x.key = y.key AND x.component < y.component AND {_close('x', 'y', percent)}"))
+        members.where("component != largest").alias("x")
+        .join(
+            members.alias("y"),
+            F.expr(
+                "x.key = y.key AND (y.component = y.largest OR x.component < y.component) "
+                f"AND {_close('x', 'y', percent)} AND {_first_common('x', 'y')} = x.place"
+            ),
+        )
         .selectExpr("least(x.id, y.id) AS a", "greatest(x.id, y.id) AS b")
         .distinct()
     )
