@@ -99,7 +99,7 @@ DIRTY = [
     "silver_positions", "silver_quotes", "silver_investors", "silver_postal_codes", "client_portfolio",
     "decode_position_bodies", "cast_failure_report", "quarantine_summary", "mask_investor_pii",
     "advance_client_watermark", "silver_positions_batched", "portfolio_as_of", "silver_quarantine",
-    "land_quote_pages",
+    "land_quote_pages", "client_profile", "value_change_by_cause", "quote_history_as_of", "implied_trades",
 ]
 
 

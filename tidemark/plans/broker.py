@@ -23,14 +23,16 @@ from tidemark.sources.tables import read_table
 class BrokerData:
     """Inputs of one data folder and the layers derived from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, now: str):
+    def __init__(self, spark: SparkSession, data_dir: str, now: str, only: dict[str, str] | None = None):
+        """``only`` maps table names to SQL conditions: the rows known at some past instant, say."""
         self.spark = spark
+        self.only = only or {}
         self.data_dir = data_dir
         self.now_text = now
         self.now: Column = F.lit(now).cast("timestamp")
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return read_table(self.spark, self.data_dir, name).where(self.only.get(name, "true"))
 
     # -------------------------------------------------------- governance
 

@@ -38,6 +38,8 @@ LATE_LIMIT_SECONDS = 30
 SNAPSHOT_MINUTES = 2
 # Past instant for reads of the portfolio history.
 AS_OF = "2024-03-15 12:00:00"
+# Days whose opening portfolios are compared.
+COMPARED_DAYS = ("2024-03-11", "2024-03-21")
 # Split between the first gold build and its incremental refresh.
 REFRESH_CUT = "2024-03-20 00:00:00"
 
@@ -138,6 +140,43 @@ def quote_staleness(
     return portfolio.quote_staleness(data.silver_positions(), data.silver_quotes(), data.now, max_age_minutes)
 
 
+def client_profile(spark: SparkSession, data_dir: str, now: str = RUN_TIME) -> DataFrame:
+    """Each current client, masked, with its postal address; stored as gold and audited."""
+    data = _data(spark, data_dir, now)
+    lake = Lake(spark, run_folder(spark, "client-profile"))
+    profile = portfolio.client_profile(data.silver_investors(), data.silver_postal_codes())
+    lake.write_changes(profile.withColumn("process_timestamp", data.now), "gold.client_profile", batch_id=0, committed_at=now)
+    lake.record_load("gold.client_profile", 0, now, "MERGE", lake.read("gold.client_profile").count())
+    return lake.current("gold.client_profile", ["client_id"]).select(*profile.columns)
+
+
+def _known_before(spark: SparkSession, data_dir: str, day: str) -> BrokerData:
+    """The broker's inputs as they were when ``day`` began (UTC)."""
+    only = {"position_messages": f"dat_ref_carga < DATE'{day}'", "quote_pages": f"fetched_at < TIMESTAMP'{day} 00:00:00'"}
+    return BrokerData(prepare(spark), data_dir, f"{day} 00:00:00", only)
+
+
+def value_change_by_cause(
+    spark: SparkSession, data_dir: str, first_day: str = COMPARED_DAYS[0], second_day: str = COMPARED_DAYS[1]
+) -> DataFrame:
+    """How far price moves and changed holdings moved each client's value between two days."""
+    before, after = (_known_before(spark, data_dir, day).gold() for day in (first_day, second_day))
+    return portfolio.value_change_by_cause(before, after)
+
+
+def implied_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and sales derived from successive position messages."""
+    data = _data(spark, data_dir)
+    quotes = layers.type_columns(data.landed_quotes(), QUOTES)
+    return portfolio.implied_trades(reports.decoded_messages(data.table("position_messages")), quotes)
+
+
+def quote_history_as_of(spark: SparkSession, data_dir: str, at: str = AS_OF) -> DataFrame:
+    """The silver quotes as they stood at a past instant: only pages fetched by then count."""
+    data = BrokerData(prepare(spark), data_dir, at, {"quote_pages": f"fetched_at <= TIMESTAMP'{at}'"})
+    return data.silver_quotes().select(*QUOTES.columns)
+
+
 # ---------------------------------------------------------------- silver
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.dedup import latest_per_key, newest_first
+
 GOLD_COLUMNS = ("client_id", "stock_symbol", "stock_name", "quantity", "market_price", "total_value")
 
 
@@ -154,3 +156,89 @@ def quote_staleness(positions: DataFrame, quotes: DataFrame, now: Column, max_ag
         "symbol", "requestedAt", "holders"
     )
 
+
+
+def client_profile(clients: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Every silver client with the address of its exact postal code (NULL when there is none)."""
+    address = addresses.select(F.col("cep").alias("postal_code"), "logradouro", "bairro", "localidade", "uf", "estado", "regiao")
+    return clients.join(address, "postal_code", "left").select(
+        F.col("id").alias("client_id"), "name", "email", "phone", "doc_type", "doc_number", "account_type",
+        "account_number", "inv_prof_type", "inv_prof_monthly_income", "inv_prof_patrimony", "inv_prof_objectives",
+        "postal_code", "logradouro", "bairro", "localidade", "uf", "estado", "regiao", "updatetime",
+    )
+
+
+def value_change_by_cause(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per client, the change in value between two portfolios, split into price moves and changed holdings.
+
+    A holding found in one portfolio only counts as quantity 0 at the same price in
+    the other.  Holdings that lack a quantity or price are counted in ``unpriced``
+    and left out of the sums.
+    """
+    columns = ["client_id", "stock_symbol", F.col("quantity").cast("decimal(11,0)").alias("q"), F.col("market_price").alias("p")]
+    sides = before.select(F.lit(1).alias("side"), *columns).union(after.select(F.lit(2).alias("side"), *columns))
+    holdings = sides.groupBy("client_id", "stock_symbol").agg(
+        *(F.expr(f"max({c}) FILTER (WHERE side = {i})").alias(f"{c}{i}") for c in "qp" for i in (1, 2)),
+        F.expr("bool_or(side = 1)").alias("in1"), F.expr("bool_or(side = 2)").alias("in2"),
+    ).selectExpr(
+        "client_id", "if(in1, q1, 0) AS q1", "if(in2, q2, 0) AS q2", "if(in1, p1, p2) AS p1", "if(in2, p2, p1) AS p2"
+    )
+    priced = "q1 IS NOT NULL AND q2 IS NOT NULL AND p1 IS NOT NULL AND p2 IS NOT NULL"
+    sums = {
+        "value_before": "q1 * p1", "value_after": "q2 * p2",
+        "price_effect": "q1 * (p2 - p1)", "holding_effect": "(q2 - q1) * p2",
+    }
+    return holdings.groupBy("client_id").agg(
+        *(
+            F.expr(f"cast(coalesce(sum({value}) FILTER (WHERE {priced}), 0) AS decimal(33,3))").alias(name)
+            for name, value in sums.items()
+        ),
+        F.expr(f"count_if(NOT ({priced}))").alias("unpriced"),
+    )
+
+
+def implied_trades(decoded: DataFrame, quotes: DataFrame) -> DataFrame:
+    """What each client bought (positive) or sold, priced at the newest quote known at that moment.
+
+    ``decoded`` holds typed position messages, ``quotes`` typed quote rows.  Prices are
+    looked up within the hour of the trade, and from the last quoted hour before it
+    where that hour has none yet, so a symbol that everyone trades is spread over tasks.
+    """
+    held = latest_per_key(
+        decoded.dropna(subset=["symbol", "clientId", "quantity", "ts"]),
+        ["clientId", "symbol", "ts"],
+        newest_first("SequenceNumber"),
+    )
+    trades = held.withColumn(
+        "previous_quantity", F.expr("lag(quantity, 1, 0) OVER (PARTITION BY clientId, symbol ORDER BY ts)")
+    ).where("quantity != previous_quantity")
+    prices = quotes.where("regularMarketPrice IS NOT NULL AND requestedAt IS NOT NULL").select(
+        "symbol", F.col("requestedAt").alias("ts"), "page_id", "result_index",
+        F.col("regularMarketPrice").cast("decimal(23,3)").alias("quoted"),
+    )
+    events = (
+        trades.select("SequenceNumber", "clientId", "symbol", "ts", "previous_quantity", "quantity")
+        .unionByName(prices, allowMissingColumns=True)
+        .withColumn("hour", F.date_trunc("hour", "ts"))
+    )
+    # Quotes of the same instant come first: a trade has no page and sorts last.
+    order = "ORDER BY ts, page_id NULLS LAST, result_index"
+    in_hour = events.withColumn(
+        "price", F.expr(f"last_value(quoted) IGNORE NULLS OVER (PARTITION BY symbol, hour {order} ROWS UNBOUNDED PRECEDING)")
+    ).where("SequenceNumber IS NOT NULL")
+    hours = events.groupBy("symbol", "hour").agg(
+        F.expr("max(struct(ts, page_id, result_index, quoted)) FILTER (WHERE quoted IS NOT NULL)").alias("closing")
+    ).selectExpr(
+        "symbol", "hour",
+        "last_value(closing.quoted) IGNORE NULLS OVER "
+        "(PARTITION BY symbol ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier",
+    )
+    traded = F.col("quantity").cast("long") - F.col("previous_quantity")
+    return (
+        in_hour.join(hours, ["symbol", "hour"])
+        .withColumn("price", F.coalesce("price", "earlier"))
+        .select(
+            "SequenceNumber", "clientId", "symbol", "ts", "previous_quantity", "quantity", traded.alias("traded"), "price",
+            (traded.cast("decimal(11,0)") * F.col("price")).cast("decimal(33,3)").alias("traded_value"),
+        )
+    )

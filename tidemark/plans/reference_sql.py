@@ -286,6 +286,38 @@ FROM silver_orders o LEFT JOIN silver_quotes q ON o.symbol = q.symbol
 GROUP BY o.symbol, q.requestedAt
 HAVING q.requestedAt IS NULL OR q.requestedAt < {RUN_TIME} - INTERVAL 15 MINUTE"""
 
+CLIENT_PROFILE = f"""WITH {SILVER_CLIENTS},{SILVER_CEPS}
+SELECT c.id AS client_id, c.name, c.email, c.phone, c.doc_type, c.doc_number, c.account_type, c.account_number,
+       c.inv_prof_type, c.inv_prof_monthly_income, c.inv_prof_patrimony, c.inv_prof_objectives, c.postal_code,
+       p.logradouro, p.bairro, p.localidade, p.uf, p.estado, p.regiao, c.updatetime
+FROM silver_clients c LEFT JOIN silver_ceps p ON p.cep = c.postal_code"""
+
+
+def opening_gold(day: str) -> str:
+    return f"""(WITH quote_pages AS (SELECT * FROM main.quote_pages WHERE fetched_at < '{day}'),
+position_messages AS (SELECT * FROM main.position_messages WHERE dat_ref_carga < '{day}'),{GOLD}
+SELECT client_id, stock_symbol, CAST(quantity AS HUGEINT) AS q, market_price AS p FROM gold)"""
+
+
+VALUE_CHANGE_BY_CAUSE = f"""WITH held AS (
+  SELECT coalesce(a.client_id, b.client_id) AS client_id,
+         CASE WHEN a.client_id IS NULL THEN 0 ELSE a.q END AS q1, CASE WHEN b.client_id IS NULL THEN 0 ELSE b.q END AS q2,
+         CASE WHEN a.client_id IS NULL THEN b.p ELSE a.p END AS p1, CASE WHEN b.client_id IS NULL THEN a.p ELSE b.p END AS p2
+  FROM {opening_gold('2024-03-11')} a FULL JOIN {opening_gold('2024-03-21')} b
+    ON a.client_id = b.client_id AND a.stock_symbol = b.stock_symbol
+), priced AS (
+  SELECT client_id, CAST(q1 AS DECIMAL(11,0)) AS q1, CAST(q2 AS DECIMAL(11,0)) AS q2, p1, p2,
+         q1 + q2 IS NOT NULL AND p1 + p2 IS NOT NULL AS ok FROM held
+)
+SELECT client_id, coalesce(sum(q1 * p1) FILTER (ok), 0)::DECIMAL(33,3), coalesce(sum(q2 * p2) FILTER (ok), 0)::DECIMAL(33,3),
+       coalesce(sum(q1 * (p2 - p1)) FILTER (ok), 0)::DECIMAL(33,3),
+       coalesce(sum((q2 - q1) * p2) FILTER (ok), 0)::DECIMAL(33,3), count(*) FILTER (NOT ok)
+FROM priced GROUP BY client_id"""
+
+QUOTE_HISTORY_AS_OF = f"""WITH quote_pages AS (
+  SELECT * FROM main.quote_pages WHERE fetched_at <= '2024-03-15 12:00:00'
+),{SILVER_QUOTES} SELECT * FROM silver_quotes"""
+
 QUALITY_GATE_COUNTS = f"""WITH {SILVER_ORDERS},{SILVER_QUOTES},{SILVER_CLIENTS},{SILVER_CEPS}
 SELECT 'silver.ceps' AS target_table, count(*) AS gate_input,
        count(*) FILTER (WHERE {CEPS_RULES}) AS passed, count(*) FILTER (WHERE NOT {CEPS_RULES}) AS rejected
@@ -301,6 +333,9 @@ FROM kept_quotes"""
 
 REFERENCE_QUERIES: dict[str, str] = {
     "client_portfolio": CLIENT_PORTFOLIO,
+    "client_profile": CLIENT_PROFILE,
+    "value_change_by_cause": VALUE_CHANGE_BY_CAUSE,
+    "quote_history_as_of": QUOTE_HISTORY_AS_OF,
     "silver_positions": SILVER_POSITIONS,
     "silver_quotes": SILVER_QUOTES_RESULT,
     "silver_investors": SILVER_INVESTORS,
@@ -468,6 +503,23 @@ decoded AS (
   FROM bronze_orders
 )"""
 DECODE_POSITION_BODIES = f"WITH {DECODED} SELECT * EXCLUDE (enqueued) FROM decoded"
+IMPLIED_TRADES = f"""WITH {DECODED},{SILVER_QUOTES},
+held AS (
+  SELECT SequenceNumber, clientId, symbol, ts, quantity FROM decoded
+  WHERE symbol IS NOT NULL AND clientId IS NOT NULL AND quantity IS NOT NULL AND ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY clientId, symbol, ts ORDER BY SequenceNumber DESC) = 1
+), steps AS (
+  SELECT *, lag(quantity, 1, 0) OVER (PARTITION BY clientId, symbol ORDER BY ts) AS previous_quantity FROM held
+), trades AS (
+  SELECT s.*, (SELECT max(struct_pack(at := q.requestedAt, page := q.page_id, i := q.result_index, price := q.regularMarketPrice))
+               FROM typed_quotes q WHERE q.symbol = s.symbol AND q.requestedAt <= s.ts AND q.regularMarketPrice IS NOT NULL).price
+         AS price
+  FROM steps s WHERE quantity <> previous_quantity
+)
+SELECT SequenceNumber, clientId, symbol, ts, previous_quantity, quantity,
+       CAST(quantity AS BIGINT) - previous_quantity AS traded, price,
+       CAST(CAST(CAST(quantity AS BIGINT) - previous_quantity AS DECIMAL(11,0)) * price AS DECIMAL(33,3)) AS traded_value
+FROM trades"""
 LATE_POSITION_MESSAGES = f"""WITH {DECODED},
 once AS (SELECT * FROM decoded WHERE ts IS NOT NULL QUALIFY row_number() OVER (PARTITION BY SequenceNumber) = 1)
 SELECT SequenceNumber, clientId, symbol, ts, enqueued, {_seconds('enqueued', 'ts')} AS delay_seconds
@@ -661,6 +713,7 @@ REFERENCE_QUERIES.update(
         "load_governance_catalog": LOAD_GOVERNANCE_CATALOG,
         "mask_investor_pii": MASK_INVESTOR_PII,
         "decode_position_bodies": DECODE_POSITION_BODIES,
+        "implied_trades": IMPLIED_TRADES,
         "late_position_messages": LATE_POSITION_MESSAGES,
         "duplicate_deliveries": DUPLICATE_DELIVERIES,
         "position_change_activity": POSITION_CHANGE_ACTIVITY,
