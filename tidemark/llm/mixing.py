@@ -91,7 +91,11 @@ def _pick(sized: DataFrame, plan: DataFrame) -> DataFrame:
     Documents are picked in the order of ``turn`` while they fit the remainder.  Sums
     per slot of turns find the slot where it runs out; only that slot is gone through
     document by document.  What is left then goes to the largest document that fits.
+
+    Everything joined to the documents has one row per pattern, ``MOST_PATTERNS`` at
+    most, and is broadcast: a source that holds most documents never meets in one task.
     """
+    plan = F.broadcast(plan)
     rows = sized.join(plan, "pattern")
     by_slot = Window.partitionBy("pattern").orderBy("slot")
     slots = (
@@ -99,7 +103,7 @@ def _pick(sized: DataFrame, plan: DataFrame) -> DataFrame:
         .join(plan, "pattern")
     )
     edge = slots.where("until > rest").groupBy("pattern").agg(F.min("slot").alias("edge"), F.min_by(F.expr("until - sum"), "slot").alias("before"))
-    rows = rows.join(edge, "pattern", "left")
+    rows = rows.join(F.broadcast(edge), "pattern", "left")
     in_turn = Window.partitionBy("pattern").orderBy("turn", "id", "size")
     last = (
         rows.where("slot = edge")
@@ -111,7 +115,7 @@ def _pick(sized: DataFrame, plan: DataFrame) -> DataFrame:
         last.where("until <= rest").groupBy("pattern").agg(F.max(F.struct("turn", "id", "size")).alias("upto"), F.max("until").alias("sum")),
         "pattern", "left",
     ).selectExpr("pattern", "upto", "rest - coalesce(sum, before) AS missing")
-    rows = rows.join(cut, "pattern", "left").withColumn(
+    rows = rows.join(F.broadcast(cut), "pattern", "left").withColumn(
         "picked",
         F.expr("edge IS NULL OR slot < edge OR (slot = edge AND coalesce(struct(turn, id, size) <= upto, false))"),
     )
@@ -120,7 +124,7 @@ def _pick(sized: DataFrame, plan: DataFrame) -> DataFrame:
         .groupBy("pattern")
         .agg(F.max(F.struct("size", "turn", "id")).alias("filler"))
     )
-    return rows.join(filler, "pattern", "left").withColumn(
+    return rows.join(F.broadcast(filler), "pattern", "left").withColumn(
         "copies",
         F.expr("full + int(rest > 0 AND (picked OR coalesce(struct(size, turn, id) = filler, false)))"),
     )
