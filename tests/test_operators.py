@@ -13,7 +13,7 @@ from tidemark.operators.dedup import latest_per_key, newest_first
 from tidemark.operators.merge import insert_missing, merge_by_sequence, upsert
 from tidemark.operators.quality import (
     compile_rules,
-    failed_rules,
+    failed_rule_counts,
     quality_gate,
     resolve_rules,
     rule_set_for,
@@ -83,7 +83,7 @@ def test_rules_resolve_without_case_and_compile_in_id_order(spark):
     # The 'or' stays inside its own rule: a=1, b=0, c=0 fails.
     assert rows(passed) == [(1, 0, 1), (None, 1, 1)]
     assert rows(rejected) == [(1, 0, 0)]
-    assert rows(failed_rules(rejected, rule_set).select("id_stmt")) == [(2,)]
+    assert rows(failed_rule_counts(rejected, rule_set).select("id_stmt", "rejected_rows", "total_rejected")) == [(2, 1, 1)]
 
 
 def test_gate_rejects_null_predicates_and_passes_all_without_rules(spark):

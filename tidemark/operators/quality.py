@@ -128,13 +128,17 @@ def quarantine_records(
     )
 
 
-def failed_rules(df: DataFrame, rule_set: RuleSet) -> DataFrame:
-    """One row per (input row, rule it fails), rule false or NULL; adds id_stmt and nm_stmt."""
-    checks = F.array(
-        *[
-            F.when(~F.coalesce(F.expr(stmt), F.lit(False)), F.struct(F.lit(i).alias("id_stmt"), F.lit(n).alias("nm_stmt")))
-            for i, n, stmt in rule_set.rules
-        ]
+def failed_rule_counts(df: DataFrame, rule_set: RuleSet) -> DataFrame:
+    """Rows of ``df`` that fail each rule (false or NULL), beside the number of all rows, in one pass.
+
+    Rules that no row fails are left out.
+    """
+    counts = df.agg(
+        F.count("*").alias("total"),
+        *(F.count_if(~F.coalesce(F.expr(stmt), F.lit(False))).alias(f"failed_{k}") for k, (_, _, stmt) in enumerate(rule_set.rules)),
     )
-    exploded = df.withColumn("_failed", F.explode(F.filter(checks, lambda x: x.isNotNull())))
-    return exploded.select("*", "_failed.id_stmt", "_failed.nm_stmt").drop("_failed")
+    per_rule = [
+        F.struct(F.lit(i).alias("id_stmt"), F.lit(name).alias("nm_stmt"), F.col(f"failed_{k}").alias("rejected_rows"))
+        for k, (i, name, _) in enumerate(rule_set.rules)
+    ]
+    return counts.select(F.inline(F.array(*per_rule)), F.col("total").alias("total_rejected")).where("rejected_rows > 0")

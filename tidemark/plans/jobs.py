@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.masking import mask_column
 from tidemark.operators import history, monitoring, privacy, progress
 from tidemark.operators.dedup import newest_first
-from tidemark.operators.quality import PASSED, failed_rules, quarantine_records
+from tidemark.operators.quality import PASSED, failed_rule_counts, quarantine_records
 from tidemark.plans import layers, portfolio, refresh, reports, snapshots
 from tidemark.plans.broker import BrokerData
 from tidemark.plans.feeds import INVESTORS, POSITIONS, POSTAL_CODES, QUOTES, SILVER_SPECS, SilverSpec
@@ -244,15 +244,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             continue
         bronze = data.bronze_for(spec)
         rejected = layers.refine(bronze, spec, rule_set, {}).rejected
-        failed = failed_rules(rejected, rule_set)
-        origin = F.lit(spec.source_table).alias("origin_table")
-        counts = failed.groupBy(origin, "id_stmt", "nm_stmt").agg(F.count("*").alias("rejected_rows"))
-        total = rejected.groupBy(origin).agg(F.count("*").alias("total_rejected"))
-        parts.append(
-            counts.join(total, "origin_table").select(
-                "origin_table", "id_stmt", "nm_stmt", "rejected_rows", "total_rejected"
-            )
-        )
+        parts.append(failed_rule_counts(rejected, rule_set).select(F.lit(spec.source_table).alias("origin_table"), "*"))
     schema = "origin_table string, id_stmt int, nm_stmt string, rejected_rows long, total_rejected long"
     return _union(spark, schema, parts)
 
