@@ -6,6 +6,7 @@ import random
 import re
 
 from tidemark.llm.near_duplicates import near_duplicates
+from tidemark.llm.pipeline_stages import keep_one_of_each_group
 
 SCHEMA = "doc_id long, text string, id string, key int"
 
@@ -17,7 +18,7 @@ def shingle_set(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
 
 
-def brute_force(rows):
+def brute_force(rows, percent=85):
     sets = {i: shingle_set(text) for i, text in rows}
     group = {i: i for i in sets}
     changed = True
@@ -25,7 +26,7 @@ def brute_force(rows):
         changed = False
         for a in sets:
             for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     low = min(group[a], group[b])
                     changed |= group[a] != low or group[b] != low
                     group[a] = group[b] = low
@@ -63,6 +64,21 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {tuple(r) for r in found.collect()} == brute_force(rows)
 
 
+def test_pairs_between_both_limits(spark):
+    # Invented word lists: one changed word of 54 leaves 45 of 55 shingles in common, two of 100 leave 86 of 106.
+    rows = []
+    for i in range(0, 120, 2):
+        words = [f"w{i}x{k}" for k in range(54 if i % 4 else 100)]
+        edited = [*words]
+        for k in (20,) if i % 4 else (20, 70):
+            edited[k] = "edit"
+        rows += [(i, " ".join(words)), (i + 1, " ".join(edited))]
+    docs = spark.createDataFrame([(i, text, "x", 1) for i, text in rows], SCHEMA)
+    assert {tuple(r) for r in near_duplicates(docs, percent=80).collect()} == brute_force(rows, 80)
+    assert near_duplicates(docs, percent=85).where("kept").count() == len(rows)
+    assert {r.doc_id for r in keep_one_of_each_group(spark, docs, "").collect()} == set(range(0, 120, 2))
+
+
 def test_empty_table_and_rows_without_an_id(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = spark.createDataFrame([(None, "a b c d e f", "", 0), (4, "a b c d e f", "", 0), (None, "z", "", 0)], SCHEMA)

@@ -4,9 +4,9 @@ Every distinct shingle set gets a signature of 60 symbols of 12 bits, in 12
 chunks of 5.  Two signatures that differ in at most 23 symbols must have a chunk
 with at most one difference (otherwise they would differ in 2 * 12 symbols).  So
 each chunk is indexed once per symbol it may get wrong, with that symbol left
-out, and every pair within the distance shares at least one key.  Sets of
-similarity 0.85 differ in 9 symbols on average; beyond 23 lie about two in a
-million such pairs.
+out, and every pair within the distance shares at least one key.  Pairs beyond
+it mostly do as well: of those with similarity 0.8, which differ in 12 symbols on
+average, about one in nine million shares no key.
 
 Copies never meet one another: equal sets are folded into one row first, rows
 that are linked already are not compared again, and a pair that shares several
@@ -31,10 +31,11 @@ from tidemark.sources.tables import read_table
 CHUNKS, LANES, LANE_BITS = 12, 5, 12
 SHINGLE = 5
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, CHUNKS * LANES), dtype=np.uint64)
+#: The lowest similarity, in percent, that the keys are sized for.
+LEAST_PERCENT = 80
 #: Rows that share a key are compared by a longer signature of one bit per hash, kept in
-#: 16 longs.  Sets of similarity 0.85 differ in 77 of its 1,024 bits on average; beyond 116
-#: lie about two in a million such pairs.
-LONGS, BITS_APART = 16, 116
+#: 16 longs.  At most ``MISSED`` of the pairs with the wanted similarity are lost by that.
+LONGS, MISSED = 16, 2e-6
 _NEAR_COLUMNS = [f"bits{i}" for i in range(LONGS)] + [f"chunk{i}" for i in range(CHUNKS)]
 _BIT_SEEDS = np.random.default_rng(8).integers(1, 2**63, (2, 64 * LONGS), dtype=np.uint64)
 
@@ -127,9 +128,19 @@ def _distance(a: str, b: str) -> str:
     return " + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in _NEAR_COLUMNS[:LONGS])
 
 
+def _bits_apart(percent: int) -> int:
+    """In how many bits of the longer signature sets of this similarity may differ."""
+    bits, chance, apart = 64 * LONGS, (100 - percent) / 200, 0
+    share = within = (1 - chance) ** bits
+    while within < 1 - MISSED:
+        share *= (bits - apart) / (apart + 1) * chance / (1 - chance)
+        apart, within = apart + 1, within + share
+    return apart
+
+
 def _close(a: str, b: str, percent: int) -> str:
     """SQL condition: sizes and signatures of two rows allow the wanted similarity."""
-    return f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) AND {_distance(a, b)} <= {BITS_APART}"
+    return f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) AND {_distance(a, b)} <= {_bits_apart(percent)}"
 
 
 def _first_common(a: str, b: str) -> str:
@@ -157,16 +168,16 @@ def near_duplicates(
 
     Returns one row per input row: the id, ``n_shingles``, ``component_id`` (the
     smallest id reachable over links) and ``kept`` (true for that smallest one).
-    ``percent`` must be at least 85, the similarity that the signature distance is
-    sized for.
+    ``percent`` must be at least ``LEAST_PERCENT``, the similarity that the signatures
+    are sized for.
 
     Null, empty and blank texts have no shingles and link with nothing.  Rows that
     repeat an id count as one document with several texts.  A row without an id is
     dropped as a copy if its shingles equal those of a row with one, else kept
     with a null component.  Other columns are ignored.
     """
-    if percent < 85:
-        raise ValueError("percent must be at least 85")
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent must be at least {LEAST_PERCENT}")
     work = Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     rows = work.store(
@@ -252,4 +263,4 @@ def near_duplicates(
 
 def document_copies(spark, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_table(spark, data_dir, "documents"), percent=85)

@@ -29,8 +29,8 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    """Keep the document with the smallest id of every group linked by similarities of 0.8 or more."""
+    return _without(docs, near_duplicates(docs, percent=80).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
