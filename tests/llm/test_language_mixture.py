@@ -7,10 +7,11 @@ import random
 from tidemark.llm.language_mixture import identify_languages
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "re"], "bb": ["sch", "ein", "ung", "ver", "ach"], "cc": ["é", "eau", "que", "oi", "ç"]}
+MORE = {"dd": ["ğı", "şu", "yor", "lar"], "ee": ["szy", "prz", "ów", "nie"]}
 
 
 def prose(rng, language, n):
-    return " ".join("".join(rng.choices(SYLLABLES[language], k=rng.randrange(1, 4))) for _ in range(n))
+    return " ".join("".join(rng.choices((SYLLABLES | MORE)[language], k=rng.randrange(1, 4))) for _ in range(n))
 
 
 def test_finds_the_language_of_texts_it_has_not_seen(spark):
@@ -29,3 +30,15 @@ def test_finds_the_language_of_texts_it_has_not_seen(spark):
     unlabelled = identify_languages(docs.where("lang IS NULL")).collect()
     assert {r.lang_pred for r in unlabelled} == {"und"}
     assert identify_languages(docs.limit(0)).count() == 0
+
+
+def test_text_in_more_than_three_languages(spark):
+    rng = random.Random(8)
+    languages = [*SYLLABLES, *MORE]
+    rows = [(i, prose(rng, x := languages[i % 5], 60), x) for i in range(200)]
+    for i, n in ((900, 4), (901, 5)):
+        rows.append((i, " ".join(prose(rng, x, 120 if x == "dd" else 60) for x in languages[-n:]), None))
+    found = {r.doc_id: r for r in identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    for i, n in ((900, 4), (901, 5)):
+        assert found[i].lang_pred == "dd" and set(found[i].shares) == set(languages[-n:])
+        assert abs(found[i].score - 2 / (n + 1)) < 0.03

@@ -2,8 +2,9 @@
 
 Every language has a model of byte trigrams, counted over all labelled texts.  A
 text is taken as a mixture: each word comes from one language, and the shares are
-those that make the text most likely.  Sets of one, two and three languages are
-fitted; a further language must raise the likelihood by more than it costs (BIC).
+those that make the text most likely.  A further language must raise the likelihood
+by more than it costs (BIC).  Larger sets are fitted, up to all languages, as long as
+an upper bound of the likelihood lets any of them win.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.text import IS_SPACE, Words, in_slices, text_buffer
 from tidemark.sources.tables import read_table
 
-BUCKETS, ROUNDS, MOST_LANGUAGES = 1 << 16, 12, 3
+BUCKETS, ROUNDS = 1 << 16, 12
 _CHUNK = 1 << 20
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -99,17 +100,27 @@ def infer(words: Words, model: np.ndarray) -> np.ndarray:
             likely[i:j, k] = np.add.reduceat(row[numbers], firsts)
     best = likely.max(axis=1, keepdims=True)
     likely = np.exp(np.maximum(likely - best, -30))  # no single word rules a language out
-    firsts, of_word = words.of[:-1][filled], np.repeat(np.arange(len(filled)), words.counts[filled])
-    full, _ = _fit(likely, np.full((len(filled), len(model)), 1 / len(model)), firsts, of_word)
+    counts = words.counts[filled]
+    firsts, of_word = words.of[:-1][filled], np.repeat(np.arange(len(filled)), counts)
+    full, fit = _fit(likely, np.full((len(filled), len(model)), 1 / len(model)), firsts, of_word)
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1, kind="stable")
-    top, chosen = np.full(len(filled), -np.inf), full
-    for size in range(1, min(MOST_LANGUAGES, len(model)) + 1):
+    # The likelihood is concave in the shares, so its slope bounds what any shares can reach.
+    slope = np.add.reduceat(likely / (full[of_word] * likely).sum(axis=1, keepdims=True), firsts).max(axis=1) / counts
+    bound, top = fit + counts * np.log(np.maximum(slope, 1)), np.full(len(filled), -np.inf)
+    for size in range(1, len(model) + 1):
+        cost = (size - 1) * (0.5 * np.log(counts + 1) + 2)
+        going = bound - cost > top
+        if not going.any():
+            break
+        if not going.all():  # go on with the texts that a larger set may still explain better
+            likely, counts, filled = likely[going[of_word]], counts[going], filled[going]
+            full, rank, bound, top, cost = full[going], rank[going], bound[going], top[going], cost[going]
+            firsts, of_word = np.cumsum(counts) - counts, np.repeat(np.arange(len(counts)), counts)
         start = np.where(rank < size, np.maximum(full, 1e-6), 0)
         fitted, fit = _fit(likely, start / start.sum(axis=1, keepdims=True), firsts, of_word)
-        value = fit - 0.5 * (size - 1) * np.log(words.counts[filled] + 1) - 2 * (size - 1)
-        chosen = np.where((value > top)[:, None], fitted, chosen)
-        top = np.maximum(top, value)
-    shares[filled] = chosen
+        better = fit - cost > top
+        shares[filled[better]] = fitted[better]
+        top = np.maximum(top, fit - cost)
     return shares
 
 
