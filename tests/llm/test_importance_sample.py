@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
 
-from tidemark.llm.importance_sample import largest, sample_like_target
+from tidemark.llm.importance_sample import largest, sample_like_target, sampled_documents
 
 
 def test_keeps_what_looks_like_the_target(spark):
@@ -29,3 +30,11 @@ def test_edge_of_the_largest_rows(spark):
     for k in (1, 3, 4, 13, 17, 20):
         edge, ties = largest(rows, "v", k)
         assert edge == sorted(values, reverse=True)[k - 1] and sum(v > edge for v in values) + ties == k
+
+
+def test_few_toxic_documents_stay_and_most_clean_ones_do(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).where("quality = 1")
+    found = sampled_documents(spark, folder).join(labels, "doc_id").groupBy("toxic").agg({"*": "count", "kept": "count_if"})
+    stay = {r.toxic: r["count_if(kept)"] / r["count(1)"] for r in found.collect()}
+    assert stay[1] < 0.05 and stay[0] > 0.95
