@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
+import string
 
 from tidemark.llm.secrets import find_secrets
 
@@ -48,3 +50,18 @@ def test_spans_by_form_and_by_randomness(spark):
     assert found[900].spans == f"random:{start}:{start + 40}"
     assert find_secrets(docs.limit(0)).count() == 0
     assert find_secrets(docs.where("doc_id = 1")).first().spans == ""
+
+
+def test_finds_random_strings_over_all_key_alphabets_among_real_texts(spark, data_root):
+    rng = random.Random(4)
+    letters, digits = string.ascii_letters, string.digits
+    alphabets = [letters + digits, string.ascii_lowercase + digits, string.ascii_uppercase + "234567", letters + digits + "+/", letters + digits + "-_"]
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text")
+    # Made-up keys, one to a text, after an ordinary word.
+    keys = [(-1 - i, "the " + "".join(rng.choices(alphabets[i % 5], k=(24, 40, 64)[i % 3])) + " end") for i in range(300)]
+    found = find_secrets(docs.union(spark.createDataFrame(keys, docs.schema)))
+    spans = {r.doc_id: r.spans for r in found.where("doc_id < 0").collect()}
+    assert sum(spans[i] == f"random:4:{len(text) - 4}" for i, text in keys) >= 0.97 * len(keys)
+    words = found.where("doc_id >= 0 AND spans LIKE '%random%'").join(docs, "doc_id").collect()
+    flagged = [r.text[int(a) : int(b)] for r in words for a, b in re.findall(r"random:(\d+):(\d+)", r.spans)]
+    assert not [x for x in flagged if x.isalpha() and x[1:].islower()]

@@ -2,15 +2,16 @@
 
 Known forms are assignments to names like ``password``, access keys and long hex
 strings.  Other long strings are judged by two Markov models of characters, one
-trained on the secrets found by form and one on ordinary long words and identifiers
-of the same texts: the sum of log-likelihood ratios over a string's characters says
-which model explains it better.
+trained on the secrets found by form and on random strings over the usual alphabets
+of keys, and one on ordinary words and identifiers of the same texts: the sum of
+log-likelihood ratios over a string's pairs of characters says which model explains it better.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import string
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,20 @@ KINDS = [*FORMS, "random"]
 MARGIN = 12.0
 #: Weight of a character's overall frequency against the counts of its pairs.
 BACKOFF = 20
+#: Part of either model's probability that is spread evenly, so that a pair that one of them has
+#: never seen says little by itself.
+FLOOR = 0.05
+_CHARACTERS = string.ascii_letters + string.digits + "+/_=-"
+#: Random keys are written in these: hexadecimal, base 32, 36, 62 and both kinds of base 64.
+ALPHABETS = [
+    "0123456789abcdef", "0123456789ABCDEF", string.ascii_uppercase + "234567", string.digits + string.ascii_lowercase,
+    string.digits + string.ascii_uppercase, string.digits + string.ascii_letters,
+    string.digits + string.ascii_letters + "+/", string.digits + string.ascii_letters + "-_",
+]
+#: Pairs of characters that each alphabet adds to the model of secrets, if no more were found by form.
+ALPHABET_PAIRS = 40_000
+#: Ordinary words, and from how many texts they are taken at most (about).
+_WORD, WORD_TEXTS = r"[A-Za-z0-9+/_=-]{6,}", 20_000
 _BLOCK = 256
 
 
@@ -78,14 +93,21 @@ def _matches(pattern: str, group: int, least: int, hint: str) -> str:
 
 
 def _spans(docs: DataFrame) -> DataFrame:
+    """Spans found by form, other long strings, and from some of the texts the ordinary words."""
+    known_forms = f"{FORMS['assign'][0]}|{HINTS['access']}[A-Z0-9]*|{HINTS['hex']}[0-9a-f]*"
+    words = f"array_distinct(regexp_extract_all(regexp_replace(text, {_quoted(known_forms)}, ' '), {_quoted(_WORD)}, 0))"
+    # Long strings with digits may be keys themselves, which the ordinary model must not learn.
+    words = f"filter({words}, x -> length(x) < {_SHORTEST} OR NOT x RLIKE '[0-9]')"
+    one_in = max(1, docs.count() // WORD_TEXTS)
     found = docs.selectExpr(
         "id",
         *(f"{_matches(*FORMS[kind], HINTS[kind])} AS {kind}" for kind in FORMS),
         f"{_matches(_STRING, 0, _SHORTEST, _STRING[:-1] + f'{{{_SHORTEST}}}')} AS strings",
+        f"IF(pmod(xxhash64(id), {one_in}) = 0, {words}, CAST(array() AS array<string>)) AS words",
     )
     known = ", ".join(f"transform({kind}, x -> struct(x.start, {k} AS kind, x.end, x.value))" for k, kind in enumerate(FORMS))
     return found.selectExpr(
-        "id", *(f"bigint(size({kind})) AS n_{kind}" for kind in FORMS), f"array_sort(concat({known})) AS known", "strings"
+        "id", *(f"bigint(size({kind})) AS n_{kind}" for kind in FORMS), f"array_sort(concat({known})) AS known", "strings", "words"
     )
 
 
@@ -104,16 +126,25 @@ def _log_ratios(counts: list) -> list[float]:
     """For each pair of ASCII characters, how much likelier secrets go from one to the other."""
 
     def model(label: str) -> list[float]:
-        pairs, befores, afters = [0] * 128 * 128, [0] * 128, [1] * 128
+        pairs = [0.0] * 128 * 128
         for row in counts:
             # One string is taken off, so that no string vouches for itself.
-            pairs[row.pair] = n = max(0, row[label] - 1)
-            befores[row.pair // 128] += n
-            afters[row.pair % 128] += n
+            pairs[row.pair] = max(0, row[label] - 1)
+        if label == "secret":
+            weight = max(ALPHABET_PAIRS, sum(pairs))
+            for letters in ALPHABETS:
+                for before in letters:
+                    for after in letters:
+                        pairs[ord(before) * 128 + ord(after)] += weight / len(letters) ** 2
+        befores = [sum(pairs[c * 128 : c * 128 + 128]) for c in range(128)]
+        afters = [sum(pairs[c::128]) + 1 for c in range(128)]
         total = sum(afters)
         # Rare pairs lean on how often the second character occurs at all.
         return [
-            math.log((n + BACKOFF * afters[pair % 128] / total) / (befores[pair // 128] + BACKOFF))
+            math.log(
+                (1 - FLOOR) * (n + BACKOFF * afters[pair % 128] / total) / (befores[pair // 128] + BACKOFF)
+                + FLOOR / len(_CHARACTERS)
+            )
             for pair, n in enumerate(pairs)
         ]
 
@@ -128,8 +159,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ``spans``, which also has those of kind ``random``.  A random string that touches a
     span found by form is part of it and not repeated.
 
-    Null and empty texts have no spans.  Repeated rows are searched each.  If no text
-    holds a known form, there is nothing to train on and no ``random`` span is reported.
+    Null and empty texts have no spans.  Repeated rows are searched each.
     """
     work = Workspace(docs.sparkSession, "secrets")
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
@@ -137,16 +167,16 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         "open", F.expr("filter(strings, s -> NOT exists(known, k -> k.start < s.end AND s.start < k.end))")
     )
     labelled = found.selectExpr("true AS secret", "explode(known.value) AS value").union(
-        found.selectExpr("false", "explode(open.value)")
+        found.selectExpr("false", "explode(words)")
     )
     counts = _pairs(labelled).collect()  # at most one row for each pair of ASCII characters
-    trained = any(row.secret for row in counts)
-    ratios = f"from_json('{json.dumps(_log_ratios(counts) if trained else [])}', 'array<double>')"
+    ratios = f"from_json('{json.dumps(_log_ratios(counts))}', 'array<double>')"
+    # A pair counts once, so that rows of dashes and the like do not add up.
     score = (
-        "aggregate(transform(array(transform(split(s.value, ''), c -> ascii(c))), codes -> "
-        "transform(slice(codes, 2, size(codes)), (c, i) -> ratios[codes[i] * 128 + c]))[0], 0D, (t, x) -> t + x)"
+        "aggregate(transform(array(transform(split(s.value, ''), c -> ascii(c))), codes -> array_distinct("
+        "transform(slice(codes, 2, size(codes)), (c, i) -> codes[i] * 128 + c)))[0], 0D, (t, x) -> t + ratios[x])"
     )
-    random = f"filter(open, s -> {score} > {MARGIN})" if trained else "filter(open, s -> false)"
+    random = f"filter(open, s -> {score} > {MARGIN})"
     names = "array(" + ", ".join(f"'{kind}'" for kind in KINDS) + ")"
     written = f"array_join(transform({{}}, x -> concat_ws(':', {names}[x.kind], x.start, x.end)), ',')"
     return (
