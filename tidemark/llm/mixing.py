@@ -152,7 +152,8 @@ def mix_sources(
     Null, empty and blank texts have size 0 and are taken 0 times, or more where
     their pattern is taken whole.  An empty array of sources counts as null.
     Repeated rows of one id, size and source are taken alike.  An empty table gives
-    no rows.
+    no rows.  More than ``MOST_PATTERNS`` different sets of sources, as with one source
+    per web host, raise a ``ValueError``: rare sources must be grouped first.
     """
     work = Workspace(docs.sparkSession, "mix")
     many = docs.schema[source_column].dataType.typeName() == "array"
