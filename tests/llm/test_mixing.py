@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from tidemark.llm.mixing import mix_sources, quotas, route
+from tidemark.llm.pipeline_stages import mix
 
 SCHEMA = "doc_id long, text string, source string, size int"
 
@@ -43,3 +44,9 @@ def test_each_source_comes_near_its_target(spark):
 def test_arrays_of_sources(spark):
     docs = spark.createDataFrame([(1, "a b", ["x", "y"]), (2, "c", []), (3, "d", None)], "doc_id long, text string, source array<string>")
     assert {r.doc_id: r.size for r in mix_sources(docs).collect()} == {1: 2, 2: 1, 3: 1}
+
+
+def test_mixed_corpus_keeps_documents_without_an_id_once(spark):
+    rows = [(None, "no id", "a", 1), (None, "nor here", "b", 1), *((i, "some words here", "ab"[i % 2], 1) for i in range(20))]
+    kept = [r.text for r in mix(spark, spark.createDataFrame(rows, SCHEMA), "").where("doc_id IS NULL").collect()]
+    assert sorted(kept) == ["no id", "nor here"]

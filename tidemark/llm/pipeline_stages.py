@@ -39,10 +39,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target sizes."""
+    """Repeat or leave out documents so that the sources reach their target sizes; those without an id stay once."""
     copies = mix_sources(docs).where("copies > 0 AND doc_id IS NOT NULL").groupBy("doc_id").agg({"copies": "max"})
     repeated = docs.join(copies.toDF("doc_id", "__copies"), "doc_id")
-    return repeated.selectExpr("*", "explode(sequence(1, int(__copies))) AS __copy").select(docs.columns)
+    repeated = repeated.selectExpr("*", "explode(sequence(1, int(__copies))) AS __copy").select(docs.columns)
+    return repeated.union(docs.where("doc_id IS NULL"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
