@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import tidemark.llm.near_duplicates as near_duplicates_module
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.pipeline_stages import keep_one_of_each_group
 
@@ -85,3 +86,20 @@ def test_empty_table_and_rows_without_an_id(spark):
     assert {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()} == {
         (None, 4, False), (4, 4, True), (None, None, True)
     }
+
+
+def test_many_copies_just_below_the_limit(spark, monkeypatch):
+    # Invented copies of one text with four or five changed words: most pairs fall short of the limit, some do not.
+    monkeypatch.setattr(near_duplicates_module, "TILE", 20)
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(300)]
+    rows = []
+    for i in range(90):
+        words = [*base]
+        for k in rng.sample(range(2, 298, 5), rng.choice([4, 5])):
+            words[k] = f"edit{i if rng.random() < 0.8 else 0}"
+        rows.append((i, " ".join(words)))
+    expected = brute_force(rows)
+    assert 10 < sum(kept for *_, kept in expected) < 90
+    docs = spark.createDataFrame([(i, text, "x", 1) for i, text in rows], SCHEMA).repartition(4)
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == expected

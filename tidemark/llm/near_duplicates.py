@@ -10,7 +10,9 @@ average, about one in nine million shares no key.
 
 Copies never meet one another: equal sets are folded into one row first, rows
 that are linked already are not compared again, and a pair that shares several
-keys is looked at under the first of them only.
+keys is looked at under the first of them only.  A large group of copies that all
+fall just short of the limit has to be compared pair by pair: it is cut into tiles
+of bounded size, and a tile gets each row once, not once per pair.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ LEAST_PERCENT = 80
 #: Rows that share a key are compared by a longer signature of one bit per hash, kept in
 #: 16 longs.  At most ``MISSED`` of the pairs with the wanted similarity are lost by that.
 LONGS, MISSED = 16, 2e-6
+#: Rows of a key that are compared with as many others at once by signature, and how much finer
+#: the groups are in which full sets are compared.
+TILE, FINER = 1024, 8
 _NEAR_COLUMNS = [f"bits{i}" for i in range(LONGS)] + [f"chunk{i}" for i in range(CHUNKS)]
 _BIT_SEEDS = np.random.default_rng(8).integers(1, 2**63, (2, 64 * LONGS), dtype=np.uint64)
 
@@ -123,6 +128,30 @@ def _confirm(percent: int):
     return compare
 
 
+def _confirm_tiles(percent: int):
+    """As ``_confirm``, for rows sorted so that each tile's sets come before the pairs to compare."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, sets = None, {}
+        for batch in batches:
+            linked = []
+            columns = (batch.column(c) for c in ("tile", "a", "b", "shingles"))
+            for tile, a, b, shingles in zip(*(c.to_pylist() for c in columns), strict=True):
+                if tile != current:
+                    current, sets = tile, {}
+                if b is None:
+                    sets[a] = np.frombuffer(shingles, np.uint64)
+                    continue
+                x, y = sorted((sets[a], sets[b]), key=len)
+                at = np.searchsorted(y, x)
+                shared = np.count_nonzero(y[np.minimum(at, len(y) - 1)] == x)
+                if 100 * shared >= percent * (len(x) + len(y) - shared):
+                    linked.append((a, b))
+            yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in linked], pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+    return compare
+
+
 def _distance(a: str, b: str) -> str:
     """SQL: in how many bits two rows' longer signatures differ."""
     return " + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in _NEAR_COLUMNS[:LONGS])
@@ -143,22 +172,74 @@ def _close(a: str, b: str, percent: int) -> str:
     return f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) AND {_distance(a, b)} <= {_bits_apart(percent)}"
 
 
-def _first_common(a: str, b: str) -> str:
-    """SQL: the place (see ``_PLACE``) of the first key that two rows' signatures share."""
-    tops = sum(1 << (LANE_BITS * (lane + 1) - 1) for lane in range(LANES))
-    rest = sum((2 ** (LANE_BITS - 1) - 1) << (LANE_BITS * lane) for lane in range(LANES))
-    whens = []
-    for i in range(CHUNKS):
-        apart = f"({a}.chunk{i} ^ {b}.chunk{i})"
-        # The top bit of every symbol that differs: adding carries any lower bit into it.
-        marks = f"((({apart} & {rest}L) + {rest}L | {apart}) & {tops}L)"
-        whens.append(f"WHEN bit_count({marks}) <= 1 THEN greatest({marks}, {_TOP}L) + {i}")
-    return f"CASE {' '.join(whens)} END"
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted batches cut so that no tile is spread over two of them."""
+    held = []
+    for batch in batches:
+        tiles = batch.column("tile").to_numpy()
+        last = int(np.searchsorted(tiles, tiles[-1])) if len(tiles) else 0
+        if held and len(tiles) and held[-1].column("tile")[-1].as_py() != tiles[-1]:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _pairs(percent: int):
+    """Pairs of a tile that may be similar enough, each under the first key that it has in common."""
+    tops = np.uint64(sum(1 << (LANE_BITS * (lane + 1) - 1) for lane in range(LANES)))
+    below = np.uint64(sum((2 ** (LANE_BITS - 1) - 1) << (LANE_BITS * lane) for lane in range(LANES)))
+    apart = _bits_apart(percent)
+
+    def symbols_apart(x: np.ndarray) -> np.ndarray:
+        """The top bit of every symbol in which two chunks differ: adding carries any lower bit into it."""
+        return ((x & below) + below | x) & tops
+
+    def in_tile(key: int, slot: np.ndarray, ids: np.ndarray, component: np.ndarray, n: np.ndarray, near: np.ndarray):
+        chunk, lane = divmod(key & 63, LANES)
+        left, right = np.flatnonzero(slot == slot.min()), np.flatnonzero(slot == slot.max())
+        unlinked = component[left, None] != component[right]
+        if slot.min() == slot.max():
+            unlinked &= ids[left, None] < ids[right]
+        x, y = np.nonzero(unlinked)
+        x, y = left[x], right[y]
+        fits = 100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])
+        x, y = x[fits], y[fits]
+        for i in range(LONGS, LONGS + chunk):
+            other = np.bitwise_count(symbols_apart(near[x, i] ^ near[y, i])) > 1
+            x, y = x[other], y[other]
+        marks = symbols_apart(near[x, LONGS + chunk] ^ near[y, LONGS + chunk])
+        # Equal chunks share the keys of all symbols; the first one stands for them.
+        first = np.where(marks == 0, np.uint64(_TOP), marks) == np.uint64(_TOP << (LANE_BITS * lane))
+        x, y = x[first], y[first]
+        distance = sum(np.bitwise_count(near[x, i] ^ near[y, i]).astype(np.int32) for i in range(LONGS))
+        close = distance <= apart
+        return ids[x[close]], ids[y[close]]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            tile, key, slot, ids, component, n, slots = (
+                rows.column(c).to_numpy() for c in ("tile", "key", "slot", "id", "component", "n", "slots")
+            )
+            near = np.column_stack([rows.column(c).to_numpy().view(np.uint64) for c in _NEAR_COLUMNS])
+            cuts = [0, *(np.flatnonzero(np.diff(tile)) + 1), len(tile)]
+            for i, j in zip(cuts[:-1], cuts[1:], strict=True):
+                if j - i < 2:
+                    continue
+                x, y = in_tile(int(key[i]), slot[i:j], ids[i:j], component[i:j], n[i:j], near[i:j])
+                if len(x):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(np.full(len(x), key[i])), pa.array(np.full(len(x), slots[i]))],
+                        ["a", "b", "key", "slots"],
+                    )
+
+    return compare
 
 
 _TOP = 2 ** (LANE_BITS - 1)
-#: SQL: which symbol a key leaves out, as the top bit of its lane plus the number of its chunk.
-_PLACE = f"shiftleft({_TOP}L, {LANE_BITS} * int((key & 63) % {LANES})) + (key & 63) div {LANES}"
 
 
 def near_duplicates(
@@ -222,34 +303,38 @@ def near_duplicates(
     )
     links = confirmed(first)
     groups = work.store(components(links, work))
-    # ... then every remaining pair under a common key that is not yet in one group.  One end of
-    # such a pair is outside the key's largest group, whose rows need not meet one another.
-    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    # ... then every remaining pair under a common key that is not yet in one group.
     members = work.store(
         shared.select("key", "id")
-        .join(groups.join(sizes, "component"), "id", "left")
-        .selectExpr("key", "id", "coalesce(component, id) AS component", "coalesce(size, 1) AS size")
+        .join(groups, "id", "left")
+        .selectExpr("key", "id", "coalesce(component, id) AS component")
     )
     mixed = (
         members.groupBy("key")
-        .agg(F.expr("max(struct(size, component)).component AS largest"), F.expr("min(component) != max(component) AS mixed"))
-        .where("mixed")
-        .select("key", "largest")
+        .agg(F.expr("min(component) != max(component) AS mixed"), F.expr(f"count(*) div {TILE} + 1 AS slots"))
+        .where("mixed").drop("mixed")
     )
-    members = members.drop("size").join(mixed, "key").join(near, "id").withColumn("place", F.expr(_PLACE))
-    rest = (
-        members.where("component != largest").alias("x")
-        .join(
-            members.alias("y"),
-            F.expr(
-                "x.key = y.key AND (y.component = y.largest OR x.component < y.component) "
-                f"AND {_close('x', 'y', percent)} AND {_first_common('x', 'y')} = x.place"
-            ),
-        )
-        .selectExpr("least(x.id, y.id) AS a", "greatest(x.id, y.id) AS b")
-        .distinct()
+    # The rows of a key are dealt to slots, and each pair of slots is a tile of its own.
+    tiles = (
+        members.join(mixed, "key").join(near, "id")
+        .withColumn("slot", F.expr("pmod(hash(id), slots)"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1)))
+        .withColumn("tile", F.expr("xxhash64(key, least(slot, other), greatest(slot, other))"))
+        .drop("other")
+    )
+    rest = work.store(
+        tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_pairs(percent), "a long, b long, key long, slots long")
+    ).withColumn("tile", F.expr(f"xxhash64(key, pmod(hash(a), slots * {FINER}), pmod(hash(b), slots * {FINER}))"))
+    # Many edited copies that fall short of the limit make many pairs: each tile of them gets every set once.
+    needed = rest.selectExpr("tile", "explode(array(a, b)) AS id").distinct().join(sets.select("id", "shingles"), "id")
+    compared = needed.selectExpr("tile", "id AS a", "CAST(NULL AS LONG) AS b", "shingles").unionByName(
+        rest.selectExpr("tile", "a", "b", "CAST(NULL AS BINARY) AS shingles")
+    )
+    further = work.store(
+        compared.repartition("tile").sortWithinPartitions("tile", F.col("b").asc_nulls_first())
+        .mapInArrow(_confirm_tiles(percent), "a long, b long").distinct()
     )
-    groups = components(links.union(confirmed(rest)), work)
+    groups = components(links.union(further), work)
     classes = distinct.select("same", F.col("id").alias("of")).join(
         groups.select(F.col("id").alias("of"), "component"), "of", "left"
     )

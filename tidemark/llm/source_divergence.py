@@ -109,7 +109,7 @@ def _numbered(terms: DataFrame) -> DataFrame:
     banded = terms.withColumn("band", F.length(F.bin("times")))
     sizes = banded.groupBy("lang", "band").agg(F.count("*").alias("size"))
     slots = banded.join(sizes, ["lang", "band"]).withColumn("slot", F.expr(f"pmod(xxhash64(term), size div {_NUMBERED} + 1)"))
-    return slots.withColumn(
+    return slots.repartition("lang", "band", "slot").withColumn(
         "number", F.expr("row_number() OVER (PARTITION BY lang, band, slot ORDER BY times, term) - 1")
     ).selectExpr("lang", "term", "struct(band, slot, number div 64 AS part) AS word", "int(number % 64) AS bit")
 

@@ -113,7 +113,8 @@ def count_tokens(
 
     docs.sparkSession.catalog.refreshByPath(cache)
     stored = docs.sparkSession.read.schema(COUNTS).parquet(cache).where(F.col("tokenizer") == version)
-    counts = stored.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    # Stored, so that the join below reads plain shuffles and Spark can split a text with many copies.
+    counts = work.store(stored.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")))
     return rows.join(counts, "digest").select(
         F.col("id").alias(id_column), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
