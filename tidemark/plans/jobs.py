@@ -19,7 +19,7 @@ from tidemark.functions.masking import mask_column
 from tidemark.operators import history, monitoring, privacy, progress
 from tidemark.operators.dedup import newest_first
 from tidemark.operators.quality import PASSED, failed_rule_counts, quarantine_records
-from tidemark.plans import layers, portfolio, refresh, reports, snapshots
+from tidemark.plans import daily, layers, portfolio, refresh, reports, snapshots
 from tidemark.plans.broker import BrokerData
 from tidemark.plans.feeds import INVESTORS, POSITIONS, POSTAL_CODES, QUOTES, SILVER_SPECS, SilverSpec
 from tidemark.session import prepare, run_folder
@@ -574,3 +574,19 @@ def portfolio_refresh(spark: SparkSession, data_dir: str, cut: str = REFRESH_CUT
     data = _data(spark, data_dir, now)
     lake = Lake(spark, run_folder(spark, "portfolio-refresh"))
     return refresh.run_refresh(data, lake, cut, now)
+
+
+def daily_lake_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One run of the whole lake per load day, each carrying on from what the last one stored.
+
+    ``root`` is the folder of a lasting lake: days that it has seen are not run again, and
+    without new input nothing changes.  By default a new lake is built from the first day on.
+    """
+    root = root or run_folder(spark, "daily")
+    daily.run_pending_days(spark, data_dir, root)
+    lake = Lake(spark, root)
+    if not lake.exists(AUDIT_TABLE):
+        return spark.createDataFrame(
+            [], "run_date date, landed_rows long, rejected_rows long, clients long, positions long, total_value decimal(33,3)"
+        )
+    return daily.run_report(lake)

@@ -10,6 +10,7 @@ query over the loads committed by then.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -36,7 +37,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Schemas of the tables written here: a table without rows has no file to infer them from.
+        # Schemas of the tables: one without rows has no file to infer them from.
         self._schemas: dict[str, StructType] = {}
 
     def path(self, table: str) -> str:
@@ -46,14 +47,37 @@ class Lake:
     def checkpoint(self, query_name: str) -> str:
         return f"{self.root}/_checkpoints/{query_name}"
 
+    def _file(self, path: str):
+        """The cluster's file system and a path in it."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, path = self._file(self.path(table))
         return fs.exists(path)
 
+    def _remember(self, table: str, schema: StructType) -> None:
+        """Keep a table's schema beside the data, for sessions to come."""
+        if self._schemas.get(table) != schema:
+            fs, path = self._file(f"{self.root}/_schemas/{table}.json")
+            out = fs.create(path, True)
+            out.write(bytearray(schema.json(), "utf-8"))
+            out.close()
+            self._schemas[table] = schema
+
+    def _schema(self, table: str) -> StructType | None:
+        if table not in self._schemas:
+            fs, path = self._file(f"{self.root}/_schemas/{table}.json")
+            if not fs.exists(path):
+                return None
+            source = fs.open(path)
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+            source.close()
+            self._schemas[table] = StructType.fromJson(json.loads(text))
+        return self._schemas[table]
+
     def read(self, table: str) -> DataFrame:
-        known = self._schemas.get(table)
+        known = self._schema(table)
         reader = self.spark.read if known is None else self.spark.read.schema(known)
         return reader.parquet(self.path(table))
 
@@ -62,7 +86,7 @@ class Lake:
     def append(
         self, df: DataFrame, table: str, partition_by: Sequence[str] = (), options: dict[str, str] | None = None
     ) -> None:
-        self._schemas[table] = df.schema
+        self._remember(table, df.schema)
         writer = df.write.mode("append").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -73,7 +97,7 @@ class Lake:
 
         Rows are gathered by partition first, so each gets a few files however many tasks wrote.
         """
-        self._schemas[table] = df.schema
+        self._remember(table, df.schema)
         (
             df.hint("rebalance", *partition_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -82,7 +106,7 @@ class Lake:
         )
 
     def overwrite(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-        self._schemas[table] = df.schema
+        self._remember(table, df.schema)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -165,8 +189,8 @@ class Lake:
 
     def store_progress(self, group: str, name: str, value: str, at: str | Column) -> None:
         """Store one progress value; other names, of the same group too, keep theirs."""
-        row = self.spark.createDataFrame([(value,)], "param_value string").select(
-            "param_value",
+        row = self.spark.range(1).select(
+            F.lit(value).alias("param_value"),
             (at if isinstance(at, Column) else F.lit(at)).cast("timestamp").alias("update_ts"),
             F.lit(group).alias("param_group"),
             F.lit(name).alias("param_name"),
