@@ -105,6 +105,19 @@ def instants_per_load(commits: DataFrame, load_col: str, minutes: int) -> DataFr
     )
 
 
+def validity_periods(versions: DataFrame, keys: Sequence[str], at: str, compared: Sequence[str]) -> DataFrame:
+    """Periods [``valid_from``, ``valid_to``) of each key's versions, without gaps or overlaps.
+
+    ``versions`` has one row per key and instant ``at``, in any order of arrival.  Neighbours in time that agree
+    in all ``compared`` columns (NULL equals NULL) are one version; the last one is open (NULL).
+    """
+    in_time = Window.partitionBy(*keys).orderBy(at)
+    state = F.struct(*compared)
+    before = F.lag(state).over(in_time)
+    starts = versions.withColumn("_new", before.isNull() | ~before.eqNullSafe(state)).where("_new")
+    return starts.select(*keys, F.col(at).alias("valid_from"), F.lead(at).over(in_time).alias("valid_to"), *compared)
+
+
 def _epoch_seconds(c: Column) -> Column:
     """Fractional epoch seconds of a timestamp."""
     return F.unix_micros(c) / F.lit(1_000_000)

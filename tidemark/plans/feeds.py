@@ -154,4 +154,19 @@ POSTAL_CODES = SilverSpec(
     event_time="requestedAt",
 )
 
+# A feed made of expression texts alone: where prices stand between the lowest and highest of a year.
+# Each bronze stage sees only the columns of the one before; silver columns follow in order.
+QUOTE_RANGES = {
+    "bronze": [
+        [
+            "symbol", "requestedAt", "page_id", "result_index",
+            "try_cast(regularMarketPrice AS decimal(23,3)) AS price",
+            "try_cast(fiftyTwoWeekLow AS decimal(23,3)) AS low",
+            "try_cast(fiftyTwoWeekHigh AS decimal(23,3)) AS high",
+        ],
+        ["symbol", "requestedAt", "page_id", "result_index", "price", "price - low AS above_low", "high - low AS span"],
+    ],
+    "silver": [["range_position", "double(above_low) / nullif(double(span), 0)"]],
+}
+
 SILVER_SPECS = (POSTAL_CODES, INVESTORS, POSITIONS, QUOTES)

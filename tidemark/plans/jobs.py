@@ -10,6 +10,7 @@ last refresh, the snapshot spacing) have documented defaults.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.masking import mask_column
 from tidemark.operators import history, monitoring, privacy, progress
-from tidemark.operators.dedup import newest_first
-from tidemark.operators.quality import PASSED, failed_rule_counts, quarantine_records
-from tidemark.plans import daily, layers, portfolio, refresh, reports, snapshots
+from tidemark.operators.dedup import latest_per_key, newest_first
+from tidemark.operators.quality import PASSED, failed_rule_counts, gate_flag, quarantine_records
+from tidemark.plans import daily, layers, portfolio, refresh, reports, requests, snapshots
 from tidemark.plans.broker import BrokerData
-from tidemark.plans.feeds import INVESTORS, POSITIONS, POSTAL_CODES, QUOTES, SILVER_SPECS, SilverSpec
+from tidemark.plans.feeds import INVESTOR_COLUMNS, INVESTORS, POSITIONS, POSTAL_CODES, QUOTES, SILVER_SPECS, SilverSpec
 from tidemark.session import prepare, run_folder
 from tidemark.sources.lake import AUDIT_TABLE, BATCH_ID, COMMITTED_AT, PROGRESS_KEYS, PROGRESS_TABLE, Lake
 
@@ -43,6 +44,9 @@ COMPARED_DAYS = ("2024-03-11", "2024-03-21")
 # Split between the first gold build and its incremental refresh.
 REFRESH_CUT = "2024-03-20 00:00:00"
 
+# Load date whose batches run a second time.
+RETRIED_DAY = "2024-03-15"
+
 GOLD_KEYS = ("client_id", "stock_symbol")
 REJECTS_TABLE = "mngt.dq_rejected_rows"
 REJECTS_SCHEMA = (
@@ -201,10 +205,6 @@ def _silver_load(spark: SparkSession, data_dir: str, spec: SilverSpec, now: str)
     return lake.current(spec.target_table, spec.keys).select(*spec.columns)
 
 
-def silver_positions(spark: SparkSession, data_dir: str, now: str = RUN_TIME) -> DataFrame:
-    return _silver_load(spark, data_dir, POSITIONS, now)
-
-
 def silver_quotes(spark: SparkSession, data_dir: str, now: str = RUN_TIME) -> DataFrame:
     return _silver_load(spark, data_dir, QUOTES, now)
 
@@ -590,3 +590,32 @@ def daily_lake_runs(spark: SparkSession, data_dir: str, root: str | None = None)
             [], "run_date date, landed_rows long, rejected_rows long, clients long, positions long, total_value decimal(33,3)"
         )
     return daily.run_report(lake)
+
+
+def rejected_rows_by_batch(spark: SparkSession, data_dir: str, again: str = RETRIED_DAY) -> DataFrame:
+    """Quarantined rows per feed and load date, after the batches of the date ``again`` ran twice."""
+    root = run_folder(spark, "rejected-by-batch")
+    daily.run_pending_days(spark, data_dir, root, gold=False, again=[date.fromisoformat(again)])
+    lake = Lake(spark, root)
+    if not lake.exists(AUDIT_TABLE):
+        return spark.createDataFrame([], "origin_table string, batch_date date, gate_input long, rejected_rows long")
+    return daily.rejects_by_batch(lake)
+
+
+def quote_request_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested symbols that none of a request's pages answered."""
+    data = _data(spark, data_dir)
+    return requests.request_gaps(data.table("quote_pages"), Lake(spark, run_folder(spark, "requests")), data.now)
+
+
+def client_profile_history(spark: SparkSession, data_dir: str, now: str = RUN_TIME) -> DataFrame:
+    """Every version of each client's record with its period, masked; stored as gold."""
+    data, spec = _data(spark, data_dir, now), INVESTORS
+    bronze = data.bronze_investors()
+    typed = layers.type_columns(bronze, spec).where("id IS NOT NULL AND updatetime IS NOT NULL")
+    versions = latest_per_key(typed, ["id", "updatetime"], newest_first(*layers.tie_break(spec))).where(gate_flag(data.rule_set(spec)))
+    profile = [c for c in INVESTOR_COLUMNS if c not in ("id", "updatetime")]
+    periods = history.validity_periods(versions, ["id"], "updatetime", profile)
+    lake = Lake(spark, run_folder(spark, "client-history"))
+    lake.overwrite(privacy.apply_policies(periods, layers.silver_masks(data.policies, spec, bronze)), "gold.client_profile_hist")
+    return lake.read("gold.client_profile_hist")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.casting import safe_timestamp
+from tidemark.operators.projection import staged_select
 from tidemark.operators.progress import advance, high_watermark, watermark_range
 from tidemark.plans import ddl, layers
 from tidemark.plans.broker import BrokerData
@@ -21,14 +22,17 @@ from tidemark.plans.feeds import (
     INVESTOR_COLUMNS,
     INVESTORS,
     POSITIONS,
+    QUOTE_RANGES,
     QUOTE_RESULT_FIELDS,
     QUOTE_ROOT_FIELDS,
+    QUOTES,
+    SilverSpec,
 )
 from tidemark.session import prepare, run_folder
 from tidemark.sources import landing
 from tidemark.sources.lake import PROGRESS_KEYS, PROGRESS_TABLE, Lake
 from tidemark.sources.tables import stream_table
-from tidemark.streaming.bronze import bronze_ingest, file_lineage, read_bronze
+from tidemark.streaming.bronze import BronzeSpec, bronze_ingest, file_lineage, read_bronze, start_bronze_stream
 from tidemark.streaming.runner import Trigger, run_to_end
 from tidemark.streaming.silver import Catalog, batch_log, current_silver, silver_refine_stream, with_file_sizes
 
@@ -56,8 +60,8 @@ def _capture(data: BrokerData, lake: Lake, messages: DataFrame | None = None) ->
     run_to_end(query)
 
 
-def _archive(lake: Lake) -> DataFrame:
-    archived = landing.read_archive(lake.spark, lake.path(ARCHIVE))
+def _archive(data: BrokerData, lake: Lake) -> DataFrame:
+    archived = landing.read_archive(lake.spark, lake.path(ARCHIVE), data.table("position_messages").schema)
     return archived.select(
         *ENVELOPE_COLUMNS, "Body", "event_hub", "topic", F.col("dat_ref_carga").cast("date").alias("dat_ref_carga")
     )
@@ -68,16 +72,14 @@ def capture_position_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     data, lake = _start(spark, data_dir, "capture")
     _capture(data, lake)
     _capture(data, lake)  # restarted from the same checkpoint: nothing new to write
-    return _archive(lake)
+    return _archive(data, lake)
 
 
 # ----------------------------------------------------------------- bronze
 
 
 def _bronze_orders(data: BrokerData, lake: Lake) -> None:
-    archive = lake.path(ARCHIVE)
-    schema = landing.read_archive(data.spark, archive).schema
-    raw = landing.stream_archive(data.spark, archive, schema)
+    raw = landing.stream_archive(data.spark, lake.path(ARCHIVE), data.table("position_messages").schema)
     bronze_ingest(
         lake, raw, lambda df: layers.bronze_positions(df, data.now, file_lineage()), POSITIONS.source_table, data.now_text
     )
@@ -111,6 +113,8 @@ def bronze_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LANDED_QUOTE_TEXT = ("page_id", "result_index") + QUOTE_RESULT_FIELDS + QUOTE_ROOT_FIELDS + ("ingestion_time",)
+LANDED_QUOTE_SCHEMA = "page_id bigint, result_index int, " + ", ".join(f"`{c}` string" for c in LANDED_QUOTE_TEXT[2:]) + ", dat_ref_carga date"
+FEED_STEPS = "mngt.feed_steps"
 
 
 def _land_quotes(data: BrokerData, lake: Lake) -> bool:
@@ -134,6 +138,44 @@ def land_quote_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_csv(spark, lake.path("raw.stockquotes"), schema).drop("result_index", "dat_ref_carga")
 
 
+def quote_range_feed(spark: SparkSession, data_dir: str, feed: dict[str, list[list[str]]] = QUOTE_RANGES) -> DataFrame:
+    """Each symbol's price within its 52-week range, by a feed that is nothing but configuration.
+
+    ``feed`` lists the bronze stages and silver columns as SQL texts.  They are kept in the
+    lake's ``mngt.feed_steps`` and read from there; other texts give another table.
+    """
+    data, lake = _start(spark, data_dir, "quote-ranges")
+    steps = [("bronze", i, None, text) for i, stage in enumerate(feed["bronze"]) for text in stage]
+    steps += [("silver", i, name, text) for i, (name, text) in enumerate(feed["silver"])]
+    numbered = [(place, *step) for place, step in enumerate(steps)]
+    lake.overwrite(spark.createDataFrame(numbered, "place int, layer string, stage int, name string, expression string"), FEED_STEPS)
+
+    stored = lake.read(FEED_STEPS).orderBy("place").collect()
+    columns = [(r.name, r.expression) for r in stored if r.layer == "silver"]
+    stages = {}
+    for r in stored:
+        if r.layer == "bronze":
+            stages.setdefault(r.stage, []).append(r.expression)
+    landed = _land_quotes(data, lake)
+    bronze = BronzeSpec(
+        "bronze.quote_ranges", lake.path("raw.stockquotes"), "csv", LANDED_QUOTE_SCHEMA, stages=tuple(map(tuple, stages.values()))
+    )
+    shape = staged_select(spark.createDataFrame([], LANDED_QUOTE_SCHEMA), bronze.stages)
+    kept = [c for c in shape.columns if c not in ("page_id", "result_index")]
+    silver = SilverSpec(
+        "quote_ranges", bronze.table, "silver.quote_ranges", types=(("requestedAt", "timestamp"),), keys=("symbol",),
+        newest_by=QUOTES.newest_by, columns=(*kept, *(name for name, _ in columns)), event_time="requestedAt", transforms=tuple(columns),
+    )
+    if not landed:
+        return layers.type_columns(shape, silver).select(*silver.columns)
+    for _ in range(2):  # restarting from the checkpoints adds nothing
+        start_bronze_stream(lake, bronze, data.now_text, Trigger())
+        rows = lake.read(bronze.table)
+        stream = spark.readStream.schema(rows.schema).parquet(lake.path(bronze.table)).drop("batch_id")
+        silver_refine_stream(lake, stream, silver, None, data.now_text)
+    return current_silver(lake, silver)
+
+
 def bronze_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the quote pages, then stream the landed CSV rows into bronze."""
     data, lake = _start(spark, data_dir, "bronze-quotes")
@@ -189,10 +231,10 @@ def rate_limited_silver_stream(spark: SparkSession, data_dir: str, micro_batches
     bronze_path = lake.path(POSITIONS.source_table)
     bronze = data.bronze_positions_by_day()
     bronze.write.partitionBy("dat_ref_carga").parquet(bronze_path)
-    sizes = spark.read.parquet(bronze_path).select(F.col("_metadata.file_size").alias("s"), F.col("_metadata.file_path").alias("p"))
+    sizes = spark.read.schema(bronze.schema).parquet(bronze_path).select(F.col("_metadata.file_size").alias("s"), F.col("_metadata.file_path").alias("p"))
     total = sizes.distinct().agg(F.sum("s")).first()[0] or 0
     cap = max(1, total // micro_batches)
-    stream = spark.readStream.schema(spark.read.parquet(bronze_path).schema).option("maxBytesPerTrigger", str(cap)).parquet(bronze_path)
+    stream = spark.readStream.schema(bronze.schema).option("maxBytesPerTrigger", str(cap)).parquet(bronze_path)
     silver_refine_stream(lake, with_file_sizes(stream), POSITIONS, catalog, data.now_text)
     return batch_log(lake).select(
         "batch_id", "files", "bytes", "largest_file", F.lit(cap).cast("bigint").alias("byte_cap"),
@@ -272,15 +314,15 @@ def policy_edit_between_batches(spark: SparkSession, data_dir: str) -> DataFrame
     return changes.join(log, "batch_id")
 
 
-def silver_positions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture, bronze and silver as three chained streams; returns current silver positions."""
     data, lake = _start(spark, data_dir, "silver-stream")
     catalog = _store_catalog(data, lake)
     _capture(data, lake)
     _bronze_orders(data, lake)
-    bronze_path = lake.path(POSITIONS.source_table)
+    bronze = lake.read(POSITIONS.source_table)
     for _ in range(2):  # restarting from the checkpoint adds nothing
-        stream = spark.readStream.schema(spark.read.parquet(bronze_path).schema).parquet(bronze_path)
+        stream = spark.readStream.schema(bronze.schema).parquet(lake.path(POSITIONS.source_table))
         silver_refine_stream(lake, stream.drop("batch_id"), POSITIONS, catalog, data.now_text)
     return current_silver(lake, POSITIONS)
 

@@ -805,7 +805,6 @@ REFERENCE_QUERIES.update(
     }
 )
 
-REFERENCE_QUERIES["silver_positions_stream"] = SILVER_POSITIONS
 
 
 def _json_row(fields: list[tuple[str, str]]) -> str:
@@ -877,3 +876,109 @@ LAND_QUOTE_PAGES = f"""WITH {LANDED_QUOTES.replace(
 SELECT page_id, {", ".join(QUOTE_FIELDS)}, requestedAt, took, {RUN_TIME} AS ingestion_time FROM landed_quotes"""
 
 REFERENCE_QUERIES["land_quote_pages"] = LAND_QUOTE_PAGES
+
+# Every feed taken one load date at a time: the newest row per key and date, with the gate's verdict.
+DAILY_GATES = f"""{BRONZE_ORDERS},
+day_orders AS (
+  SELECT *, {ORDERS_RULES} AS passed, dat_ref_carga AS day FROM typed_orders
+  QUALIFY row_number() OVER (PARTITION BY dat_ref_carga, clientId, symbol
+                             ORDER BY "timestamp" DESC NULLS LAST, SequenceNumber DESC{ORDERS_REST}) = 1
+), {SILVER_QUOTES},
+day_quotes AS (
+  SELECT *, {QUOTES_RULES} AS passed, fetched_at::DATE AS day FROM typed_quotes
+  QUALIFY row_number() OVER (PARTITION BY fetched_at::DATE, symbol
+                             ORDER BY requestedAt DESC NULLS LAST, page_id DESC, result_index DESC{QUOTES_REST}) = 1
+), {SILVER_CLIENTS.replace("FROM investor_rows", ", dat_ref_carga AS day FROM investor_rows")},
+day_clients AS (
+  SELECT *, {CLIENTS_RULES} AS passed FROM typed_clients
+  QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY updatetime DESC NULLS LAST,
+                             ingestion_time DESC NULLS LAST, raw_input_file_name DESC NULLS LAST{CLIENTS_REST}) = 1
+), {SILVER_CEPS.replace("FROM postal_rows", ", dat_ref_carga AS day FROM postal_rows").replace("SELECT * FROM kept_ceps", "SELECT * EXCLUDE (day) FROM kept_ceps")},
+day_ceps AS (
+  SELECT *, {CEPS_RULES} AS passed FROM typed_ceps
+  QUALIFY row_number() OVER (PARTITION BY day, cep ORDER BY requestedAt DESC NULLS LAST,
+                             ingestion_time DESC NULLS LAST, raw_input_file_name DESC NULLS LAST{CEPS_REST}) = 1
+), gates AS (
+  SELECT 'bronze.orders' AS origin_table, day, passed FROM day_orders UNION ALL
+  SELECT 'bronze.stockquotes', day, passed FROM day_quotes UNION ALL
+  SELECT 'bronze.clients', day, passed FROM day_clients UNION ALL
+  SELECT 'bronze.ceps', day, passed FROM day_ceps
+)"""
+
+REJECTED_ROWS_BY_BATCH = f"""WITH {DAILY_GATES}
+SELECT origin_table, day AS batch_date, count(*) AS gate_input, count(*) FILTER (NOT passed) AS rejected_rows
+FROM gates GROUP BY ALL"""
+
+DAILY_LAKE_RUNS = f"""WITH {DAILY_GATES}, inputs AS (
+  SELECT dat_ref_carga AS day, 1 AS landed FROM position_messages UNION ALL
+  SELECT dat_ref_carga, 1 FROM investor_rows UNION ALL
+  SELECT dat_ref_carga, 1 FROM postal_rows UNION ALL
+  SELECT fetched_at::DATE, 0 FROM quote_pages UNION ALL
+  SELECT fetched_at::DATE, 1 FROM landed_quotes
+), runs AS (SELECT day AS run_date, sum(landed)::BIGINT AS landed_rows FROM inputs WHERE day IS NOT NULL GROUP BY day
+), held AS (
+  SELECT run_date, clientId, symbol, quantity FROM runs JOIN day_orders ON passed AND day <= run_date
+  QUALIFY row_number() OVER (PARTITION BY run_date, clientId, symbol ORDER BY "timestamp" DESC NULLS LAST, day DESC) = 1
+), quoted AS (
+  SELECT run_date, symbol, regularMarketPrice FROM runs JOIN day_quotes ON passed AND day <= run_date
+  QUALIFY row_number() OVER (PARTITION BY run_date, symbol ORDER BY requestedAt DESC NULLS LAST, day DESC) = 1
+), gold_runs AS (
+  SELECT run_date, count(*) AS positions, sum(TRY_CAST(quantity * regularMarketPrice AS DECIMAL(23,3))) AS total_value
+  FROM held LEFT JOIN quoted USING (run_date, symbol) GROUP BY run_date
+)
+SELECT run_date, landed_rows,
+       (SELECT count(*) FROM gates WHERE day = run_date AND NOT passed) AS rejected_rows,
+       (SELECT count(DISTINCT id) FROM day_clients WHERE passed AND day <= run_date) AS clients,
+       coalesce(positions, 0) AS positions, CAST(total_value AS DECIMAL(33,3)) AS total_value
+FROM runs LEFT JOIN gold_runs USING (run_date)"""
+
+PROFILE_COLUMNS = ", ".join(c for c in INVESTOR_TEXT if c not in ("id", "updatetime"))
+CLIENT_PROFILE_HISTORY = f"""WITH {SILVER_CLIENTS}, versions AS (
+  SELECT * FROM typed_clients WHERE id IS NOT NULL AND updatetime IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, updatetime ORDER BY ingestion_time DESC NULLS LAST,
+                             raw_input_file_name DESC NULLS LAST{CLIENTS_REST}) = 1
+), starts AS (
+  SELECT * FROM versions WHERE {CLIENTS_RULES}
+  WINDOW w AS (PARTITION BY id ORDER BY updatetime)
+  QUALIFY row_number() OVER w = 1 OR lag(row({PROFILE_COLUMNS})) OVER w IS DISTINCT FROM row({PROFILE_COLUMNS})
+)
+SELECT id, updatetime AS valid_from, lead(updatetime) OVER (PARTITION BY id ORDER BY updatetime) AS valid_to, name,
+       {mask_email('email')} AS email, {mask_phone('phone')} AS phone, postal_code, md5(doc_number) AS doc_number, doc_type,
+       {mask_generic('account_number')} AS account_number, '[REDACTED]' AS account_type, inv_prof_type,
+       inv_prof_monthly_income, inv_prof_patrimony, inv_prof_objectives
+FROM starts"""
+
+QUOTE_RANGE_FEED = f"""WITH {SILVER_QUOTES}
+SELECT symbol, requestedAt, regularMarketPrice AS price, regularMarketPrice - fiftyTwoWeekLow AS above_low,
+       fiftyTwoWeekHigh - fiftyTwoWeekLow AS span,
+       (regularMarketPrice - fiftyTwoWeekLow)::DOUBLE / nullif((fiftyTwoWeekHigh - fiftyTwoWeekLow)::DOUBLE, 0) AS range_position
+FROM kept_quotes"""
+
+QUOTE_REQUEST_GAPS = f"""WITH RECURSIVE {LANDED_QUOTES}, pages AS (
+  SELECT page_id, url, page, fetched_at, link_next, regexp_extract(link_next, '^<(.*)>; rel="next"$', 1) AS link FROM quote_pages
+), nexts AS (
+  SELECT a.page_id, b.page_id AS next_id FROM pages a JOIN pages b ON a.link <> '' AND b.url = a.link AND b.fetched_at >= a.fetched_at
+  QUALIFY row_number() OVER (PARTITION BY a.page_id ORDER BY b.fetched_at, b.page_id) = 1
+), paths AS (
+  SELECT page_id AS request, page_id AS reached, [page_id] AS seen FROM pages WHERE page = 1
+  UNION ALL
+  SELECT request, next_id, list_append(seen, next_id) FROM paths JOIN nexts ON page_id = reached WHERE NOT list_contains(seen, next_id)
+), ends AS (SELECT request, max_by(reached, len(seen)) AS last_id, max(len(seen)) AS pages FROM paths GROUP BY request
+), asked AS (
+  SELECT DISTINCT page_id AS request, fetched_at, unnest(string_split(regexp_extract(split_part(url, '?', 1), '([^/]*)$', 1), ',')) AS symbol
+  FROM pages WHERE page = 1
+)
+SELECT request AS page_id, symbol, asked.fetched_at, ends.pages::BIGINT AS pages, l.link_next IS NULL AS complete
+FROM asked JOIN ends USING (request) JOIN pages l ON l.page_id = last_id
+WHERE symbol <> '' AND NOT EXISTS (
+  SELECT 1 FROM paths p JOIN landed_quotes q ON q.page_id = p.reached WHERE p.request = asked.request AND q.symbol = asked.symbol)"""
+
+REFERENCE_QUERIES.update(
+    {
+        "rejected_rows_by_batch": REJECTED_ROWS_BY_BATCH,
+        "daily_lake_runs": DAILY_LAKE_RUNS,
+        "client_profile_history": CLIENT_PROFILE_HISTORY,
+        "quote_range_feed": QUOTE_RANGE_FEED,
+        "quote_request_gaps": QUOTE_REQUEST_GAPS,
+    }
+)

@@ -27,10 +27,21 @@ def flatten_collection(
     not a JSON object, or has no array, yields nothing.  ``position_col``
     names an optional column holding the element's 0-based position in its
     array (the same item can be listed twice in one page).
+
+    A page beyond the size limit of a VARIANT is cut into the texts of its elements first.
     """
     body = F.col(body_col)
-    doc = pages.where(is_json_object(body)).select(*keep, F.try_parse_json(body).alias("_doc"))
-    items = F.try_variant_get("_doc", f"$.{collection}", "array<variant>")
+    parts = ", ".join(f"`{name}` {kind}" for name, kind in [(collection, "array<string>"), *((f, "string") for f in root_fields)])
+    doc = pages.where(is_json_object(body)).select(*keep, F.try_parse_json(body).alias("_whole"), body.alias("_text")).select(
+        *keep, "_whole", F.when(F.col("_whole").isNull(), F.from_json("_text", parts)).alias("_parts")
+    )
+    # Everything but the elements of an oversized page fits into a VARIANT again.
+    root = F.try_parse_json(F.to_json(F.struct(*[F.col("_parts").getField(f).alias(f) for f in root_fields])))
+    doc = doc.select(*keep, F.coalesce("_whole", root).alias("_doc"), "_parts")
+    items = F.coalesce(
+        F.try_variant_get("_doc", f"$.{collection}", "array<variant>"),
+        F.transform(F.col("_parts").getField(collection), F.try_parse_json),
+    )
     rows = doc.select(*keep, F.posexplode(items).alias("_pos", "_item"), "_doc")
     position = [F.col("_pos").alias(position_col)] if position_col else []
     return rows.select(

@@ -64,17 +64,20 @@ class Catalog:
 
 
 def refine_batches(
-    lake: Lake, spec: SilverSpec, catalog: Catalog, committed_at: str
+    lake: Lake, spec: SilverSpec, catalog: Catalog | None, committed_at: str
 ) -> Callable[[DataFrame, int], None]:
-    """The per-batch silver load: dedup, type, gate, quarantine, mask, store, audit."""
+    """The per-batch silver load: dedup, type, gate, quarantine, mask, store, audit.
+
+    Without a catalog the target has neither rules nor masks.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         files = None
         if FILE_PATH in batch.columns:
             files = batch.select(FILE_PATH, FILE_SIZE).distinct()
             batch = batch.drop(FILE_PATH, FILE_SIZE)
-        rule_set = catalog.rule_set(spec)
-        masks = layers.silver_masks(catalog.policies(), spec, batch)
+        rule_set = catalog.rule_set(spec) if catalog else None
+        masks = layers.silver_masks(catalog.policies(), spec, batch) if catalog else {}
         refined = layers.refine(batch, spec, rule_set, masks)
         gated = refined.gated.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).persist()
         now = F.lit(committed_at).cast("timestamp")
@@ -117,7 +120,7 @@ def with_file_sizes(stream: DataFrame) -> DataFrame:
 
 
 def silver_refine_stream(
-    lake: Lake, bronze_stream: DataFrame, spec: SilverSpec, catalog: Catalog, committed_at: str,
+    lake: Lake, bronze_stream: DataFrame, spec: SilverSpec, catalog: Catalog | None, committed_at: str,
     trigger: Trigger = Trigger(),
 ):
     """Run the silver load of ``spec`` over a bronze stream."""
