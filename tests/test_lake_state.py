@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import newest_first
-from tidemark.plans import jobs, refresh
+from tidemark.plans import jobs, pipelines, refresh
 from tidemark.plans.feeds import POSITIONS, QUOTES
 from tidemark.session import prepare, run_folder
 from tidemark.sources.lake import PROGRESS_TABLE, Lake
@@ -79,6 +79,13 @@ def without_rows(spark, small_data, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", ["client_portfolio", "silver_positions", "portfolio_refresh", "silver_quarantine", "quarantine_summary", "silver_positions_batched", "portfolio_snapshots"])
+@pytest.mark.parametrize("job", [
+    "capture_position_messages", "bronze_positions", "silver_positions", "rate_limited_silver_stream",
+])
+def test_streams_accept_inputs_without_rows(spark, without_rows, job):
+    assert getattr(pipelines, job)(spark, without_rows).count() == 0
+
+
+@pytest.mark.parametrize("job", ["client_portfolio", "portfolio_refresh", "silver_quarantine", "quarantine_summary", "silver_positions_batched", "portfolio_snapshots"])
 def test_jobs_accept_inputs_without_rows(spark, without_rows, job):
     assert getattr(jobs, job)(spark, without_rows).count() == 0

@@ -346,3 +346,29 @@ def test_history_catch_up_inserts_only_new_instants(spark):
     assert lake.snapshot("silver.t", "gold.t_hist", ["key"], 2, "2024-01-02") == 1
     got = rows(lake.read("gold.t_hist").select("snapshot_timestamp", "v"), "snapshot_timestamp")
     assert got == [(T(2024, 1, 1, 10, 2), 1), (T(2024, 1, 1, 10, 4), 2), (T(2024, 1, 1, 10, 6), 2)]
+
+
+def test_request_paths_with_loops_and_retries(spark):
+    from tidemark.plans.requests import followed_pages
+    from tidemark.session import run_folder
+    from tidemark.sources.lake import Lake
+
+    # Made-up pages: a long chain, a loop among pages of one instant, a retried page and a link to nowhere.
+    to = lambda url: f'<{url}>; rel="next"'
+    rows = [(i, f"a?page={i}", i, 100 + i, to(f"a?page={i + 1}") if i < 40 else None) for i in range(1, 41)]
+    rows += [(50, "b", 1, 5, to("b2")), (51, "b2", 2, 5, to("b3")), (52, "b3", 3, 5, to("b2"))]
+    rows += [(60, "c", 1, 10, to("c2")), (61, "c2", 2, 9, None), (63, "c2", 2, 12, to("gone")), (62, "c2", 2, 12, None), (64, "c", 1, 13, to("c2"))]
+    rows += [(70, "d", 1, 1, "next: d2"), (71, "d2", 2, 2, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, page int, s long, link_next string").withColumn("fetched_at", F.timestamp_seconds("s"))
+    found = {}
+    for r in followed_pages(pages, Lake(spark, run_folder(spark, "test-requests"))).orderBy("step").collect():
+        found.setdefault(r.request, []).append(r.page)
+    assert found == {1: list(range(1, 41)), 50: [50, 51, 52], 60: [60, 62], 64: [64], 70: [70]}
+
+
+def test_validity_periods_merge_equal_neighbours(spark):
+    from tidemark.operators.history import validity_periods
+
+    rows = [(1, 30, "b"), (1, 10, None), (1, 20, None), (1, 40, "b"), (1, 50, None), (2, 5, "x")]
+    periods = validity_periods(spark.createDataFrame(rows, "id int, at int, name string"), ["id"], "at", ["name"])
+    assert {tuple(r) for r in periods.collect()} == {(1, 10, 30, None), (1, 30, 50, "b"), (1, 50, None, None), (2, 5, None, "x")}

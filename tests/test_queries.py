@@ -15,8 +15,10 @@ from tidemark.plans import jobs, pipelines, reference_sql
 from tidemark.plans.broker import BrokerData
 from tidemark.plans import snapshots
 
+# Compared on whole-table figures below, and over a few days in test_daily_lake.py.
 LARGE = {"portfolio_snapshots", "client_value_history"}
-COMPARED = sorted(set(reference_sql.REFERENCE_QUERIES) - LARGE)
+DAILY = {"daily_lake_runs", "rejected_rows_by_batch"}
+COMPARED = sorted(set(reference_sql.REFERENCE_QUERIES) - LARGE - DAILY)
 
 
 def job(name):
@@ -100,6 +102,7 @@ DIRTY = [
     "decode_position_bodies", "cast_failure_report", "quarantine_summary", "mask_investor_pii",
     "advance_client_watermark", "silver_positions_batched", "portfolio_as_of", "silver_quarantine",
     "land_quote_pages", "client_profile", "value_change_by_cause", "quote_history_as_of", "implied_trades",
+    "client_profile_history", "quote_range_feed", "quote_request_gaps",
 ]
 
 

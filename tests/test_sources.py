@@ -63,7 +63,7 @@ def test_flatten_ignores_non_objects_and_missing_arrays(spark):
 def test_quoted_csv_keeps_empty_text_apart_from_null(spark):
     path = tempfile.mkdtemp(prefix="tidemark-csv-") + "/raw"
     df = spark.createDataFrame(
-        [("", None, 'a"b\\c', "x,y", "2024-01-01"), (" ", "", "é", "two\nlines", "2024-01-02")],
+        [("", None, 'a"b\\c', "x,y", "2024-01-01"), (" ", "", "é", "two\nlines", "2024-01-02"), ("\\N", None, "\\", "\\\\N", "2024-01-02")],
         "a string, b string, c string, d string, dat_ref_carga string",
     ).withColumn("dat_ref_carga", F.to_date("dat_ref_carga"))
     landing.land_csv(df, path)

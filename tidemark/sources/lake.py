@@ -65,6 +65,13 @@ class Lake:
             out.close()
             self._schemas[table] = schema
 
+    def declare(self, table: str, schema: StructType) -> None:
+        """Make a table that may stay without rows, so that others can read and stream it."""
+        if not self.exists(table):
+            fs, path = self._file(self.path(table))
+            fs.mkdirs(path)
+            self._remember(table, schema)
+
     def _schema(self, table: str) -> StructType | None:
         if table not in self._schemas:
             fs, path = self._file(f"{self.root}/_schemas/{table}.json")

@@ -20,7 +20,7 @@ from tidemark.operators.privacy import policy_status
 from tidemark.operators.quality import PASSED, RuleSet, quarantine_records, resolve_rules, rule_set_for
 from tidemark.plans import layers
 from tidemark.plans.feeds import SilverSpec
-from tidemark.sources.lake import BATCH_ID, Lake
+from tidemark.sources.lake import BATCH_ID, COMMITTED_AT, Lake
 from tidemark.streaming.runner import Trigger, run_to_end, start_batches
 
 RULES_TABLE = "mngt.dq_rule_stmt"
@@ -30,6 +30,10 @@ POLICIES_TABLE = "mngt.pii_table_config"
 QUARANTINE_TABLE = "mngt.dq_rejected_rows"
 BATCH_LOG_TABLE = "mngt.silver_batches"
 
+BATCH_LOG_SCHEMA = (
+    "target_table string, batch_id bigint, gate_input bigint, passed bigint, rejected bigint, filter_stmt string, masks string"
+)
+
 FILE_PATH = "_file_path"
 FILE_SIZE = "_file_size"
 
@@ -101,8 +105,7 @@ def refine_batches(
                 [(spec.target_table, batch_id, counts["gate_input"], counts["passed"],
                   counts["gate_input"] - counts["passed"], rule_set.filter_stmt if rule_set else None,
                   ", ".join(f"{c}:{op}" for c, op in sorted(masks.items())))],
-                "target_table string, batch_id bigint, gate_input bigint, passed bigint, rejected bigint, "
-                "filter_stmt string, masks string",
+                BATCH_LOG_SCHEMA,
             )
             if files is not None:
                 sizes = files.agg(F.count("*").alias("files"), F.sum(FILE_SIZE).alias("bytes"), F.max(FILE_SIZE).alias("largest_file")).first()
@@ -124,6 +127,10 @@ def silver_refine_stream(
     trigger: Trigger = Trigger(),
 ):
     """Run the silver load of ``spec`` over a bronze stream."""
+    layout = layers.type_columns(bronze_stream, spec).select(
+        *spec.columns, *(F.lit(None).cast("timestamp").alias(c) for c in ("process_timestamp", COMMITTED_AT)), F.lit(0).cast("bigint").alias(BATCH_ID)
+    )
+    lake.declare(spec.target_table, layout.schema)
     query = start_batches(
         bronze_stream, f"silver_{spec.entity}", lake.checkpoint(spec.target_table),
         refine_batches(lake, spec, catalog, committed_at), trigger,
@@ -158,4 +165,7 @@ def current_silver(lake: Lake, spec: SilverSpec) -> DataFrame:
 
 
 def batch_log(lake: Lake) -> DataFrame:
+    """One row per micro-batch; files and bytes are there if the stream carried them."""
+    if not lake.exists(BATCH_LOG_TABLE):
+        return lake.spark.createDataFrame([], BATCH_LOG_SCHEMA + ", files bigint, bytes bigint, largest_file bigint")
     return lake.read(BATCH_LOG_TABLE).drop("_target", "_batch")
