@@ -28,10 +28,10 @@ def flatten_collection(
     names an optional column holding the element's 0-based position in its
     array (the same item can be listed twice in one page).
 
-    A page beyond the size limit of a VARIANT is cut into the texts of its elements first.
+    A page beyond the size limit of a VARIANT is read as one VARIANT per element.
     """
     body = F.col(body_col)
-    parts = ", ".join(f"`{name}` {kind}" for name, kind in [(collection, "array<string>"), *((f, "string") for f in root_fields)])
+    parts = ", ".join(f"`{name}` {kind}" for name, kind in [(collection, "array<variant>"), *((f, "string") for f in root_fields)])
     doc = pages.where(is_json_object(body)).select(*keep, F.try_parse_json(body).alias("_whole"), body.alias("_text")).select(
         *keep, "_whole", F.when(F.col("_whole").isNull(), F.from_json("_text", parts)).alias("_parts")
     )
@@ -40,7 +40,7 @@ def flatten_collection(
     doc = doc.select(*keep, F.coalesce("_whole", root).alias("_doc"), "_parts")
     items = F.coalesce(
         F.try_variant_get("_doc", f"$.{collection}", "array<variant>"),
-        F.transform(F.col("_parts").getField(collection), F.try_parse_json),
+        F.col("_parts").getField(collection),
     )
     rows = doc.select(*keep, F.posexplode(items).alias("_pos", "_item"), "_doc")
     position = [F.col("_pos").alias(position_col)] if position_col else []
