@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PASSED = "_passed"
+#: How rejected rows are written as JSON, and read back.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -100,10 +102,7 @@ def quality_gate(df: DataFrame, rule_set: RuleSet | None) -> tuple[DataFrame, Da
 
 def row_to_json(columns: Sequence[str]) -> Column:
     """The named columns as one JSON object, every null written as null."""
-    return F.to_json(
-        F.struct(*[F.col(c) for c in columns]),
-        {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
-    )
+    return F.to_json(F.struct(*[F.col(c) for c in columns]), JSON_OPTIONS)
 
 
 def quarantine_records(

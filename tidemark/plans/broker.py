@@ -36,9 +36,22 @@ class BrokerData:
 
     # -------------------------------------------------------- governance
 
+    @cached_property
+    def rules(self) -> DataFrame:
+        return self.table("quality_rules")
+
+    def with_rule_edits(self, edits: dict[int, bool]) -> BrokerData:
+        """The same inputs with rules switched on or off by id; unknown ids change nothing."""
+        edited = BrokerData(self.spark, self.data_dir, self.now_text, self.only)
+        active = F.col("active")
+        for id_stmt, on in edits.items():
+            active = F.when(F.col("id_stmt") == id_stmt, on).otherwise(active)
+        edited.rules = self.rules.withColumn("active", active)
+        return edited
+
     @cached_property
     def resolved_rules(self) -> DataFrame:
-        return resolve_rules(self.table("quality_rules"), self.table("quality_targets"), self.table("quality_links"))
+        return resolve_rules(self.rules, self.table("quality_targets"), self.table("quality_links"))
 
     @cached_property
     def compiled_rules(self) -> DataFrame:

@@ -10,6 +10,7 @@ last refresh, the snapshot spacing) have documented defaults.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 
@@ -20,8 +21,9 @@ from tidemark.functions.masking import mask_column
 from tidemark.operators import history, monitoring, privacy, progress
 from tidemark.operators.dedup import latest_per_key, newest_first
 from tidemark.operators.quality import PASSED, failed_rule_counts, gate_flag, quarantine_records
-from tidemark.plans import daily, layers, portfolio, refresh, reports, requests, snapshots
+from tidemark.plans import corrections, daily, layers, portfolio, refresh, reports, requests, returns, snapshots
 from tidemark.plans.broker import BrokerData
+from tidemark.plans.corrections import REJECTS_TABLE
 from tidemark.plans.feeds import INVESTOR_COLUMNS, INVESTORS, POSITIONS, POSTAL_CODES, QUOTES, SILVER_SPECS, SilverSpec
 from tidemark.session import prepare, run_folder
 from tidemark.sources.lake import AUDIT_TABLE, BATCH_ID, COMMITTED_AT, PROGRESS_KEYS, PROGRESS_TABLE, Lake
@@ -46,9 +48,13 @@ REFRESH_CUT = "2024-03-20 00:00:00"
 
 # Load date whose batches run a second time.
 RETRIED_DAY = "2024-03-15"
+# The client rule that is switched off before rejected rows are judged again, and the rule edits of a rebuild.
+RETIRED_RULE = 13
+RULE_EDITS = {4: True, 13: False, 14: True}
+# First and last day over which returns are followed.
+RETURN_DAYS = ("2024-03-02", "2024-03-31")
 
 GOLD_KEYS = ("client_id", "stock_symbol")
-REJECTS_TABLE = "mngt.dq_rejected_rows"
 REJECTS_SCHEMA = (
     "origin_table string, id_tbl_qlty int, filter_stmt string, json_rejected_row string, process_timestamp timestamp"
 )
@@ -185,9 +191,14 @@ def quote_history_as_of(spark: SparkSession, data_dir: str, at: str = AS_OF) ->
 
 
 def _silver_load(spark: SparkSession, data_dir: str, spec: SilverSpec, now: str) -> DataFrame:
-    """One silver load: refine the feed as one batch, quarantine, upsert, audit."""
-    data = _data(spark, data_dir, now)
     lake = Lake(spark, run_folder(spark, f"silver-{spec.entity}"))
+    _load_silver(lake, _data(spark, data_dir, now), spec)
+    return lake.current(spec.target_table, spec.keys).select(*spec.columns)
+
+
+def _load_silver(lake: Lake, data: BrokerData, spec: SilverSpec) -> None:
+    """One silver load: refine the feed as one batch, quarantine, upsert, audit."""
+    now = data.now_text
     refined = data.refined(spec)
     gated = refined.gated.persist()
     try:
@@ -202,7 +213,53 @@ def _silver_load(spark: SparkSession, data_dir: str, spec: SilverSpec, now: str)
         gated.unpersist()
     written = lake.read(spec.target_table)
     lake.record_load(spec.target_table, 0, now, "MERGE", written.count())
-    return lake.current(spec.target_table, spec.keys).select(*spec.columns)
+
+
+def replay_rejected_clients(spark: SparkSession, data_dir: str, rule: int = RETIRED_RULE, now: str = RUN_TIME) -> DataFrame:
+    """Silver clients after the rule ``rule`` was switched off and the quarantined rows were judged again."""
+    data, lake = _data(spark, data_dir, now), Lake(spark, run_folder(spark, "replay-clients"))
+    _load_silver(lake, data, INVESTORS)
+    corrections.replay_rejected(lake, data.with_rule_edits({rule: False}), INVESTORS, batch_id=1)
+    return corrections.current_with_origin(lake, INVESTORS)
+
+
+def rebuild_after_rule_edit(
+    spark: SparkSession, data_dir: str, edits: dict[int, bool] | None = None, now: str = RUN_TIME
+) -> DataFrame:
+    """Keys that come or go when all of silver is built again under edited rules (id to on or off).
+
+    The rebuilt tables lie beside the old ones, so readers of these keep whole tables, and a rebuild
+    that was cut short leaves nothing half done.
+    """
+    data, root = _data(spark, data_dir, now), run_folder(spark, "rule-edit")
+    edited = data.with_rule_edits(RULE_EDITS if edits is None else edits)
+    before, after = Lake(spark, f"{root}/loaded"), Lake(spark, f"{root}/rebuilt")
+    after.overwrite(edited.rules, "mngt.dq_rule_stmt")
+    loads = [(lake, rules, spec) for lake, rules in ((before, data), (after, edited)) for spec in SILVER_SPECS]
+    # The tables do not depend on one another.
+    with ThreadPoolExecutor(len(SILVER_SPECS)) as pool:
+        list(pool.map(lambda load: _load_silver(*load), loads))
+    return corrections.changed_keys(before, after)
+
+
+def customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts of one person: clients linked by document, or by e-mail and phone, and so on along the chain.
+
+    Clear values are compared but never stored: the tables of the search hold ids alone.
+    """
+    data, lake = _data(spark, data_dir), Lake(spark, run_folder(spark, "customers"))
+    clients = layers.refine(data.bronze_investors(), INVESTORS, data.rule_set(INVESTORS), {}).passed
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        lake.overwrite(df, f"work.{name}")
+        return lake.read(f"work.{name}")
+
+    return portfolio.customer_groups(clients, store)
+
+
+def client_returns(spark: SparkSession, data_dir: str, first_day: str = RETURN_DAYS[0], last_day: str = RETURN_DAYS[1]) -> DataFrame:
+    """How each client's holdings did from day to day, whatever was bought or sold meanwhile."""
+    return returns.client_returns(_data(spark, data_dir), first_day, last_day)
 
 
 def silver_quotes(spark: SparkSession, data_dir: str, now: str = RUN_TIME) -> DataFrame:

@@ -9,10 +9,13 @@ under the broadcast threshold and otherwise splits skewed symbol partitions
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_per_key, newest_first
+from tidemark.operators.groups import linked_groups, shared_value_links
 
 GOLD_COLUMNS = ("client_id", "stock_symbol", "stock_name", "quantity", "market_price", "total_value")
 
@@ -242,3 +245,26 @@ def implied_trades(decoded: DataFrame, quotes: DataFrame) -> DataFrame:
             (traded.cast("decimal(11,0)") * F.col("price")).cast("decimal(33,3)").alias("traded_value"),
         )
     )
+
+
+def customer_groups(clients: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Per client, the least client id among the accounts of the same person, and their number.
+
+    Accounts belong together if they share type and number of a document, or both e-mail and phone.
+    Numbers compare by their digits, e-mails without case and outer spaces; missing or empty values
+    link nobody.  ``store`` keeps intermediate tables, which hold ids only.
+    """
+    digits = {c: F.regexp_replace(c, "[^0-9]", "") for c in ("doc_number", "phone")}
+    document = [F.col("doc_type"), digits["doc_number"]]
+    contact = [F.lower(F.trim("email")), digits["phone"]]
+
+    def value(kind: str, parts: list[Column]) -> Column:
+        # to_json keeps the parts apart; the digest keeps rows that are shuffled short.
+        whole = (parts[0] != "") & (parts[1] != "")
+        return F.when(whole, F.sha2(F.to_json(F.array(F.lit(kind), *parts)), 256))
+
+    values = clients.select("id", F.explode(F.array(value("document", document), value("contact", contact))).alias("value"))
+    groups = linked_groups(shared_value_links(values.where("value IS NOT NULL")), store)
+    customers = clients.select("id").join(groups, "id", "left").select("id", F.coalesce("root", "id").alias("customer_id"))
+    sizes = customers.groupBy("customer_id").agg(F.count("*").alias("accounts"))
+    return customers.join(sizes, "customer_id").select("id", "customer_id", "accounts")

@@ -982,3 +982,69 @@ REFERENCE_QUERIES.update(
         "quote_request_gaps": QUOTE_REQUEST_GAPS,
     }
 )
+
+# Rule 13 (income_not_negative) switched off.
+CLIENTS_RULES_EDITED = "coalesce((id IS NOT NULL) AND (name IS NOT NULL AND trim(name) <> '') AND (updatetime IS NOT NULL), false)"
+
+REPLAY_REJECTED_CLIENTS = f"""WITH {SILVER_CLIENTS}
+SELECT * EXCLUDE (_passed), NOT _passed AS replayed FROM masked_clients WHERE {CLIENTS_RULES_EDITED}"""
+
+# The kept rows do not depend on the rules: a key comes or goes where its row is judged differently.
+REBUILD_AFTER_RULE_EDIT = f"""WITH {SILVER_QUOTES},{SILVER_CLIENTS},{SILVER_CEPS}, judged AS (
+  SELECT 'silver.ceps' AS table_name, CAST(NULL AS INTEGER) AS client_id, cep AS code,
+         {CEPS_RULES} AS passed, {CEPS_RULES} AND coalesce(ddd < 77, false) AS passes FROM kept_ceps
+  UNION ALL SELECT 'silver.clients', id, NULL, _passed, {CLIENTS_RULES_EDITED} FROM masked_clients
+  UNION ALL SELECT 'silver.stockquotes', NULL, symbol, {QUOTES_RULES}, {QUOTES_RULES} AND coalesce(regularMarketPrice > 0, false)
+  FROM kept_quotes
+)
+SELECT table_name, client_id, code, CASE WHEN passes THEN 'added' ELSE 'removed' END FROM judged WHERE passed <> passes"""
+
+CUSTOMER_GROUPS = f"""WITH RECURSIVE {SILVER_CLIENTS}, clear AS (
+  SELECT id, doc_type, regexp_replace(doc_number, '[^0-9]', '', 'g') AS doc, lower(trim(email)) AS email,
+         regexp_replace(phone, '[^0-9]', '', 'g') AS phone
+  FROM kept_clients WHERE {CLIENTS_RULES}
+), links AS (
+  SELECT a.id AS a, b.id AS b FROM clear a JOIN clear b ON a.doc_type = b.doc_type AND a.doc = b.doc
+  WHERE a.doc <> '' AND a.doc_type <> ''
+  UNION SELECT a.id, b.id FROM clear a JOIN clear b ON a.email = b.email AND a.phone = b.phone WHERE a.email <> '' AND a.phone <> ''
+), reached AS (
+  SELECT id AS a, id AS b FROM clear UNION SELECT reached.a, links.b FROM reached JOIN links ON reached.b = links.a
+), customers AS (SELECT a AS id, min(b) AS customer_id FROM reached GROUP BY a)
+SELECT id, customer_id, count(*) OVER (PARTITION BY customer_id) AS accounts FROM customers"""
+
+# Every day is worked out from all rows known by then.
+CLIENT_RETURNS = f"""WITH {SILVER_ORDERS},{SILVER_QUOTES}, days AS (
+  SELECT CAST(unnest(range(DATE '2024-03-02', DATE '2024-04-01', INTERVAL 1 DAY)) AS DATE) AS "day"
+), held AS (
+  SELECT * FROM (
+    SELECT "day", o.* FROM days JOIN typed_orders o ON o.dat_ref_carga < "day" WHERE "day" < '2024-03-31'
+    QUALIFY row_number() OVER (PARTITION BY "day", clientId, symbol
+                               ORDER BY "timestamp" DESC NULLS LAST, SequenceNumber DESC{ORDERS_REST}) = 1
+  ) WHERE {ORDERS_RULES}
+), priced AS (
+  SELECT "day", symbol, regularMarketPrice AS price FROM (
+    SELECT "day", q.* FROM days JOIN typed_quotes q ON q.fetched_at < "day"
+    QUALIFY row_number() OVER (PARTITION BY "day", symbol
+                               ORDER BY requestedAt DESC NULLS LAST, page_id DESC, result_index DESC{QUOTES_REST}) = 1
+  ) WHERE {QUOTES_RULES}
+), valued AS (
+  SELECT h.clientId, h."day", sum(h.quantity * a.price) FILTER (b.price IS NOT NULL) AS opening,
+         sum(h.quantity * b.price) FILTER (a.price IS NOT NULL) AS closing
+  FROM held h LEFT JOIN priced a ON a.symbol = h.symbol AND a."day" = h."day"
+              LEFT JOIN priced b ON b.symbol = h.symbol AND b."day" = h."day" + 1
+  GROUP BY ALL
+), ratios AS (
+  SELECT clientId, "day", CASE WHEN opening > 0 THEN CAST(closing AS DOUBLE) / CAST(opening AS DOUBLE) END AS ratio FROM valued
+)
+SELECT clientId, count(ratio), coalesce(list_reduce(list(ratio ORDER BY "day") FILTER (ratio IS NOT NULL), lambda x, y: x * y), 1.0),
+       min(ratio)
+FROM ratios GROUP BY clientId"""
+
+REFERENCE_QUERIES.update(
+    {
+        "replay_rejected_clients": REPLAY_REJECTED_CLIENTS,
+        "rebuild_after_rule_edit": REBUILD_AFTER_RULE_EDIT,
+        "customer_groups": CUSTOMER_GROUPS,
+        "client_returns": CLIENT_RETURNS,
+    }
+)
