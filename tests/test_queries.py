@@ -103,7 +103,7 @@ DIRTY = [
     "advance_client_watermark", "silver_positions_batched", "portfolio_as_of", "silver_quarantine",
     "land_quote_pages", "client_profile", "value_change_by_cause", "quote_history_as_of", "implied_trades",
     "client_profile_history", "quote_range_feed", "quote_request_gaps",
-    "replay_rejected_clients", "rebuild_after_rule_edit", "customer_groups", "client_returns",
+    "replay_rejected_clients", "rebuild_after_rule_edit", "customer_groups", "client_returns", "position_event_log",
 ]
 
 

@@ -134,3 +134,27 @@ def test_a_retried_batch_replaces_its_own_output(spark):
     assert lake.read(POSITIONS.target_table).count() == 1
     assert lake.read(QUARANTINE_TABLE).count() == 1
     assert lake.audit().where("table_name = 'silver.orders'").count() == 1
+
+
+def test_log_keeps_each_message_once_when_a_load_is_retried(spark, small_data):
+    """Three load dates, the second of them written twice, and a micro-batch that runs again."""
+    from tidemark.plans.broker import BrokerData
+    from tidemark.plans.feeds import POSITIONS
+    from tidemark.session import prepare
+    from tidemark.streaming import event_log
+    from tidemark.streaming.silver import Catalog
+
+    now, days = "2024-04-01 00:00:00", ["2024-03-02", "2024-03-03", "2024-03-04"]
+    data, lake = BrokerData(prepare(spark), small_data, now), Lake(spark, run_folder(spark, "test-event-log"))
+    catalog = Catalog(lake)
+    catalog.store(*(data.table(t) for t in ("quality_rules", "quality_targets", "quality_links", "masking_policies")))
+    bronze = data.bronze_positions_by_day().where(F.col("dat_ref_carga").cast("string").isin(days))
+    accepted, failed = event_log.log_tables(POSITIONS)
+    for day in [days[0], days[1], days[1], days[2]]:
+        lake.replace_partitions(bronze.where(F.col("dat_ref_carga") == day), POSITIONS.source_table, ["dat_ref_carga"])
+        event_log.log_messages(lake, POSITIONS, catalog, "SequenceNumber", "dat_ref_carga", now)
+    write = event_log.append_once(lake, POSITIONS, catalog, "SequenceNumber", "dat_ref_carga", now)
+    write(bronze.where(F.col("dat_ref_carga") == days[2]), 3)
+    logged = [r[0] for t in (accepted, failed) for r in lake.read(t).select("SequenceNumber").collect()]
+    assert sorted(logged) == sorted(r[0] for r in bronze.select("SequenceNumber").distinct().collect())
+    assert lake.read(failed).count() > 0

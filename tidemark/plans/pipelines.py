@@ -32,6 +32,7 @@ from tidemark.session import prepare, run_folder
 from tidemark.sources import landing
 from tidemark.sources.lake import PROGRESS_KEYS, PROGRESS_TABLE, Lake
 from tidemark.sources.tables import stream_table
+from tidemark.streaming import event_log
 from tidemark.streaming.bronze import BronzeSpec, bronze_ingest, file_lineage, read_bronze, start_bronze_stream
 from tidemark.streaming.runner import Trigger, run_to_end
 from tidemark.streaming.silver import Catalog, batch_log, current_silver, silver_refine_stream, with_file_sizes
@@ -327,6 +328,22 @@ def silver_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_silver(lake, POSITIONS)
 
 
+def position_event_log(spark: SparkSession, data_dir: str, retried: str = FIRST_ARRIVAL_END) -> DataFrame:
+    """Every accepted position message once, although the bronze load of the date ``retried`` ran twice.
+
+    Bronze holds one partition for each load date.  The log reads those up to ``retried``, then that
+    date's rewritten files, then the later dates, each time restarting from its checkpoint.
+    """
+    data, lake = _start(spark, data_dir, "event-log")
+    catalog, bronze = _store_catalog(data, lake), data.bronze_positions_by_day()
+    lake.declare(POSITIONS.source_table, bronze.schema)
+    for arrived in ("<=", "=", ">"):
+        lake.replace_partitions(bronze.where(f"dat_ref_carga {arrived} DATE'{retried}'"), POSITIONS.source_table, ["dat_ref_carga"])
+        event_log.log_messages(lake, POSITIONS, catalog, "SequenceNumber", "dat_ref_carga", data.now_text)
+    accepted, _ = event_log.log_tables(POSITIONS)
+    return lake.read(accepted).select("SequenceNumber", "clientId", "symbol", "quantity", "timestamp")
+
+
 # ------------------------------------------------------- extract and layout
 
 

@@ -1040,8 +1040,12 @@ SELECT clientId, count(ratio), coalesce(list_reduce(list(ratio ORDER BY "day") F
        min(ratio)
 FROM ratios GROUP BY clientId"""
 
+POSITION_EVENT_LOG = f"""WITH {BRONZE_ORDERS}
+SELECT DISTINCT SequenceNumber, clientId, symbol, quantity, "timestamp" FROM typed_orders WHERE {ORDERS_RULES}"""
+
 REFERENCE_QUERIES.update(
     {
+        "position_event_log": POSITION_EVENT_LOG,
         "replay_rejected_clients": REPLAY_REJECTED_CLIENTS,
         "rebuild_after_rule_edit": REBUILD_AFTER_RULE_EDIT,
         "customer_groups": CUSTOMER_GROUPS,
