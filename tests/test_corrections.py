@@ -50,6 +50,16 @@ def test_replay_equals_a_load_without_the_rule_and_repeats_nothing(spark, poor_c
     assert lake.audit().where("operation = 'REPLAY'").agg(F.sum("num_output_rows")).first()[0] == replayed
 
 
+def test_corrections_accept_inputs_without_rows(spark, small_data, tmp_path):
+    for file in os.listdir(small_data):
+        if file.startswith(("quality_", "masking_")):
+            os.symlink(f"{small_data}/{file}", tmp_path / file)
+        elif file.startswith(("position_messages", "quote_pages", "investor_rows", "postal_rows")):
+            spark.read.parquet(f"{small_data}/{file}").limit(0).write.parquet(str(tmp_path / file))
+    for job in (jobs.replay_rejected_clients, jobs.rebuild_after_rule_edit, jobs.customer_groups):
+        assert job(spark, str(tmp_path)).count() == 0
+
+
 def test_groups_follow_long_chains_and_shared_values(spark):
     order = list(range(60))
     random.Random(5).shuffle(order)

@@ -80,12 +80,12 @@ def without_rows(spark, small_data, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", [
-    "capture_position_messages", "bronze_positions", "silver_positions", "rate_limited_silver_stream",
+    "capture_position_messages", "bronze_positions", "silver_positions", "rate_limited_silver_stream", "position_event_log",
 ])
 def test_streams_accept_inputs_without_rows(spark, without_rows, job):
     assert getattr(pipelines, job)(spark, without_rows).count() == 0
 
 
-@pytest.mark.parametrize("job", ["client_portfolio", "portfolio_refresh", "silver_quarantine", "quarantine_summary", "silver_positions_batched", "portfolio_snapshots"])
+@pytest.mark.parametrize("job", ["client_portfolio", "portfolio_refresh", "silver_quarantine", "quarantine_summary", "silver_positions_batched", "portfolio_snapshots", "client_returns"])
 def test_jobs_accept_inputs_without_rows(spark, without_rows, job):
     assert getattr(jobs, job)(spark, without_rows).count() == 0
