@@ -54,6 +54,13 @@ def test_counts_and_verdicts(spark):
     assert without == 0
 
 
+def test_blank_texts_may_have_labels(spark):
+    docs = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, " \n ", None), (4, "a b", "en")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 5)], "doc_id long, quality int")
+    found = {r.doc_id: (r.n_words, r.base_failed, r.kept) for r in quality_verdicts(docs, labels).collect()}
+    assert found == {1: (0, True, False), 2: (0, True, False), 3: (0, True, False), 4: (2, True, False)}
+
+
 def test_binomial_tail_is_exact(spark):
     for k, n, p in ((0, 10, 0.2), (3, 40, 0.1), (25, 700, 0.05), (90, 2500, 0.04)):
         exact = sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1))

@@ -22,11 +22,11 @@ _SPACE = r"[\\x20\\x09-\\x0D]"
 
 #: Rule name -> share of the text; NULL (nothing to measure) never rejects.
 RULES = {
-    "symbols": "n_symbols / word_chars",
-    "exclamations": "n_marks / n_words",
-    "capitals": "n_capitals / word_chars",
-    "repeated_lines": "n_dup_lines / n_lines",
-    "repeated_words": "n_repeat_words / n_words",
+    "symbols": "try_divide(n_symbols, word_chars)",
+    "exclamations": "try_divide(n_marks, n_words)",
+    "capitals": "try_divide(n_capitals, word_chars)",
+    "repeated_lines": "try_divide(n_dup_lines, n_lines)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
 }
 #: Cutoffs tried for every rule, from lenient to strict.
 CUTOFFS = [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.12, 0.1, 0.08, 0.06, 0.05, 0.04, 0.03, 0.02, 0.01]
