@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.plans.feeds import POSITIONS
 from tidemark.session import run_folder
 from tidemark.sources.lake import Lake
-from tidemark.streaming.bronze import bronze_ingest, read_bronze
+from tidemark.streaming.bronze import append_batches, bronze_ingest, read_bronze
 from tidemark.streaming.runner import Trigger
 from tidemark.streaming.silver import Catalog, batch_log, current_silver, silver_refine_stream
 
@@ -56,6 +56,14 @@ def test_bronze_restart_adds_nothing(spark):
     assert audit.count() == 2
 
 
+def test_large_batches_are_written_by_the_tasks_that_read_them(spark):
+    lake = Lake(spark, run_folder(spark, "test-bronze-batch"))
+    for _ in range(2):  # a retried batch replaces its own rows
+        append_batches(lake, "bronze.t", "2024-04-01")(spark.range(0, 4000, numPartitions=4), 0)
+    assert read_bronze(lake, "bronze.t").groupBy(F.input_file_name()).count().toDF("file", "rows").agg(F.count("*"), F.max("rows")).first() == (4, 1000)
+    assert [r.num_output_rows for r in lake.audit().collect()] == [4000]
+
+
 def test_running_stream_picks_up_rule_edits_at_the_next_batch(spark):
     lake = Lake(spark, run_folder(spark, "test-rules"))
     catalog = store_catalog(spark, lake)
