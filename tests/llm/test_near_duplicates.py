@@ -103,3 +103,22 @@ def test_many_copies_just_below_the_limit(spark, monkeypatch):
     assert 10 < sum(kept for *_, kept in expected) < 90
     docs = spark.createDataFrame([(i, text, "x", 1) for i, text in rows], SCHEMA).repartition(4)
     assert {tuple(r) for r in near_duplicates(docs).collect()} == expected
+
+
+def test_copies_that_fall_short_are_sent_once_per_tile(spark, monkeypatch):
+    # Invented copies of one text with so many changed words that hardly any pair reaches the limit.
+    stored, store = [], near_duplicates_module.Workspace.store
+    monkeypatch.setattr(near_duplicates_module.Workspace, "store", lambda work, df: stored.append(store(work, df)) or stored[-1])
+    rng = random.Random(9)
+    rows = []
+    for i in range(120):
+        words = [f"w{k}" for k in range(300)]
+        for k in rng.sample(range(2, 298, 5), 5):
+            words[k] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame([(i, text, "x", 1) for i, text in rows], SCHEMA).repartition(4)
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == brute_force(rows)
+    # Rows per key at most: 60 keys for each text, not one row for each of its pairs.
+    per_key = [df.groupBy("key", "id").count().agg({"count": "max"}).first()[0] for df in stored if {"key", "id"} <= set(df.columns)]
+    assert max(filter(None, per_key)) == 1
+    assert all("key" not in df.columns for df in stored if {"a", "b"} <= set(df.columns))

@@ -14,21 +14,22 @@ def components(links: DataFrame, work: Workspace) -> DataFrame:
     ``links`` has columns ``a`` and ``b``.  Each pass points all neighbours of a
     row at the smallest of them, in both directions, until every component is a
     star around its smallest id; the passes needed grow with the logarithm of the
-    longest chain.
+    longest chain.  No side of a join passes through the driver, however few passes
+    or links there are.
     """
     edges = work.store(
         links.where("a != b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
     )
     before = None
     while True:
-        both = edges.union(edges.select("lo", "hi")).toDF("u", "v")
+        both = edges.selectExpr("inline(array(struct(hi AS u, lo AS v), struct(lo AS u, hi AS v)))")
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        upward = both.join(least, "u").where("v > u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+        upward = both.join(least.hint("merge"), "u").where("v > u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
         least = upward.groupBy("hi").agg(F.min("lo").alias("m"))
-        downward = upward.join(least, "hi")
         edges = work.store(
-            downward.select("hi", F.col("m").alias("lo"))
-            .union(downward.where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+            upward.join(least.hint("merge"), "hi")
+            .selectExpr("inline(array(struct(hi, m AS lo), struct(lo AS hi, m AS lo)))")
+            .where("hi != lo")
             .distinct()
         )
         state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(hi, lo))")).first()

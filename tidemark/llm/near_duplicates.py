@@ -38,9 +38,8 @@ LEAST_PERCENT = 80
 #: Rows that share a key are compared by a longer signature of one bit per hash, kept in
 #: 16 longs.  At most ``MISSED`` of the pairs with the wanted similarity are lost by that.
 LONGS, MISSED = 16, 2e-6
-#: Rows of a key that are compared with as many others at once by signature, and how much finer
-#: the groups are in which full sets are compared.
-TILE, FINER = 1024, 8
+#: Rows of a key that are compared with as many others at once.
+TILE = 1024
 _NEAR_COLUMNS = [f"bits{i}" for i in range(LONGS)] + [f"chunk{i}" for i in range(CHUNKS)]
 _BIT_SEEDS = np.random.default_rng(8).integers(1, 2**63, (2, 64 * LONGS), dtype=np.uint64)
 
@@ -128,30 +127,6 @@ def _confirm(percent: int):
     return compare
 
 
-def _confirm_tiles(percent: int):
-    """As ``_confirm``, for rows sorted so that each tile's sets come before the pairs to compare."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, sets = None, {}
-        for batch in batches:
-            linked = []
-            columns = (batch.column(c) for c in ("tile", "a", "b", "shingles"))
-            for tile, a, b, shingles in zip(*(c.to_pylist() for c in columns), strict=True):
-                if tile != current:
-                    current, sets = tile, {}
-                if b is None:
-                    sets[a] = np.frombuffer(shingles, np.uint64)
-                    continue
-                x, y = sorted((sets[a], sets[b]), key=len)
-                at = np.searchsorted(y, x)
-                shared = np.count_nonzero(y[np.minimum(at, len(y) - 1)] == x)
-                if 100 * shared >= percent * (len(x) + len(y) - shared):
-                    linked.append((a, b))
-            yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in linked], pa.schema([("a", pa.int64()), ("b", pa.int64())]))
-
-    return compare
-
-
 def _distance(a: str, b: str) -> str:
     """SQL: in how many bits two rows' longer signatures differ."""
     return " + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in _NEAR_COLUMNS[:LONGS])
@@ -188,8 +163,8 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _pairs(percent: int):
-    """Pairs of a tile that may be similar enough, each under the first key that it has in common."""
+def _pairs(rows: pa.Table, percent: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Per tile, its range of rows and the pairs in it that may be similar enough, each under the first key in common."""
     tops = np.uint64(sum(1 << (LANE_BITS * (lane + 1) - 1) for lane in range(LANES)))
     below = np.uint64(sum((2 ** (LANE_BITS - 1) - 1) << (LANE_BITS * lane) for lane in range(LANES)))
     apart = _bits_apart(percent)
@@ -217,24 +192,56 @@ def _pairs(percent: int):
         x, y = x[first], y[first]
         distance = sum(np.bitwise_count(near[x, i] ^ near[y, i]).astype(np.int32) for i in range(LONGS))
         close = distance <= apart
-        return ids[x[close]], ids[y[close]]
+        return x[close], y[close]
+
+    tile, key, slot, ids, component, n = (rows.column(c).to_numpy() for c in ("tile", "key", "slot", "id", "component", "n"))
+    near = np.column_stack([rows.column(c).to_numpy().view(np.uint64) for c in _NEAR_COLUMNS])
+    cuts = [0, *(np.flatnonzero(np.diff(tile)) + 1), len(tile)]
+    for i, j in zip(cuts[:-1], cuts[1:], strict=True):
+        if j - i > 1:
+            x, y = in_tile(int(key[i]), slot[i:j], ids[i:j], component[i:j], n[i:j], near[i:j])
+            if len(x):
+                yield i, j, x, y
+
+
+def _in_doubt(percent: int):
+    """Rows of each tile that its signatures pair with another one: once each, however many pairs they make."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            ids = rows.column("id").to_numpy()
+            for i, _, x, y in _pairs(rows, percent):
+                paired = i + np.union1d(x, y)
+                paired = paired[np.unique(ids[paired], return_index=True)[1]]
+                yield from rows.select(["tile", "key", "slot", "component", "id"]).take(pa.array(paired)).combine_chunks().to_batches()
+
+    return choose
+
+
+def _links(percent: int):
+    """Links between groups of a tile's rows, found on full sets; what is in one group by then is not compared."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
-            tile, key, slot, ids, component, n, slots = (
-                rows.column(c).to_numpy() for c in ("tile", "key", "slot", "id", "component", "n", "slots")
-            )
-            near = np.column_stack([rows.column(c).to_numpy().view(np.uint64) for c in _NEAR_COLUMNS])
-            cuts = [0, *(np.flatnonzero(np.diff(tile)) + 1), len(tile)]
-            for i, j in zip(cuts[:-1], cuts[1:], strict=True):
-                if j - i < 2:
-                    continue
-                x, y = in_tile(int(key[i]), slot[i:j], ids[i:j], component[i:j], n[i:j], near[i:j])
-                if len(x):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(np.full(len(x), key[i])), pa.array(np.full(len(x), slots[i]))],
-                        ["a", "b", "key", "slots"],
-                    )
+            ids, n, component = (rows.column(c).to_numpy() for c in ("id", "n", "component"))
+            for i, j, x, y in _pairs(rows, percent):
+                sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles").slice(i, j - i)]
+                values, places = np.unique(np.concatenate(sets), return_inverse=True)
+                sets = np.split(places, np.cumsum(n[i:j])[:-1])
+                group, held, found = np.unique(component[i:j], return_inverse=True)[1], np.zeros(len(values), bool), []
+                order = np.argsort(x, kind="stable")
+                x, y = x[order], y[order]
+                for one, others in zip(np.unique(x), np.split(y, np.flatnonzero(np.diff(x)) + 1), strict=True):
+                    others = others[group[others] != group[one]]
+                    held[sets[one]] = True
+                    shared = np.array([np.count_nonzero(held[sets[other]]) for other in others], np.int64)
+                    held[sets[one]] = False
+                    linked = others[100 * shared >= percent * (n[i + one] + n[i + others] - shared)]
+                    joined, first = np.unique(group[linked], return_index=True)
+                    found += [(ids[i + one], ids[i + other]) for other in linked[first]]
+                    group[np.isin(group, joined)] = group[one]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found, strict=True)], ["a", "b"])
 
     return compare
 
@@ -274,18 +281,19 @@ def near_duplicates(
     keys = _index(distinct)
     chance = keys.groupBy("key").agg(F.expr("min(id ^ key)").alias("one"), F.expr("max(id ^ key)").alias("other"))
     shared = work.store(
-        keys.join(chance.where("one != other"), "key").selectExpr("key", "id", "one ^ key AS one", "other ^ key AS other")
+        keys.join(chance.where("one != other").hint("merge"), "key").selectExpr("key", "id", "one ^ key AS one", "other ^ key AS other")
     )
     sets = work.store(
-        texts.join(shared.select("id").distinct(), "id").mapInArrow(
+        texts.join(shared.select("id").distinct().hint("merge"), "id").mapInArrow(
             _sets, "id long, n long, " + ", ".join(f"{name} long" for name in _NEAR_COLUMNS) + ", shingles binary"
         )
     )
-    near = sets.drop("shingles")
+    # Tables that grow with the documents are merged, never gathered on the driver to be broadcast.
+    near = sets.drop("shingles").hint("merge")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         x, y = (sets.select("id", "shingles").toDF(key, value) for key, value in (("a", "x"), ("b", "y")))
-        return work.store(pairs.join(x, "a").join(y, "b").mapInArrow(_confirm(percent), "a long, b long"))
+        return work.store(pairs.join(x.hint("merge"), "a").join(y.hint("merge"), "b").mapInArrow(_confirm(percent), "a long, b long"))
 
     # Most groups hold together by links to the chance rows of their keys, near ones and those of low id ...
     first = (
@@ -306,7 +314,7 @@ def near_duplicates(
     # ... then every remaining pair under a common key that is not yet in one group.
     members = work.store(
         shared.select("key", "id")
-        .join(groups, "id", "left")
+        .join(groups.hint("merge"), "id", "left")
         .selectExpr("key", "id", "coalesce(component, id) AS component")
     )
     mixed = (
@@ -316,29 +324,26 @@ def near_duplicates(
     )
     # The rows of a key are dealt to slots, and each pair of slots is a tile of its own.
     tiles = (
-        members.join(mixed, "key").join(near, "id")
+        members.join(mixed.hint("merge"), "key").join(near, "id")
         .withColumn("slot", F.expr("pmod(hash(id), slots)"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1)))
         .withColumn("tile", F.expr("xxhash64(key, least(slot, other), greatest(slot, other))"))
         .drop("other")
     )
-    rest = work.store(
-        tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_pairs(percent), "a long, b long, key long, slots long")
-    ).withColumn("tile", F.expr(f"xxhash64(key, pmod(hash(a), slots * {FINER}), pmod(hash(b), slots * {FINER}))"))
-    # Many edited copies that fall short of the limit make many pairs: each tile of them gets every set once.
-    needed = rest.selectExpr("tile", "explode(array(a, b)) AS id").distinct().join(sets.select("id", "shingles"), "id")
-    compared = needed.selectExpr("tile", "id AS a", "CAST(NULL AS LONG) AS b", "shingles").unionByName(
-        rest.selectExpr("tile", "a", "b", "CAST(NULL AS BINARY) AS shingles")
+    doubtful = work.store(
+        tiles.repartition("tile").sortWithinPartitions("tile")
+        .mapInArrow(_in_doubt(percent), "tile long, key long, slot long, component long, id long")
     )
+    # Many edited copies that fall short of the limit make many pairs, but each tile of them gets every set only once.
     further = work.store(
-        compared.repartition("tile").sortWithinPartitions("tile", F.col("b").asc_nulls_first())
-        .mapInArrow(_confirm_tiles(percent), "a long, b long").distinct()
+        doubtful.join(sets.hint("merge"), "id").repartition("tile").sortWithinPartitions("tile")
+        .mapInArrow(_links(percent), "a long, b long")
     )
     groups = components(links.union(further), work)
     classes = distinct.select("same", F.col("id").alias("of")).join(
-        groups.select(F.col("id").alias("of"), "component"), "of", "left"
+        groups.select(F.col("id").alias("of"), "component").hint("merge"), "of", "left"
     )
-    return rows.join(classes, "same", "left").select(
+    return rows.join(classes.hint("merge"), "same", "left").select(
         F.col("id").alias(id_column),
         "n_shingles",
         F.coalesce("component", "of", "id").alias("component_id"),
