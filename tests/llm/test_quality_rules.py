@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+from tidemark.llm.pipeline_stages import drop_poor_quality
 from tidemark.llm.quality_rules import binomial_at_most, quality_verdicts
 
 SCHEMA = "doc_id long, text string, lang string, n_words string"
@@ -61,6 +62,13 @@ def test_blank_texts_may_have_labels(spark):
     assert found == {1: (0, True, False), 2: (0, True, False), 3: (0, True, False), 4: (2, True, False)}
 
 
+def test_the_pipeline_drops_blank_texts_with_labels(spark, tmp_path):
+    good = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, None, "en", "x"), (2, " ", "en", "x"), (3, good, "en", "x")], SCHEMA)
+    spark.createDataFrame([(i, 1) for i in (1, 2, 3)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert [tuple(r) for r in drop_poor_quality(spark, docs, str(tmp_path)).collect()] == [(3, good, "en", "x")]
+
+
 def test_binomial_tail_is_exact(spark):
     for k, n, p in ((0, 10, 0.2), (3, 40, 0.1), (25, 700, 0.05), (90, 2500, 0.04)):
         exact = sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1))
