@@ -52,6 +52,19 @@ def test_equals_the_table_of_all_windows(spark, monkeypatch, most_pieces):
     assert {(r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in found.collect()} == set(brute_force(rows))
 
 
+def test_equal_pieces_of_a_crowded_passage_are_removed_whole(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "MOST_PIECES", 5)
+    words = [f"w{k}" for k in range(400)]
+    texts = [" ".join(words)] * 30 + [" ".join(words[:k] + ["edited"] + words[k:]) for k in (100, 200, 300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = repeated_passages.repeated_passages(docs.selectExpr("doc_id AS id", "doc_id AS row", "text")).collect()
+    assert {s.row for s in spans} == set(range(1, 33))
+    # One span for each piece; single windows would give 351 for each copy.
+    assert len(spans) < 33 * 60
+    found = drop_repeated_passages(docs).collect()
+    assert {(r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in found} == set(brute_force(enumerate(texts)))
+
+
 def test_odd_ids_and_no_rows(spark):
     text = " ".join(f"w{k}" for k in range(60))
     docs = spark.createDataFrame([(None, text), (2, text), (2, text), (2, text + " z"), (3, text)], "doc_id long, text string")

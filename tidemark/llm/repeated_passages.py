@@ -9,7 +9,9 @@ by prefixes into groups that fit in memory:
   text mostly do too and travel as one piece.
 * Prefixes found in one document only have no shared node and are dropped, and where
   all pieces of a prefix are equal the answer needs no tree.
-* A prefix with more than ``MOST_PIECES`` pieces is extended to the full depth: each of its
+* Of a prefix with more than ``MOST_PIECES`` pieces, equal pieces are settled first: all but those
+  of the lowest document are repeated from end to end, and only these few stand for the rest.
+* If more than ``MOST_PIECES`` are left even so, the prefix is extended to the full depth: each of its
   suffixes then is a node of its own and is reduced to its lowest document by a plain
   aggregate, which no hot passage can overload.
 * The other prefixes are bundled into groups, and each group's suffixes are sorted to
@@ -139,6 +141,14 @@ def _shared_nodes(table: pa.Table) -> pa.Table:
     )
 
 
+def _equal_pieces(crowded: DataFrame) -> DataFrame:
+    """For each ``prefix`` and ``body`` the ``first`` document with it; ``hot`` if too many first pieces share the prefix."""
+    in_documents = crowded.groupBy("prefix", "body", "id").agg(F.count("*").alias("times"))
+    bodies = in_documents.groupBy("prefix", "body").agg(F.min("id").alias("first"), F.min_by("times", "id").alias("times"))
+    sizes = bodies.groupBy("prefix").agg((F.sum("times") > MOST_PIECES).alias("hot"))
+    return bodies.drop("times").join(sizes, "prefix")
+
+
 def repeated_passages(rows: DataFrame) -> DataFrame:
     """Word spans (``row``, ``start``, ``end``) whose every ``WINDOW`` words also start in a smaller id.
 
@@ -152,12 +162,16 @@ def repeated_passages(rows: DataFrame) -> DataFrame:
             (F.min("body") == F.max("body")).alias("equal"),
         )
         .where("lowest < highest")
-        .selectExpr("prefix", "lowest", "equal", f"pieces > {MOST_PIECES} AS hot")
+        .selectExpr("prefix", "lowest", "equal", f"pieces > {MOST_PIECES} AS crowded")
     )
     shared = pieces.join(stats, "prefix")
-    copies = shared.where("equal AND id > lowest").selectExpr("row", "start", f"start + n + {WINDOW - 1} AS end")
+    shared = shared.join(_equal_pieces(shared.where("crowded AND NOT equal")), ["prefix", "body"], "left").selectExpr(
+        "* EXCEPT (lowest, first, hot)", "IF(equal, lowest, first) AS first", "coalesce(hot, false) AS hot"
+    )
+    copies = shared.where("id > first").selectExpr("row", "start", f"start + n + {WINDOW - 1} AS end")
     chosen = (
-        shared.where("NOT equal").groupBy("row").agg(F.collect_set(F.struct("prefix", "start", "n", "hot")).alias("pieces"))
+        shared.where("NOT equal AND coalesce(id = first, true)")
+        .groupBy("row").agg(F.collect_set(F.struct("prefix", "start", "n", "hot")).alias("pieces"))
     )
     # The same join side as in ``drop_repeated_passages``: Spark shuffles the texts once for both.
     suffixes = rows.join(chosen, "row").mapInArrow(
