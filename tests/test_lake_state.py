@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import newest_first
+from tidemark.operators.history import instant_runs
 from tidemark.plans import jobs, pipelines, refresh
 from tidemark.plans.feeds import POSITIONS, QUOTES
 from tidemark.session import prepare, run_folder
@@ -36,6 +37,21 @@ def test_lost_progress_adds_no_snapshots_and_late_events_change_none(spark):
     assert [r.v for r in lake.read("gold.h").collect()] == [9, 9]
 
 
+def test_rows_of_a_history_travel_once_per_unbroken_run_of_instants(spark):
+    times = ["2024-01-01 23:56:00", "2024-01-01 23:58:00", "2024-01-02 00:00:00", "2024-01-02 00:02:00", "2024-01-02 00:08:00"]
+    instants = spark.createDataFrame([(t,) for t in times], "t string").selectExpr("timestamp(t) AS snapshot_timestamp", "date(t) AS snapshot_date")
+    runs = instant_runs(instants, ["snapshot_date"], 2)
+    assert sorted(r.instants for r in runs.collect()) == [1, 2, 2]
+    states = spark.createDataFrame([(1, "A", 1.5), (2, None, None)], "id int, name string, price double")
+    states = states.selectExpr("id", "name", "CAST(price AS decimal(23,3)) AS price")
+    expected = instants.crossJoin(states).select("snapshot_timestamp", "id", "name", "price", "snapshot_date")
+    lake = Lake(spark, run_folder(spark, "test-runs"))
+    lake.append_runs(runs.crossJoin(states).sort("snapshot_date"), "gold.h", expected.schema, 120)
+    stored = lake.read("gold.h")
+    assert stored.count() == 10
+    assert stored.exceptAll(expected).count() == 0
+
+
 def test_two_loads_keep_both_sets_of_rejects(spark):
     lake = Lake(spark, run_folder(spark, "test-rejects"))
     row = spark.createDataFrame([("t", 1, "x > 0", "{}", None)], jobs.REJECTS_SCHEMA)
