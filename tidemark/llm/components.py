@@ -9,18 +9,15 @@ from tidemark.llm.storage import Workspace
 
 
 def components(links: DataFrame, work: Workspace) -> DataFrame:
-    """Columns ``id`` and ``component`` (the smallest reachable id) for every linked id.
+    """Columns ``id`` and ``component`` (the smallest reachable id) for every linked id but that smallest one.
 
-    ``links`` has columns ``a`` and ``b``.  Each pass points all neighbours of a
-    row at the smallest of them, in both directions, until every component is a
-    star around its smallest id; the passes needed grow with the logarithm of the
-    longest chain.  No side of a join passes through the driver, however few passes
-    or links there are.
+    ``links`` has columns ``a`` and ``b`` and should be stored, since it is read more than once.
+    Each pass points all neighbours of a row at the smallest of them, in both directions, until
+    every component is a star around its smallest id; the passes needed grow with the logarithm
+    of the longest chain.  No side of a join passes through the driver, however few passes or
+    links there are.
     """
-    edges = work.store(
-        links.where("a != b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
-    )
-    before = None
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
     while True:
         both = edges.selectExpr("inline(array(struct(hi AS u, lo AS v), struct(lo AS u, hi AS v)))")
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
@@ -32,9 +29,8 @@ def components(links: DataFrame, work: Workspace) -> DataFrame:
             .where("hi != lo")
             .distinct()
         )
-        state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(hi, lo))")).first()
-        if state == before:
-            break
-        before = state
-    stars = edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
-    return stars.union(edges.select(F.col("lo").alias("id"), F.col("lo").alias("component")).distinct())
+        # In a star every id but the smallest has one link only.
+        ends = edges.selectExpr("inline(array(struct(hi AS id, 1 AS above), struct(lo AS id, 0 AS above)))")
+        unsettled = ends.groupBy("id").agg(F.count("*").alias("links"), F.max("above").alias("above")).where("links > 1 AND above = 1")
+        if unsettled.agg(F.count("*")).first()[0] == 0:
+            return edges.toDF("id", "component")

@@ -219,11 +219,11 @@ def _in_doubt(percent: int):
 
 
 def _links(percent: int):
-    """Links between groups of a tile's rows, found on full sets; what is in one group by then is not compared."""
+    """Links between groups of a tile's rows, by their components, found on full sets; what is in one group by then is not compared."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
-            ids, n, component = (rows.column(c).to_numpy() for c in ("id", "n", "component"))
+            n, component = (rows.column(c).to_numpy() for c in ("n", "component"))
             for i, j, x, y in _pairs(rows, percent):
                 sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles").slice(i, j - i)]
                 values, places = np.unique(np.concatenate(sets), return_inverse=True)
@@ -238,7 +238,7 @@ def _links(percent: int):
                     held[sets[one]] = False
                     linked = others[100 * shared >= percent * (n[i + one] + n[i + others] - shared)]
                     joined, first = np.unique(group[linked], return_index=True)
-                    found += [(ids[i + one], ids[i + other]) for other in linked[first]]
+                    found += [(component[i + one], component[i + other]) for other in linked[first]]
                     group[np.isin(group, joined)] = group[one]
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found, strict=True)], ["a", "b"])
@@ -310,7 +310,7 @@ def near_duplicates(
         .distinct()
     )
     links = confirmed(first)
-    groups = work.store(components(links, work))
+    groups = components(links, work)
     # ... then every remaining pair under a common key that is not yet in one group.
     members = work.store(
         shared.select("key", "id")
@@ -339,7 +339,7 @@ def near_duplicates(
         doubtful.join(sets.hint("merge"), "id").repartition("tile").sortWithinPartitions("tile")
         .mapInArrow(_links(percent), "a long, b long")
     )
-    groups = components(links.union(further), work)
+    groups = components(groups.union(further).toDF("a", "b"), work)
     classes = distinct.select("same", F.col("id").alias("of")).join(
         groups.select(F.col("id").alias("of"), "component").hint("merge"), "of", "left"
     )
