@@ -122,3 +122,13 @@ def test_copies_that_fall_short_are_sent_once_per_tile(spark, monkeypatch):
     per_key = [df.groupBy("key", "id").count().agg({"count": "max"}).first()[0] for df in stored if {"key", "id"} <= set(df.columns)]
     assert max(filter(None, per_key)) == 1
     assert all("key" not in df.columns for df in stored if {"a", "b"} <= set(df.columns))
+
+
+def test_tables_that_grow_with_the_documents_are_never_broadcast(spark, monkeypatch):
+    plans, store = [], near_duplicates_module.Workspace.store
+    plan = lambda df: df._jdf.queryExecution().toString()
+    monkeypatch.setattr(near_duplicates_module.Workspace, "store", lambda work, df: plans.append(plan(df)) or store(work, df))
+    docs = spark.createDataFrame([(i, f"one two three four five {i % 3}", "x", 1) for i in range(9)], SCHEMA)
+    plans.append(plan(near_duplicates(docs)))
+    assert sum("SortMergeJoin" in text for text in plans) > 5
+    assert not any("Broadcast" in text for text in plans)
